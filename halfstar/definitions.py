@@ -310,3 +310,111 @@ SELECT c, rmse FROM ccurve"""
 BEST_INTERACTION_SQL = _INTERACTION_CURVE + """
 SELECT (SELECT "lambda" FROM best) AS "lambda", c, rmse FROM ccurve
 WHERE rmse IS NOT NULL ORDER BY rmse, c LIMIT 1"""
+
+# Rating feed lines that pass every rule, typed.
+VALID_RATING_LINES = """
+rl AS (
+  SELECT line_id, batch_id, string_split(regexp_replace(line, '\\r$', ''), '::') AS f
+  FROM rating_lines),
+rp AS (
+  SELECT line_id, batch_id, len(f) AS k, trim(f[1]) AS u, trim(f[2]) AS m,
+         trim(f[3]) AS r, trim(f[4]) AS t FROM rl),
+lines AS (
+  SELECT line_id, batch_id, CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS movie_id,
+         CAST(r AS DOUBLE) AS rating, to_timestamp(CAST(t AS BIGINT)) AS ts
+  FROM rp
+  WHERE k = 4
+    AND regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) > 0
+    AND regexp_full_match(m, '[0-9]+') AND TRY_CAST(m AS BIGINT) > 0
+    AND regexp_full_match(r, '[0-9]+(\\.[0-9]+)?')
+    AND TRY_CAST(r AS DOUBLE) IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND regexp_full_match(t, '[0-9]+') AND TRY_CAST(t AS BIGINT) < 4102444800)"""
+
+# Catalog change lines split by the three-field rule, with a usable id.
+VALID_MOVIE_LINES = """
+mc AS (
+  SELECT line_id, batch_id,
+         regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS s
+  FROM movie_lines),
+ma AS (SELECT *, strpos(s, '::') AS p1 FROM mc),
+mb AS (
+  SELECT line_id, batch_id,
+         CASE WHEN p1 = 0 THEN s ELSE substr(s, 1, p1 - 1) END AS f1,
+         CASE WHEN p1 = 0 THEN NULL ELSE substr(s, p1 + 2) END AS rest
+  FROM ma),
+md AS (SELECT *, strpos(rest, '::') AS p2 FROM mb),
+changes AS (
+  SELECT line_id, batch_id, CAST(trim(f1) AS BIGINT) AS movie_id,
+         coalesce(CASE WHEN p2 = 0 THEN rest ELSE substr(rest, 1, p2 - 1) END, '') AS title,
+         coalesce(CASE WHEN p2 = 0 THEN '' ELSE substr(rest, p2 + 2) END, '') AS genres
+  FROM md
+  WHERE regexp_full_match(trim(f1), '[0-9]+') AND TRY_CAST(trim(f1) AS BIGINT) > 0)"""
+
+TYPED_RATING_LINES_SQL = "WITH " + VALID_RATING_LINES + """
+SELECT * FROM lines"""
+
+CATALOG_CHANGES_SQL = "WITH " + VALID_MOVIE_LINES + """
+SELECT * FROM changes"""
+
+MERGED_CATALOG_SQL = "WITH " + VALID_MOVIE_LINES + """,
+newest AS (
+  SELECT movie_id, title, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY batch_id DESC, line_id DESC)
+              AS rn FROM changes) WHERE rn = 1)
+SELECT movie_id, title, genres, true AS updated FROM newest
+UNION ALL
+SELECT movie_id, title, genres, false FROM movies
+WHERE movie_id NOT IN (SELECT movie_id FROM newest)"""
+
+MERGED_RATINGS = VALID_RATING_LINES + """,
+cand AS (
+  SELECT user_id, movie_id, rating, ts, false AS from_feed FROM movie_ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+  UNION ALL
+  SELECT user_id, movie_id, rating, ts, true FROM lines),
+merged AS (
+  SELECT user_id, movie_id, rating, ts, from_feed FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                 ORDER BY ts DESC, rating DESC, from_feed DESC) AS rn
+    FROM cand) WHERE rn = 1)"""
+
+MERGED_RATINGS_SQL = "WITH " + MERGED_RATINGS + """
+SELECT * FROM merged"""
+
+MERGED_MOVIE_EFFECTS_SQL = "WITH " + MERGED_RATINGS + """,
+mu AS (SELECT avg(rating) AS mu FROM merged)
+SELECT movie_id, count(*) AS n_i, sum(rating - (SELECT mu FROM mu)) / (count(*) + 4.0) AS b_i
+FROM merged GROUP BY movie_id"""
+
+FEED_COLD_START_SQL = "WITH " + CURRENT_RATINGS + "," + VALID_RATING_LINES + """
+SELECT batch_id, count(*) AS n_lines,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM v)) AS n_new_user,
+       count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM v)) AS n_new_movie,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM v)
+                          AND movie_id NOT IN (SELECT movie_id FROM v)) AS n_both
+FROM lines GROUP BY batch_id"""
+
+FEED_SCORES_SQL = "WITH " + CURRENT_RATINGS + _effects("v", "4.0") + "," + VALID_RATING_LINES + """,
+s AS (
+  SELECT l.line_id, l.user_id, l.movie_id, l.rating,
+         (SELECT mu FROM mu) + bi.b_i + bu.b_u - 0.3 * bu.b_u * bi.b_i AS raw
+  FROM lines l LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id))
+SELECT line_id, user_id, movie_id, rating,
+       CASE WHEN raw < 0 THEN 0.0 WHEN raw > 5 THEN 5.0 ELSE raw END AS prediction
+FROM s"""
+
+RATING_STRATA_SQL = "WITH " + CURRENT_RATINGS + """,
+q AS (SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0])))
+             AS b FROM v),
+s AS (
+  SELECT CAST(len(list_filter(list_slice(q.b, 2, len(q.b) - 1), lambda x: x < v.rating))
+              AS INTEGER) AS stratum, q.b
+  FROM v, q)
+SELECT stratum,
+       CASE WHEN len(any_value(b)) = 1 THEN any_value(b)[1] ELSE any_value(b)[stratum + 1] END
+           AS lower,
+       CASE WHEN len(any_value(b)) = 1 THEN any_value(b)[1] ELSE any_value(b)[stratum + 2] END
+           AS upper,
+       count(*) AS n, CAST((count(*) + 9) // 10 AS BIGINT) AS quota
+FROM s GROUP BY stratum"""

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import log2_bucket
 from halfstar.operators import approx, cleaning, effects, reports, splits, tuning
+from halfstar.plans import feeds, study
 from halfstar.session import new_run_dir, stage
+from halfstar.sources import lines as lines_parser
 from halfstar.sources import tables
 
 CUTOFF_YEAR = 2008
@@ -353,3 +355,161 @@ def best_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lam, model, held = _tuned(spark, data_dir)
     curve = tuning.interaction_sweep(held, model, tuning.INTERACTION_GRID, BOUNDS)
     return tuning.best_param(curve, "c").select(F.lit(lam).alias("lambda"), "c", "rmse")
+
+
+# ---------------------------------------------------------------- stratified holdouts
+
+def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantile strata of the rating with size and 10% holdout quota."""
+    return splits.strata_table(current(spark, data_dir, staged=True), 0.1)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current rating with its stratum and a seeded exact 10% holdout flag."""
+    v = current(spark, data_dir, staged=True)
+    out = splits.stratified_split(v, 0.1, 1)
+    return out.select("user_id", "movie_id", "rating", "stratum", "is_holdout")
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly 1000 current ratings drawn uniformly for seed 1."""
+    return splits.sample_rows(current(spark, data_dir), 1000, 1)
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = reports.enrich(current(spark, data_dir), _movies(spark, data_dir))
+    return stage(v.select("user_id", "movie_id", "rating", "ts", "title", "genres"),
+                 f"{new_run_dir(spark, 'enriched')}/ratings")
+
+
+def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dev and validation sets: 10% stratified holdout, cold rows moved back to dev."""
+    base = new_run_dir(spark, "validation_holdout")
+    labelled = stage(study.split_validation(_enriched(spark, data_dir)), f"{base}/labelled")
+    labelled.where(F.col("split") == "dev").drop("split").write.parquet(f"{base}/dev")
+    labelled.where(F.col("split") == "validation").drop("split").write.parquet(
+        f"{base}/validation")
+    return labelled
+
+
+def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dev set split 80/20 by strata; test rows unseen in train are dropped."""
+    base = new_run_dir(spark, "train_test_holdout")
+    labelled = stage(study.split_validation(_enriched(spark, data_dir)), f"{base}/labelled")
+    dev = stage(labelled.where(F.col("split") == "dev").drop("split"), f"{base}/dev")
+    tuned = stage(study.split_tuning(dev), f"{base}/train_test")
+    tuned.where(F.col("split") == "train").drop("split").write.parquet(f"{base}/train")
+    tuned.where(F.col("split") == "test").drop("split").write.parquet(f"{base}/test")
+    return tuned.select("user_id", "movie_id", "rating", "split")
+
+
+def _study(spark: SparkSession, data_dir: str):
+    base = new_run_dir(spark, "model_comparison")
+    sets = study.make_splits(_enriched(spark, data_dir), base)
+    cmp = study.compare(sets.train, sets.test, base)
+    return base, sets, cmp
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-step RMSE table of the whole study, from the raw tables."""
+    base, sets, cmp = _study(spark, data_dir)
+    _, r8, _ = study.final_fit(sets.dev, sets.validation, cmp.lam, cmp.c, f"{base}/final")
+    results = study.results_table(spark, cmp.rmse + [r8], study.METHODS)
+    return stage(results, f"{base}/results")
+
+
+def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the tuned model on dev, save it, reload it and score validation once."""
+    base, sets, cmp = _study(spark, data_dir)
+    model, r8, n = study.final_fit(sets.dev, sets.validation, cmp.lam, cmp.c, f"{base}/final")
+    effects.save_model(model, f"{base}/saved_model")
+    reloaded = effects.load_model(spark, f"{base}/saved_model")
+    again = effects.rmse_value(effects.predict(sets.validation, reloaded))
+    if again != r8:
+        raise RuntimeError(f"reloaded model scores {again}, fitted model {r8}")
+    row = [(cmp.lam, cmp.c, model.mu, int(n), r8)]
+    return spark.createDataFrame(
+        row, "lambda double, c double, mu double, n_validation long, rmse double")
+
+
+TEMPORAL_METHODS = [
+    "Just the average",
+    "Movie Effect Model",
+    "Movie + User Effects Model",
+    "Regularized bi + bu Model",
+    "Regularized bi + bu, Best lambda",
+    "After Filtering Outlayer",
+    "After Optimizing mutual weight",
+]
+
+
+def temporal_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps 1-7 of the study fitted before the cut-off year and scored after it."""
+    train, held = _sweep_inputs(spark, data_dir)
+    base = new_run_dir(spark, "temporal_model_comparison")
+    cmp = study.compare(train, held, base)
+    return study.results_table(spark, cmp.rmse, TEMPORAL_METHODS)
+
+
+# ---------------------------------------------------------------- feeds
+
+def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings of the valid feed lines; writes them and the quarantined lines."""
+    parsed = lines_parser.parse_rating_lines(tables.load_rating_lines(spark, data_dir))
+    base = new_run_dir(spark, "parse_rating_lines")
+    parsed.quarantine.write.parquet(f"{base}/quarantine")
+    return stage(parsed.valid, f"{base}/ratings")
+
+
+def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog change lines split by the three-field rule; writes them and the quarantine."""
+    parsed = lines_parser.parse_movie_lines(tables.load_movie_lines(spark, data_dir))
+    base = new_run_dir(spark, "parse_movie_lines")
+    parsed.quarantine.write.parquet(f"{base}/quarantine")
+    return stage(parsed.valid.select("line_id", "batch_id", "movie_id", "title", "genres"),
+                 f"{base}/catalog_changes")
+
+
+def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after applying every change batch in order; newest line wins."""
+    feed = feeds.CatalogFeed(spark, new_run_dir(spark, "movie_catalog"), _movies(spark, data_dir))
+    return feed.run(tables.load_movie_lines(spark, data_dir))
+
+
+def ingest_rating_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History merged with every rating feed batch: latest rating per user and movie."""
+    root = new_run_dir(spark, "rating_feed")
+    feed = feeds.RatingFeed(spark, root)
+    ids = feed.run(tables.load_rating_lines(spark, data_dir))
+    return stage(feed.merged(_ratings(spark, data_dir), ids), f"{root}/merged")
+
+
+def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines_parser.parse_rating_lines(tables.load_rating_lines(spark, data_dir)).valid
+
+
+def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed batch: valid lines and how many name users or movies new to the history."""
+    v = current(spark, data_dir, staged=True)
+    flagged = splits.flag_known(_valid_lines(spark, data_dir), v)
+    new_u, new_m = ~F.col("known_user"), ~F.col("known_item")
+    return flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(new_u).alias("n_new_user"),
+        F.count_if(new_m).alias("n_new_movie"),
+        F.count_if(new_u & new_m).alias("n_both"))
+
+
+def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid feed line scored by the clamped interaction model fitted on the history."""
+    model = effects.fit(current(spark, data_dir, staged=True), LAMBDA)
+    scored = effects.predict(_valid_lines(spark, data_dir), model, c=INTERACTION, bounds=BOUNDS)
+    out = scored.select("line_id", "user_id", "movie_id", "rating", "prediction")
+    return stage(out, f"{new_run_dir(spark, 'score_rating_lines')}/predictions")
+
+
+def incremental_effects_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularized movie effects kept up to date batch by batch over the merged ratings."""
+    base = current(spark, data_dir, staged=True)
+    sums = feeds.EffectSums(spark, new_run_dir(spark, "effect_sums"), base)
+    return sums.run(tables.load_rating_lines(spark, data_dir), LAMBDA)

@@ -47,6 +47,14 @@ CASES = [
     ("best_lambda", d.BEST_LAMBDA_SQL),
     ("interaction_sweep", d.INTERACTION_CURVE_SQL),
     ("best_interaction", d.BEST_INTERACTION_SQL),
+    ("parse_rating_lines", d.TYPED_RATING_LINES_SQL),
+    ("parse_movie_lines", d.CATALOG_CHANGES_SQL),
+    ("upsert_movie_catalog", d.MERGED_CATALOG_SQL),
+    ("ingest_rating_batches", d.MERGED_RATINGS_SQL),
+    ("incremental_effects_update", d.MERGED_MOVIE_EFFECTS_SQL),
+    ("cold_start_report", d.FEED_COLD_START_SQL),
+    ("score_rating_lines", d.FEED_SCORES_SQL),
+    ("rating_strata", d.RATING_STRATA_SQL),
 ]
 
 
