@@ -418,3 +418,39 @@ SELECT stratum,
            AS upper,
        count(*) AS n, CAST((count(*) + 9) // 10 AS BIGINT) AS quota
 FROM s GROUP BY stratum"""
+
+# Final states of the streaming jobs once every row has arrived.
+DAILY_COUNTS_FINAL_SQL = """
+WITH d AS (
+  SELECT DISTINCT user_id, movie_id, rating, ts, ingested_at FROM movie_ratings
+  WHERE ts IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+x AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, rating,
+         epoch_us(ingested_at) < epoch_us(ts) - epoch_us(ts) % 86400000000
+                                 + 4 * 86400000000 AS on_time
+  FROM d)
+SELECT day, count(*) FILTER (WHERE on_time) AS n,
+       avg(rating) FILTER (WHERE on_time) AS mean_rating,
+       count(*) FILTER (WHERE NOT on_time) AS n_dropped_late
+FROM x GROUP BY day HAVING count(*) FILTER (WHERE on_time) > 0"""
+
+HOURLY_ARRIVALS_FINAL_SQL = """
+SELECT to_timestamp(floor(epoch(ingested_at) / 3600) * 3600) AS hour,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE ts IS NULL) AS n_null_ts,
+       count(*) FILTER (WHERE ts IS NOT NULL
+                          AND epoch_us(ingested_at) - epoch_us(ts) > 86400000000) AS n_late,
+       count(*) FILTER (WHERE rating IS NULL OR isnan(rating)
+           OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+           AS n_invalid_rating
+FROM movie_ratings GROUP BY 1"""
+
+DISTINCT_RATINGS_FINAL_SQL = """
+SELECT user_id, movie_id, rating, ts, min(ingested_at) AS ingested_at, count(*) AS copies
+FROM movie_ratings GROUP BY user_id, movie_id, rating, ts"""
+
+LATEST_RATINGS_FINAL_SQL = "WITH " + CURRENT_RATINGS + """
+SELECT user_id, movie_id, rating, ts FROM v"""
+
+INGESTED_LINES_FINAL_SQL = "WITH " + MERGED_RATINGS + """
+SELECT user_id, movie_id, rating, ts FROM merged"""

@@ -33,8 +33,18 @@ def _norm(v):
     return v
 
 
+def _key_part(v):
+    if v is None:
+        return (2, "", 0)
+    if isinstance(v, float) and math.isnan(v):
+        return (1, "", 0)
+    if isinstance(v, (int, float)):
+        return (0, "num", float(v))
+    return (0, str(type(v)), v)
+
+
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple(_key_part(v) for v in row)
 
 
 def rows_of_spark(df, cols):
