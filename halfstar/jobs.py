@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import log2_bucket
-from halfstar.operators import approx, cleaning, effects, reports, splits, tuning
+from halfstar.operators import approx, cleaning, effects, factorization, reports, splits, tuning
 from halfstar.plans import feeds, study
 from halfstar.session import new_run_dir, stage
 from halfstar.sources import lines as lines_parser
@@ -513,3 +513,60 @@ def incremental_effects_update(spark: SparkSession, data_dir: str) -> DataFrame:
     base = current(spark, data_dir, staged=True)
     sums = feeds.EffectSums(spark, new_run_dir(spark, "effect_sums"), base)
     return sums.run(tables.load_rating_lines(spark, data_dir), LAMBDA)
+
+
+# ---------------------------------------------------------------- beyond one pass
+
+def alternating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie and user effects at the joint regularized least-squares optimum (lambda 4)."""
+    v = current(spark, data_dir, staged=True)
+    joint = factorization.alternating_biases(v, LAMBDA)
+    movies = joint.item_effects.select(F.lit("movie").alias("kind"),
+                                       F.col("movie_id").alias("id"), F.col("b_i").alias("effect"))
+    users = joint.user_effects.select(F.lit("user").alias("kind"),
+                                      F.col("user_id").alias("id"), F.col("b_u").alias("effect"))
+    return movies.unionByName(users)
+
+
+def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings scored by the lambda-4 bias model plus ALS factors on its residuals."""
+    train, held = _sweep_inputs(spark, data_dir)
+    model = factorization.factor_model(train, LAMBDA, rank=8, reg=0.3, c=INTERACTION,
+                                       bounds=BOUNDS)
+    scored = factorization.predict_factors(held, model)
+    bias = effects.predict(held, model.biases.with_scoring(INTERACTION, BOUNDS), known_only=True)
+    return (scored.select("user_id", "movie_id", "rating", "prediction")
+            .join(bias.select("user_id", "movie_id", F.col("prediction").alias("bias_prediction")),
+                  ["user_id", "movie_id"]))
+
+
+# The learned predictor replaces the reference model only when it wins on a
+# validation year cut from the training period by at least this relative margin.
+LEARNED_MARGIN = 0.001
+
+
+def learned_rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the better of two models trained before the cut-off.
+
+    Candidates: the clamped interaction bias model (lambda 4, c = -0.3) and the
+    jointly optimal biases (lambda 4), clamped. The last training year is held out
+    to choose between them; the winner is refitted on the whole training period.
+    """
+    train, held = _sweep_inputs(spark, data_dir)
+    fit_part, val_later = splits.before(train, CUTOFF_YEAR - 1)
+    val = splits.drop_cold_start(fit_part, val_later)
+
+    def reference(rows):
+        return effects.fit(rows, LAMBDA).with_scoring(INTERACTION, BOUNDS)
+
+    def joint(rows):
+        j = factorization.alternating_biases(rows, LAMBDA, tol=1e-5)
+        return effects.BiasModel(j.mu, LAMBDA, j.item_effects, j.user_effects, bounds=BOUNDS)
+
+    ref_val = effects.rmse_value(effects.predict(val, reference(fit_part), known_only=True))
+    joint_val = effects.rmse_value(effects.predict(val, joint(fit_part), known_only=True))
+    use_joint = (ref_val is not None and joint_val is not None
+                 and joint_val < ref_val * (1 - LEARNED_MARGIN))
+    model = joint(train) if use_joint else reference(train)
+    return effects.predict(held, model, known_only=True).select(
+        "user_id", "movie_id", "rating", "prediction")

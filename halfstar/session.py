@@ -115,3 +115,26 @@ def touch(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hpath, True).close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas functions).
+
+    Clusters usually ship it with --py-files; this adds a zip of the package to
+    the session once, so jobs that run Python code in tasks work either way.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="halfstar-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "halfstar"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

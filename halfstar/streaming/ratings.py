@@ -20,6 +20,7 @@ from halfstar.functions.ratings import is_half_star
 from halfstar.functions.time import utc_date, utc_hour
 from halfstar.operators.cleaning import is_valid_rating_row
 from halfstar.plans.feeds import RatingFeed
+from halfstar.session import ship_package
 from halfstar.sources.lines import parse_rating_lines
 from halfstar.sources.tables import MOVIE_RATINGS_SCHEMA, RATING_LINES_SCHEMA
 from halfstar.streaming.tables import ChangeLogTable
@@ -181,3 +182,132 @@ def read_ingested_ratings(spark: SparkSession, root: str, history: DataFrame) ->
     feed = RatingFeed(spark, root)
     ids = _list_batches(spark, f"{feed.root}/_commits")
     return feed.merged(history, ids).select("user_id", "movie_id", "rating", "ts")
+
+
+# ---------------------------------------------------------------- movie effects
+
+EFFECT_STATE = "ts_us long, rating double"
+EFFECT_DELTAS = "movie_id long, ds double, dn long"
+
+
+def _pair_winner_deltas(key, batches, state):
+    """Per (user, movie): keep the current winner in state; when a new row wins,
+    emit the change it makes to its movie's rating sum and count."""
+    import pandas as pd
+
+    best = None
+    if state.exists:
+        ts_us, rating = state.get
+        best = (ts_us, rating)
+    old = best
+    for pdf in batches:
+        top = pdf.sort_values(["ts_us", "rating"]).iloc[-1]
+        cand = (int(top["ts_us"]), float(top["rating"]))
+        if best is None or cand > best:
+            best = cand
+    if best == old:
+        return
+    state.update(best)
+    ds = best[1] - (old[1] if old is not None else 0.0)
+    dn = 0 if old is not None else 1
+    yield pd.DataFrame({"movie_id": [int(key[1])], "ds": [ds], "dn": [dn]})
+
+
+def start_item_effects(stream: DataFrame, result: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Movie rating sums over the current ratings, maintained as rows arrive.
+
+    The current rating of each pair lives in the state store (partitioned by pair,
+    checkpointed); a replaced rating is taken out of its movie's sum when a newer
+    one wins. Each micro-batch appends its per-movie changes to the result log;
+    read_item_effects adds them up and turns them into regularized effects.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    ship_package(stream.sparkSession)
+    rows = (stream.where(is_valid_rating_row())
+            .select("user_id", "movie_id", F.unix_micros("ts").alias("ts_us"), "rating"))
+    deltas = rows.groupBy("user_id", "movie_id").applyInPandasWithState(
+        _pair_winner_deltas, EFFECT_DELTAS, EFFECT_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    table = ChangeLogTable(stream.sparkSession, result, ["movie_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summed = batch.groupBy("movie_id").agg(F.sum("ds").alias("ds"), F.sum("dn").alias("dn"))
+        table.write(summed, batch_id)
+
+    writer = (deltas.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_item_effects(spark: SparkSession, result: str, lam: float = 4.0) -> DataFrame:
+    """movie_id, n_i, b_i from the summed per-batch changes."""
+    from halfstar.plans.feeds import effects_from_sums
+
+    log = ChangeLogTable(spark, result, ["movie_id"]).log()
+    sums = log.groupBy("movie_id").agg(F.sum("ds").alias("s"), F.sum("dn").alias("n"))
+    return effects_from_sums(sums, lam)
+
+
+# ---------------------------------------------------------------- prequential RMSE
+
+def start_prequential_rmse(stream: DataFrame, root: str, checkpoint: str, lam: float = 4.0,
+                           c: float = -0.3, bounds: tuple[float, float] = (0.0, 5.0),
+                           available_now: bool = True) -> StreamingQuery:
+    """Score each micro-batch with the bias model fitted on every earlier batch.
+
+    For batch K the model (mu, movie and user effects at lam, interaction c,
+    clamped) is fitted on the current ratings of batches before K; the batch's
+    current ratings are scored, and their squared errors are recorded with the
+    batch. Pairs the model has not seen count as unscored. read_prequential_rmse
+    gives per-batch and running RMSE.
+    """
+    from halfstar.operators import effects
+    from halfstar.operators.cleaning import latest_per_pair
+
+    spark = stream.sparkSession
+    seen = ChangeLogTable(spark, f"{root}/seen", PAIR)
+    metrics = ChangeLogTable(spark, f"{root}/metrics", ["batch"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if path_exists_marker(metrics, batch_id):
+            return
+        rows = latest_per_pair(batch.where(is_valid_rating_row()))
+        prior = seen.read()
+        if prior is None:
+            stats = rows.agg(F.count(F.lit(1)).alias("n_rows"),
+                             F.lit(0).cast("long").alias("n_scored"),
+                             F.lit(0.0).alias("sse"))
+        else:
+            model = effects.fit(latest_per_pair(prior), lam, work_dir=f"{root}/models/{batch_id}")
+            scored = effects.predict(rows, model, c=c, bounds=bounds)
+            err = F.pow(F.col("rating") - F.col("prediction"), 2)
+            stats = scored.agg(F.count(F.lit(1)).alias("n_rows"),
+                               F.count("prediction").alias("n_scored"),
+                               F.coalesce(F.sum(err), F.lit(0.0)).alias("sse"))
+        metrics.write(stats.withColumn("batch", F.lit(int(batch_id))), batch_id)
+        seen.write(rows, batch_id)
+
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def path_exists_marker(table: ChangeLogTable, batch_id: int) -> bool:
+    return batch_id in set(table.committed())
+
+
+def read_prequential_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """batch, n_rows, n_scored, rmse of the batch and running rmse up to it."""
+    from pyspark.sql import Window
+
+    m = ChangeLogTable(spark, f"{root}/metrics", ["batch"]).read()
+    # one row per micro-batch: a small table
+    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return m.select(
+        "batch", "n_rows", "n_scored",
+        F.sqrt(F.try_divide(F.col("sse"), F.col("n_scored"))).alias("rmse"),
+        F.sqrt(F.try_divide(F.sum("sse").over(upto), F.sum("n_scored").over(upto)))
+        .alias("running_rmse"))
