@@ -454,3 +454,17 @@ SELECT user_id, movie_id, rating, ts FROM v"""
 
 INGESTED_LINES_FINAL_SQL = "WITH " + MERGED_RATINGS + """
 SELECT user_id, movie_id, rating, ts FROM merged"""
+
+TEMPORAL_STEPS_SQL = _INTERACTION_CURVE + _effects("t", "0.0", "z") + """,
+s0 AS (SELECT h.rating, zbi.b_i, zbu.b_u FROM h JOIN zbi USING (movie_id)
+       JOIN zbu USING (user_id))
+SELECT 1 AS step, 'Just the average' AS method,
+       sqrt(avg((rating - (SELECT mu FROM zmu)) ^ 2)) AS rmse FROM s0
+UNION ALL SELECT 2, 'Movie Effect Model',
+       sqrt(avg((rating - (SELECT mu FROM zmu) - b_i) ^ 2)) FROM s0
+UNION ALL SELECT 3, 'Movie + User Effects Model',
+       sqrt(avg((rating - (SELECT mu FROM zmu) - b_i - b_u) ^ 2)) FROM s0
+UNION ALL SELECT 4, 'Regularized bi + bu Model', rmse FROM curve WHERE "lambda" = 4.0
+UNION ALL SELECT 5, 'Regularized bi + bu, Best lambda', (SELECT min(rmse) FROM curve)
+UNION ALL SELECT 6, 'After Filtering Outlayer', rmse FROM ccurve WHERE c = 0.0
+UNION ALL SELECT 7, 'After Optimizing mutual weight', (SELECT min(rmse) FROM ccurve)"""

@@ -383,23 +383,26 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dev and validation sets: 10% stratified holdout, cold rows moved back to dev."""
+    """Dev and validation sets: 10% stratified holdout, cold rows moved back to dev.
+
+    The two sets are written as the split=dev and split=validation partitions of
+    one table.
+    """
     base = new_run_dir(spark, "validation_holdout")
-    labelled = stage(study.split_validation(_enriched(spark, data_dir)), f"{base}/labelled")
-    labelled.where(F.col("split") == "dev").drop("split").write.parquet(f"{base}/dev")
-    labelled.where(F.col("split") == "validation").drop("split").write.parquet(
-        f"{base}/validation")
-    return labelled
+    return study.write_by_split(study.split_validation(_enriched(spark, data_dir)),
+                                f"{base}/dev_validation")
 
 
 def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dev set split 80/20 by strata; test rows unseen in train are dropped."""
+    """The dev set split 80/20 by strata; test rows unseen in train are dropped.
+
+    train, test and dropped rows are written as partitions of one table.
+    """
     base = new_run_dir(spark, "train_test_holdout")
-    labelled = stage(study.split_validation(_enriched(spark, data_dir)), f"{base}/labelled")
-    dev = stage(labelled.where(F.col("split") == "dev").drop("split"), f"{base}/dev")
-    tuned = stage(study.split_tuning(dev), f"{base}/train_test")
-    tuned.where(F.col("split") == "train").drop("split").write.parquet(f"{base}/train")
-    tuned.where(F.col("split") == "test").drop("split").write.parquet(f"{base}/test")
+    labelled = study.write_by_split(study.split_validation(_enriched(spark, data_dir)),
+                                    f"{base}/dev_validation")
+    dev = labelled.where(F.col("split") == "dev").drop("split")
+    tuned = study.write_by_split(study.split_tuning(dev), f"{base}/train_test")
     return tuned.select("user_id", "movie_id", "rating", "split")
 
 

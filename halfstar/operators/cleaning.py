@@ -5,9 +5,9 @@ off-grid and NaN ratings. Every downstream job works on the *current ratings*:
 rows with user, movie and time present and a half-star rating, reduced to one row
 per (user, movie) -- the latest rating time wins, ties go to the higher rating.
 
-The reduction is one hash aggregate on the pair key with a struct maximum, so it
-is combined map-side and never gathers a hot movie or user into one task (the key
-includes both ids).
+The reduction is one hash aggregate on the pair key: the maximum of one long that
+packs (ts, rating), combined map-side. It never gathers a hot movie or user into
+one task, because the key includes both ids.
 """
 
 from __future__ import annotations
@@ -40,18 +40,42 @@ def invalid_reason(user: str = "user_id", item: str = "movie_id",
             .when(~is_half_star(r), F.lit("off_grid_rating")))
 
 
+def latest_key(ts: Column, rating: Column, *flags: Column) -> Column:
+    """One long that orders like (ts, rating, *flags): ts in microseconds shifted
+    left, then the half-star index (rating * 2, 1..10) in 4 bits, then one bit per
+    flag. Taking its maximum is a fixed-width aggregate, which Spark runs as a
+    hash aggregate combined map-side, unlike a maximum over a struct."""
+    key = F.shiftleft(F.unix_micros(ts), 4) + (rating * F.lit(2)).cast("long")
+    for flag in flags:
+        key = F.shiftleft(key, 1) + flag.cast("long")
+    return key
+
+
+def unpack_latest(key: Column, n_flags: int = 0) -> dict[str, Column]:
+    """Inverse of latest_key: ts, rating and the flags (last flag first bit)."""
+    out: dict[str, Column] = {}
+    for i in reversed(range(n_flags)):
+        out[f"flag{i}"] = F.shiftright(key, n_flags - 1 - i).bitwiseAND(F.lit(1)) == 1
+    base = F.shiftright(key, n_flags)
+    out["ts"] = F.timestamp_micros(F.shiftright(base, 4))
+    out["rating"] = base.bitwiseAND(F.lit(15)).cast("double") / F.lit(2.0)
+    return out
+
+
 def latest_per_pair(rows: DataFrame, keys: tuple[str, ...] = KEYS,
                     rating: str = "rating", ts: str = "ts",
                     versions: bool = False) -> DataFrame:
     """One row per key: the latest ts, ties to the higher rating.
 
-    With versions=True also n_versions, the number of input rows of the key.
+    rating must be a half-star value. With versions=True also n_versions, the
+    number of input rows of the key.
     """
-    aggs = [F.max(F.struct(F.col(ts).alias("ts"), F.col(rating).alias("rating"))).alias("_w")]
+    aggs = [F.max(latest_key(F.col(ts), F.col(rating))).alias("_w")]
     if versions:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))
     out = rows.groupBy(*keys).agg(*aggs)
-    cols = [*keys, F.col("_w.rating").alias(rating), F.col("_w.ts").alias(ts)]
+    parts = unpack_latest(F.col("_w"))
+    cols = [*keys, parts["rating"].alias(rating), parts["ts"].alias(ts)]
     if versions:
         cols.append("n_versions")
     return out.select(*cols)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.cleaning import is_valid_rating_row
+from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
 from halfstar.session import path_exists, sized_broadcast, stage, touch
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines
 
@@ -106,9 +106,11 @@ def history_candidates(ratings: DataFrame) -> DataFrame:
 def merge_latest(candidates: DataFrame) -> DataFrame:
     """One row per pair: latest ts, ties to the higher rating; from_feed if the
     winning (ts, rating) occurs among feed rows."""
-    w = F.max(F.struct("ts", "rating", "from_feed")).alias("w")
+    w = F.max(latest_key(F.col("ts"), F.col("rating"), F.col("from_feed"))).alias("w")
+    parts = unpack_latest(F.col("w"), 1)
     return (candidates.groupBy("user_id", "movie_id").agg(w)
-            .select("user_id", "movie_id", "w.rating", "w.ts", "w.from_feed"))
+            .select("user_id", "movie_id", parts["rating"].alias("rating"),
+                    parts["ts"].alias("ts"), parts["flag0"].alias("from_feed")))
 
 
 class RatingFeed:
@@ -129,26 +131,39 @@ class RatingFeed:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batches/batch_id={batch_id}"
 
-    def ingest(self, batch_id: int, lines: DataFrame) -> None:
+    def write_batch(self, valid: DataFrame, quarantine: DataFrame, batch_id: int) -> None:
+        """Store one batch's parsed lines (without a batch_id column), then commit."""
         if self.log.is_committed(batch_id):
             return
-        parsed = parse_rating_lines(lines.where(F.col("batch_id") == batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(
+        quarantine.drop("batch_id").write.mode("overwrite").parquet(
             f"{self.root}/quarantine/batch_id={batch_id}")
-        parsed.valid.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        valid.drop("batch_id").write.mode("overwrite").parquet(self.batch_path(batch_id))
         self.log.commit(batch_id)
 
     def run(self, lines: DataFrame) -> list[int]:
+        """Parse every uncommitted batch in one pass, then commit them in batch order.
+
+        The batches are written as batch_id partitions, replacing only the
+        partitions of this run, so a run that stopped before its commits is
+        simply repeated.
+        """
         ids = batch_ids(lines)
-        for b in ids:
-            self.ingest(b, lines)
+        pending = [b for b in ids if not self.log.is_committed(b)]
+        if pending:
+            parsed = parse_rating_lines(lines.where(F.col("batch_id").isin(pending)))
+            for df, folder in [(parsed.valid, "batches"), (parsed.quarantine, "quarantine")]:
+                (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(f"{self.root}/{folder}"))
+            for b in pending:
+                self.log.commit(b)
         return ids
 
     def feed_rows(self, ids: list[int]) -> DataFrame | None:
         done = self.log.committed(ids)
-        if not done:
+        if not done or not path_exists(self.spark, f"{self.root}/batches"):
             return None
-        return self.spark.read.parquet(*[self.batch_path(b) for b in done])
+        return (self.spark.read.parquet(f"{self.root}/batches")
+                .where(F.col("batch_id").isin(done)))
 
     def merged(self, history: DataFrame, ids: list[int]) -> DataFrame:
         cands = history_candidates(history)

@@ -162,13 +162,8 @@ def start_ingest_rating_lines(lines: DataFrame, root: str, checkpoint: str,
     feed = RatingFeed(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if feed.log.is_committed(batch_id):
-            return
         parsed = parse_rating_lines(batch)
-        parsed.quarantine.write.mode("overwrite").parquet(
-            f"{feed.root}/quarantine/batch_id={batch_id}")
-        parsed.valid.write.mode("overwrite").parquet(feed.batch_path(batch_id))
-        feed.log.commit(batch_id)
+        feed.write_batch(parsed.valid, parsed.quarantine, batch_id)
 
     writer = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer

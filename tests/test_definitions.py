@@ -55,6 +55,7 @@ CASES = [
     ("cold_start_report", d.FEED_COLD_START_SQL),
     ("score_rating_lines", d.FEED_SCORES_SQL),
     ("rating_strata", d.RATING_STRATA_SQL),
+    ("temporal_model_comparison", d.TEMPORAL_STEPS_SQL),
 ]
 
 
