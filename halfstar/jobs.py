@@ -389,8 +389,8 @@ def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     one table.
     """
     base = new_run_dir(spark, "validation_holdout")
-    return study.write_by_split(study.split_validation(_enriched(spark, data_dir)),
-                                f"{base}/dev_validation")
+    labelled = study.split_validation(_enriched(spark, data_dir), work=f"{base}/draw")
+    return study.write_by_split(labelled, f"{base}/dev_validation")
 
 
 def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,10 +399,12 @@ def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test and dropped rows are written as partitions of one table.
     """
     base = new_run_dir(spark, "train_test_holdout")
-    labelled = study.write_by_split(study.split_validation(_enriched(spark, data_dir)),
-                                    f"{base}/dev_validation")
+    labelled = study.write_by_split(
+        study.split_validation(_enriched(spark, data_dir), work=f"{base}/draw_validation"),
+        f"{base}/dev_validation")
     dev = labelled.where(F.col("split") == "dev").drop("split")
-    tuned = study.write_by_split(study.split_tuning(dev), f"{base}/train_test")
+    tuned = study.write_by_split(study.split_tuning(dev, work=f"{base}/draw_test"),
+                                 f"{base}/train_test")
     return tuned.select("user_id", "movie_id", "rating", "split")
 
 

@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 from halfstar.functions.time import timestamp_at
 
 KEYS = ("user_id", "movie_id")
-# Hash buckets per stratum are 2^BUCKET_BITS; the boundary bucket to rank holds
-# about n_s / 2^20 rows.
-BUCKET_BITS = 20
+# Hash buckets per stratum: 2^bits with bits chosen so a bucket holds about
+# BUCKET_ROWS rows, at most 2^MAX_BUCKET_BITS buckets. Only the boundary bucket of
+# each stratum is ranked; the selected rows do not depend on the bucket count.
+BUCKET_ROWS = 256
+MAX_BUCKET_BITS = 20
+
+
+def bucket_bits(n_rows: int) -> int:
+    bits = max(1, (max(n_rows, 1) // BUCKET_ROWS).bit_length())
+    return min(MAX_BUCKET_BITS, bits)
 
 
 def before(rows: DataFrame, year: int, ts: str = "ts") -> tuple[DataFrame, DataFrame]:
@@ -131,15 +138,18 @@ def stratified_split(rows: DataFrame, p: float, seed: int, label: str = "rating"
     """rows plus stratum and is_holdout: exactly ceil(n_s * p) held out per stratum.
 
     keys must identify a row. Rows are ordered within a stratum by
-    (xxhash64(seed, keys), keys); the first quota rows are held out.
+    (xxhash64(seed, keys), keys); the first quota rows are held out. rows is read
+    several times (a count, the bucket counts and the draw), so pass a staged
+    table.
     """
     strata = strata or quantile_strata(rows, label)
     frac = Fraction(str(p))
     h = _seeded_hash(seed, keys)
+    bits = bucket_bits(rows.count())
     tagged = rows.withColumns({
         "stratum": strata.column(),
         "_h": h,
-        "_b": F.shiftright(h, 64 - BUCKET_BITS),
+        "_b": F.shiftright(h, 64 - bits),
     })
     buckets = tagged.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_c"))
     per_stratum = Window.partitionBy("stratum").orderBy("_b")
