@@ -468,3 +468,10 @@ UNION ALL SELECT 4, 'Regularized bi + bu Model', rmse FROM curve WHERE "lambda"
 UNION ALL SELECT 5, 'Regularized bi + bu, Best lambda', (SELECT min(rmse) FROM curve)
 UNION ALL SELECT 6, 'After Filtering Outlayer', rmse FROM ccurve WHERE c = 0.0
 UNION ALL SELECT 7, 'After Optimizing mutual weight', (SELECT min(rmse) FROM ccurve)"""
+
+# The same rules applied to the lines read back from plain text files.
+TEXT_RATINGS_SQL = "WITH " + VALID_RATING_LINES + """
+SELECT user_id, movie_id, rating, ts FROM lines"""
+
+TEXT_MOVIES_SQL = "WITH " + VALID_MOVIE_LINES + """
+SELECT movie_id, title, genres FROM changes"""
