@@ -51,10 +51,10 @@ def temporal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return splits.before(current(spark, data_dir, staged=True), CUTOFF_YEAR)
 
 
-def _holdout_model(spark: SparkSession, data_dir: str, lam: float,
-                   users: bool = True) -> tuple[effects.BiasModel, DataFrame]:
+def _holdout_model(spark: SparkSession, data_dir: str,
+                   lam: float) -> tuple[effects.BiasModel, DataFrame]:
     train, later = temporal(spark, data_dir)
-    return effects.fit(train, lam, users=users), later
+    return effects.fit(train, lam), later
 
 
 # ---------------------------------------------------------------- profiling

@@ -118,9 +118,9 @@ def _issue_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
 def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Row counts of each defect in the raw history: issue, n (all ten issues).
 
-    Rows are hash-partitioned once on (user_id, movie_id); the three nested
-    groupings below all refine that key, so they reuse the partitioning instead
-    of shuffling again.
+    Rows are hash-partitioned once on (user_id, movie_id); the nested groupings
+    (all five columns, then without ingested_at, then per pair) all refine that
+    key, so they run in the same stage without another shuffle.
     """
     r = F.col("rating")
     simple = ratings.agg(
@@ -136,21 +136,21 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     full = by_pair.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     no_arrival = full.groupBy("user_id", "movie_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("arrivals"), F.sum("copies").alias("copies"))
-    pairs = (no_arrival.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-             .groupBy("user_id", "movie_id")
-             .agg(F.count_distinct("ts").alias("n_ts")))
-    repeats = no_arrival.agg(
+    per_pair = no_arrival.groupBy("user_id", "movie_id").agg(
+        F.sum("copies").alias("copies"), F.sum("arrivals").alias("arrivals"),
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("ts").alias("n_ts"))
+    keyed = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    repeats = per_pair.agg(
         (F.sum("copies") - F.sum("arrivals")).alias("exact_repeat"),
-        F.sum(F.col("arrivals") - 1).alias("resent"))
-    rerated = pairs.agg(F.count_if(F.col("n_ts") > 1).alias("rerated"))
+        (F.sum("arrivals") - F.sum("ratings")).alias("resent"),
+        F.count_if(keyed & (F.col("n_ts") > 1)).alias("rerated"))
     per_movie = (ratings.where(F.col("movie_id").isNotNull())
                  .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")))
     unknown = (per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
                .agg(F.sum("n").alias("unknown_movie")))
     parts = [
         _issue_rows(simple, list(QUALITY_ISSUES[:6])),
-        _issue_rows(repeats, ["exact_repeat", "resent"]),
-        _issue_rows(rerated, ["rerated"]),
+        _issue_rows(repeats, ["exact_repeat", "resent", "rerated"]),
         _issue_rows(unknown, ["unknown_movie"]),
     ]
     out = parts[0]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp, rmse_of
-from halfstar.session import new_run_dir, sized_broadcast, stage
+from halfstar.session import new_run_dir, path_exists, sized_broadcast, stage
 
 USER, ITEM, RATING = "user_id", "movie_id", "rating"
 
@@ -182,13 +182,13 @@ def save_model(model: BiasModel, path: str) -> None:
 
 
 def load_model(spark, path: str) -> BiasModel:
+    """Read a model written by save_model."""
     p = spark.read.parquet(f"{path}/params").first()
     items = spark.read.parquet(f"{path}/item_effects")
-    try:
+    users, n_users = None, None
+    if path_exists(spark, f"{path}/user_effects"):
         users = spark.read.parquet(f"{path}/user_effects")
         n_users = users.count()
-    except Exception:
-        users, n_users = None, None
     bounds = None if p["lower"] is None else (p["lower"], p["upper"])
     return BiasModel(p["mu"], p["lambda"], items, users, items.count(), n_users,
                      c=p["c"], bounds=bounds, user=p["user_col"], item=p["item_col"])

@@ -69,10 +69,6 @@ def repair_holdout(train: DataFrame, holdout: DataFrame, user: str = "user_id",
             .drop("known_user", "known_item"))
 
 
-def _ceil_fraction(n: int, p: Fraction) -> int:
-    return -((-n * p.numerator) // p.denominator)
-
-
 @dataclass(frozen=True)
 class Strata:
     """Quantile breaks of a label and the stratum expression they define."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.ratings import is_half_star
-from halfstar.functions.time import utc_date, utc_hour
+from halfstar.functions.time import utc_date
 from halfstar.operators.cleaning import is_valid_rating_row
 from halfstar.plans.feeds import RatingFeed
 from halfstar.session import ship_package
