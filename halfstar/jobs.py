@@ -176,11 +176,22 @@ def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- effects
 
+def _movie_stats(spark: SparkSession, data_dir: str) -> tuple[float, DataFrame]:
+    """mu and per-movie sums of the current ratings, from one aggregate."""
+    stats = stage(effects.item_stats(current(spark, data_dir)),
+                  f"{new_run_dir(spark, 'movie_stats')}/stats")
+    return effects.mean_from_stats(stats), stats
+
+
 def _mean_and_rows(spark: SparkSession, data_dir: str) -> tuple[float, DataFrame]:
     v = current(spark, data_dir, staged=True)
     return effects.mean_of(v), v
 
 
+# Effects that are ranked or listed per movie are computed as sum(r - mu) / (n + lambda)
+# literally, so movies whose effects are equal in exact arithmetic (the same
+# ratings) get bit-identical doubles and tie, and ties go to the smaller id.
+
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularized movie effect over the current ratings."""
     mu, v = _mean_and_rows(spark, data_dir)
@@ -208,8 +219,8 @@ def user_effects_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shrinkage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: raw against regularized effect with support."""
-    mu, v = _mean_and_rows(spark, data_dir)
-    return reports.shrinkage_table(v, mu, LAMBDA)
+    mu, stats = _movie_stats(spark, data_dir)
+    return reports.shrinkage_from_stats(stats, mu, LAMBDA)
 
 
 def top_items_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,28 @@ def item_effects(train: DataFrame, mu: float, lam: float = 0.0,
         (F.sum(F.col(rating) - F.lit(mu)) / (n + F.lit(float(lam)))).alias("b_i"))
 
 
+def item_stats(train: DataFrame, item: str = ITEM, rating: str = RATING) -> DataFrame:
+    """Per movie: n_i and s_i, the sum of its ratings (one map-side-combined aggregate)."""
+    return train.groupBy(item).agg(F.count(F.lit(1)).alias("n_i"),
+                                   F.sum(rating).alias("s_i"))
+
+
+def mean_from_stats(stats: DataFrame) -> float:
+    """mu = total rating sum / total count, read off the per-movie statistics."""
+    tot = stats.agg(F.sum("s_i"), F.sum("n_i")).first()
+    if tot[1] is None or tot[1] == 0:
+        raise ValueError("cannot fit a mean to an empty table")
+    return float(tot[0]) / float(tot[1])
+
+
+def effects_from_stats(stats: DataFrame, mu: float, lam: float = 0.0,
+                       item: str = ITEM) -> DataFrame:
+    """Per movie: n_i and b_i = (s_i - n_i * mu) / (n_i + lam), i.e. sum(r - mu) / (n_i + lam)."""
+    n = F.col("n_i")
+    return stats.select(item, "n_i", ((F.col("s_i") - n * F.lit(mu))
+                                      / (n + F.lit(float(lam)))).alias("b_i"))
+
+
 def user_effects(train: DataFrame, items: DataFrame, mu: float, lam: float = 0.0,
                  user: str = USER, item: str = ITEM, rating: str = RATING,
                  item_rows: int | None = None) -> DataFrame:
@@ -98,14 +120,17 @@ def fit(train: DataFrame, lam: float = 0.0, users: bool = True,
         user: str = USER, item: str = ITEM, rating: str = RATING) -> BiasModel:
     """Fit mu, then movie effects, then user effects on the movie residual.
 
+    The per-movie sums are aggregated once and give both mu and the movie effects,
+    so the training rows are read twice in all (movie sums, then the user pass).
     The effect tables are written under work_dir (a fresh folder under the shared
     checkpoint folder when omitted) so later joins read small Parquet tables of
     known size instead of re-running the aggregates.
     """
     spark = train.sparkSession
-    mu = mean_of(train, rating) if mu is None else mu
     base = work_dir or new_run_dir(spark, "bias_model")
-    items = stage(item_effects(train, mu, lam, item, rating), f"{base}/item_effects")
+    stats = stage(item_stats(train, item, rating), f"{base}/item_stats")
+    mu = mean_from_stats(stats) if mu is None else mu
+    items = stage(effects_from_stats(stats, mu, lam, item), f"{base}/item_effects")
     n_items = items.count()
     users_df, n_users = None, None
     if users:

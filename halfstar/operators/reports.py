@@ -96,6 +96,15 @@ def shrinkage_table(train: DataFrame, mu: float, lam: float = 4.0) -> DataFrame:
     ).withColumn("sqrt_n", F.sqrt(F.col("n_i").cast("double")))
 
 
+def shrinkage_from_stats(stats: DataFrame, mu: float, lam: float = 4.0) -> DataFrame:
+    """shrinkage_table from per-movie (n_i, s_i) sums: no further pass over ratings."""
+    n = F.col("n_i")
+    dev = F.col("s_i") - n * F.lit(mu)
+    return stats.select(ITEM, (dev / n).alias("b_raw"),
+                        (dev / (n + F.lit(float(lam)))).alias("b_reg"), "n_i",
+                        F.sqrt(n.cast("double")).alias("sqrt_n"))
+
+
 def qq_points(rows: DataFrame, col: str = RATING) -> DataFrame:
     """Normal Q-Q data, one row per distinct value instead of one per rating.
 
