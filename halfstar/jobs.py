@@ -110,7 +110,7 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qq_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q-Q reference line through the rating quartiles."""
+    """Q-Q line through the rating quartiles."""
     return reports.qq_line(current(spark, data_dir))
 
 
@@ -556,7 +556,7 @@ def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["user_id", "movie_id"]))
 
 
-# The learned predictor replaces the reference model only when it wins on a
+# The learned predictor replaces the baseline model only when it wins on a
 # validation year cut from the training period by at least this relative margin.
 LEARNED_MARGIN = 0.001
 
@@ -572,17 +572,17 @@ def learned_rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_part, val_later = splits.before(train, CUTOFF_YEAR - 1)
     val = splits.drop_cold_start(fit_part, val_later)
 
-    def reference(rows):
+    def baseline(rows):
         return effects.fit(rows, LAMBDA).with_scoring(INTERACTION, BOUNDS)
 
     def joint(rows):
         j = factorization.alternating_biases(rows, LAMBDA, tol=1e-5)
         return effects.BiasModel(j.mu, LAMBDA, j.item_effects, j.user_effects, bounds=BOUNDS)
 
-    ref_val = effects.rmse_value(effects.predict(val, reference(fit_part), known_only=True))
+    ref_val = effects.rmse_value(effects.predict(val, baseline(fit_part), known_only=True))
     joint_val = effects.rmse_value(effects.predict(val, joint(fit_part), known_only=True))
     use_joint = (ref_val is not None and joint_val is not None
                  and joint_val < ref_val * (1 - LEARNED_MARGIN))
-    model = joint(train) if use_joint else reference(train)
+    model = joint(train) if use_joint else baseline(train)
     return effects.predict(held, model, known_only=True).select(
         "user_id", "movie_id", "rating", "prediction")

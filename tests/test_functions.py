@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import log2_bucket, normal_quantile, utc_date, utc_hour, utc_year
 
 
-def test_normal_quantile_matches_reference_values(spark):
+def test_normal_quantile_matches_python_statistics(spark):
     ps = [1e-300, 1e-20, 1e-9, 0.001, 0.02, 0.075, 0.25, 0.425, 0.5, 0.6, 0.9, 0.975,
           0.999999, 1 - 1e-12]
     df = spark.createDataFrame([(p,) for p in ps], "p double")

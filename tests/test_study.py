@@ -64,7 +64,7 @@ def test_joint_biases_lower_the_objective(spark, tiny_dir):
     assert joint.last_change <= 1e-6
 
 
-def test_learned_predictor_not_worse_than_reference(spark, tiny_dir):
+def test_learned_predictor_not_worse_than_baseline(spark, tiny_dir):
     got = jobs.learned_rating_predictor(spark, tiny_dir)
     ref = jobs.predict_interaction(spark, tiny_dir)
     assert got.count() == ref.count()
