@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.ratings import is_half_star
 from halfstar.functions.time import utc_date
-from halfstar.operators.cleaning import is_valid_rating_row
+from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
 from halfstar.plans.feeds import RatingFeed
 from halfstar.session import ship_package
 from halfstar.sources.lines import parse_rating_lines
@@ -141,9 +141,10 @@ def start_latest_ratings(stream: DataFrame, result: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Current rating per (user_id, movie_id): latest ts, ties to the higher
     rating; a late row with an older ts never replaces a newer one."""
+    latest = unpack_latest(F.col("w"))
     agg = (stream.where(is_valid_rating_row()).groupBy(*PAIR)
-           .agg(F.max(F.struct("ts", "rating")).alias("w"))
-           .select(*PAIR, "w.rating", "w.ts"))
+           .agg(F.max(latest_key(F.col("ts"), F.col("rating"))).alias("w"))
+           .select(*PAIR, latest["rating"].alias("rating"), latest["ts"].alias("ts")))
     table = ChangeLogTable(stream.sparkSession, result, PAIR)
     return _start(agg, table, checkpoint, "update", available_now)
 
