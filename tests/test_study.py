@@ -126,3 +126,15 @@ def test_final_fit_scores_validation(spark, tiny_dir):
     assert row["n_validation"] > 0 and not math.isnan(row["rmse"])
     steps = _steps(jobs.model_comparison(spark, tiny_dir))
     assert steps[8] == pytest.approx(row["rmse"], rel=1e-12)
+
+
+def test_matrix_factorization_scores_every_known_holdout_row(spark, tiny_dir):
+    got = jobs.matrix_factorization(spark, tiny_dir)
+    held = jobs.drop_cold_start(spark, tiny_dir)
+    assert got.count() == held.count()
+    assert got.join(held, ["user_id", "movie_id"], "left_anti").count() == 0
+    assert got.where("prediction < 0 or prediction > 5 or prediction is null").count() == 0
+    factors = effects.rmse_value(got)
+    bias = effects.rmse_value(got.drop("prediction").withColumnRenamed("bias_prediction",
+                                                                        "prediction"))
+    assert factors <= bias * 1.05
