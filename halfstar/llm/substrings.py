@@ -23,7 +23,7 @@ from halfstar.llm.words import gram_codes, mix, per_text, slices, split_words
 
 WINDOW = 20           # words in a passage
 PREFIX = 8            # words in the run that decides the group
-GROUP_BYTES = 16_000_000  # text per group
+GROUP_BYTES = 24_000_000  # text per group
 
 _ENTRY = np.dtype([("prefix", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("key", "<i4"), ("n", "<u2")])
 
