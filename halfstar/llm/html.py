@@ -3,7 +3,8 @@
 All text nodes with the same path of tags from the root (`html/body/article/p`) play
 the same part in a page. Paths that carry long, punctuated text are content; menus,
 buttons and captions have many short nodes. The ratios are smoothed along the page,
-so a short paragraph between long ones is kept, and fused into one score.
+so a short paragraph between long ones is kept, and fused into one score, which a
+path of links loses.
 """
 
 from __future__ import annotations
@@ -132,16 +133,18 @@ def read_blocks(page: str) -> list[Block]:
 
 def content_scores(blocks: list[Block]) -> np.ndarray:
     """Each block's fused tag-path ratio, smoothed over its neighbours in the page."""
-    size: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    size: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for block in blocks:
         text, total = block.text(), size[block.path]
         total[0] += max(0, len(text) - block.linked)
         total[1] += sum(text.count(c) for c in ".,;:!?")
         total[2] += 1
+        total[3] += len(text)
     ratio = np.array([[size[b.path][k] / size[b.path][2] for k in (0, 1)] for b in blocks])
     padded = np.pad(ratio, ((1, 1), (0, 0)), mode="edge")
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
-    return smooth[:, 0] * (1 + smooth[:, 1])
+    unlinked = np.array([size[b.path][0] / size[b.path][3] for b in blocks])
+    return smooth[:, 0] * (1 + smooth[:, 1]) * unlinked
 
 
 def main_text(page: str | None) -> str:

@@ -22,9 +22,9 @@ from halfstar.llm.words import _BYTE_CODE, _STEP, LOWER, Words, mix, slices, spl
 from halfstar.session import new_run_dir, stage
 
 VOCABULARY = "piece_bpe_32k.model"
-SHARED_WORDS = 1_000_000  # most frequent words, sent to every task; the rest is joined
-PASSES = 2                # re-estimations of the piece weights
-SMOOTHING = 0.1           # added to every count
+SHARED_WORDS = 300_000  # most frequent words, sent to every task; the rest is joined
+PASSES = 1              # re-estimations of the piece weights
+SMOOTHING = 0.1         # added to every count
 LN10 = float(np.log(10))
 
 
@@ -173,6 +173,15 @@ def fit_pieces(counts: DataFrame, pieces: list[bytes], texts: int) -> PieceModel
     return model
 
 
+def _price(model: PieceModel, words: Words, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Log probability of the chosen words."""
+    start, end = words.start[chosen], words.end[chosen]
+    price = np.zeros(len(start))
+    for rows, columns in _by_length(words.data, start, end):
+        price[rows] = model.log_probability(columns)
+    return price
+
+
 def _frequent_from(counts: DataFrame) -> int:
     """The least count for which at most SHARED_WORDS words are as frequent."""
     total, least = 0, None
@@ -209,13 +218,21 @@ def score_documents(documents: DataFrame, training: DataFrame, pieces: list[byte
         words = split_words(batch["word"].to_pylist())
         return pa.RecordBatch.from_arrays([pa.array(words.code.view(np.int64)), batch["n"]], ["code", "n"])
 
+    fitted = spark.sparkContext.broadcast(model)
+
+    def price_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(batch["word"].to_pylist())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(words.code.view(np.int64)), batch["n"], pa.array(_price(fitted.value, words))],
+            ["code", "n", "piece"])
+
     coded = map_batches(counts, code_words, "code long, n long")
-    frequent = coded.filter(F.col("n") >= _frequent_from(counts)).toPandas().sort_values("code")
-    shared = spark.sparkContext.broadcast(
-        (model, frequent["code"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    frequent = map_batches(counts.filter(F.col("n") >= _frequent_from(counts)), price_words,
+                           "code long, n long, piece double").toPandas().sort_values("code")
+    shared = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("code", "n", "piece")))
 
     def work(batch: pa.RecordBatch):
-        model, known, times = shared.value
+        model, (known, times, prices) = fitted.value, shared.value
         for begin, part in slices(batch["text"]):
             words = split_words(part, LOWER)
             one, which = _distinct(words)
@@ -224,9 +241,8 @@ def score_documents(documents: DataFrame, training: DataFrame, pieces: list[byte
             seen = known[at] == code if len(known) else np.zeros(len(code), dtype=bool)
             base = np.where(seen, np.log10((times[at] if len(times) else 0) + SMOOTHING)
                             - np.log10(SMOOTHING), 0.0)
-            piece = np.zeros(len(one))
-            for rows, columns in _by_length(words.data, words.start[one], words.end[one]):
-                piece[rows] = model.log_probability(columns)
+            piece = prices[at] if len(known) else np.zeros(len(one))
+            piece[~seen] = _price(model, words, one[~seen])
             total = lambda value: np.bincount(words.text, value, minlength=len(part))
             rest = ~seen[which]
             cut = np.concatenate([[0], np.cumsum(np.bincount(words.text[rest], minlength=len(part)))])
