@@ -183,25 +183,16 @@ def _movie_stats(spark: SparkSession, data_dir: str) -> tuple[float, DataFrame]:
     return effects.mean_from_stats(stats), stats
 
 
-def _mean_and_rows(spark: SparkSession, data_dir: str) -> tuple[float, DataFrame]:
-    v = current(spark, data_dir, staged=True)
-    return effects.mean_of(v), v
-
-
-# Effects that are ranked or listed per movie are computed as sum(r - mu) / (n + lambda)
-# literally, so movies whose effects are equal in exact arithmetic (the same
-# ratings) get bit-identical doubles and tie, and ties go to the smaller id.
-
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularized movie effect over the current ratings."""
-    mu, v = _mean_and_rows(spark, data_dir)
-    return effects.item_effects(v, mu, 0.0)
+    mu, stats = _movie_stats(spark, data_dir)
+    return effects.effects_from_stats(stats, mu, 0.0)
 
 
 def item_effects_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie effect shrunk by lambda = 4, with its support."""
-    mu, v = _mean_and_rows(spark, data_dir)
-    return effects.item_effects(v, mu, LAMBDA)
+    mu, stats = _movie_stats(spark, data_dir)
+    return effects.effects_from_stats(stats, mu, LAMBDA)
 
 
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,14 +216,14 @@ def shrinkage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies with the largest unregularized effect."""
-    mu, v = _mean_and_rows(spark, data_dir)
-    return reports.top_items(effects.item_effects(v, mu, 0.0), _movies(spark, data_dir))
+    mu, stats = _movie_stats(spark, data_dir)
+    return reports.top_items(effects.effects_from_stats(stats, mu, 0.0), _movies(spark, data_dir))
 
 
 def top_items_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best movies by the regularized effect."""
-    mu, v = _mean_and_rows(spark, data_dir)
-    return reports.top_items(effects.item_effects(v, mu, LAMBDA), _movies(spark, data_dir))
+    mu, stats = _movie_stats(spark, data_dir)
+    return reports.top_items(effects.effects_from_stats(stats, mu, LAMBDA), _movies(spark, data_dir))
 
 
 # ---------------------------------------------------------------- time holdout
@@ -440,9 +431,11 @@ def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     model, r8, n = study.final_fit(sets.dev, sets.validation, cmp.lam, cmp.c, f"{base}/final")
     effects.save_model(model, f"{base}/saved_model")
     reloaded = effects.load_model(spark, f"{base}/saved_model")
-    again = effects.rmse_value(effects.predict(sets.validation, reloaded))
-    if again != r8:
-        raise RuntimeError(f"reloaded model scores {again}, fitted model {r8}")
+    pair = ["user_id", "movie_id"]
+    scored = effects.predict(sets.validation, model).select(*pair, F.col("prediction").alias("fitted"))
+    again = effects.predict(sets.validation, reloaded).select(*pair, "prediction")
+    if not scored.join(again, pair).where(~F.col("fitted").eqNullSafe(F.col("prediction"))).isEmpty():
+        raise RuntimeError("the reloaded model predicts other ratings than the fitted one")
     row = [(cmp.lam, cmp.c, model.mu, int(n), r8)]
     return spark.createDataFrame(
         row, "lambda double, c double, mu double, n_validation long, rmse double")
@@ -556,33 +549,13 @@ def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["user_id", "movie_id"]))
 
 
-# The learned predictor replaces the baseline model only when it wins on a
-# validation year cut from the training period by at least this relative margin.
-LEARNED_MARGIN = 0.001
-
-
 def learned_rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the better of two models trained before the cut-off.
+    """Held-out predictions of the jointly optimal biases (lambda 4), clamped.
 
-    Candidates: the clamped interaction bias model (lambda 4, c = -0.3) and the
-    jointly optimal biases (lambda 4), clamped. The last training year is held out
-    to choose between them; the winner is refitted on the whole training period.
+    The model is trained on the ratings before the cut-off only.
     """
     train, held = _sweep_inputs(spark, data_dir)
-    fit_part, val_later = splits.before(train, CUTOFF_YEAR - 1)
-    val = splits.drop_cold_start(fit_part, val_later)
-
-    def baseline(rows):
-        return effects.fit(rows, LAMBDA).with_scoring(INTERACTION, BOUNDS)
-
-    def joint(rows):
-        j = factorization.alternating_biases(rows, LAMBDA, tol=1e-5)
-        return effects.BiasModel(j.mu, LAMBDA, j.item_effects, j.user_effects, bounds=BOUNDS)
-
-    ref_val = effects.rmse_value(effects.predict(val, baseline(fit_part), known_only=True))
-    joint_val = effects.rmse_value(effects.predict(val, joint(fit_part), known_only=True))
-    use_joint = (ref_val is not None and joint_val is not None
-                 and joint_val < ref_val * (1 - LEARNED_MARGIN))
-    model = joint(train) if use_joint else baseline(train)
+    joint = factorization.alternating_biases(train, LAMBDA, tol=1e-5)
+    model = effects.BiasModel(joint.mu, LAMBDA, joint.item_effects, joint.user_effects, bounds=BOUNDS)
     return effects.predict(held, model, known_only=True).select(
         "user_id", "movie_id", "rating", "prediction")

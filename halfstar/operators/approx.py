@@ -6,48 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.time import utc_year
-from halfstar.session import sized_broadcast
 
 USER, ITEM, RATING = "user_id", "movie_id", "rating"
 
-# HyperLogLog++ relative standard deviation (Spark picks 2^15 registers, a
-# standard error near 0.6%), so a 2% error is about 3.5 standard errors.
-DISTINCT_RSD = 0.007
-# Below this estimated count a group's distinct count is recomputed exactly.
-EXACT_BELOW = 1000
-
-
-def _exact_distinct(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
-    return (rows.select(group, key).distinct().groupBy(group)
-            .agg(F.count(F.lit(1)).alias(name)))
+# Theta sketches of 2^15 entries: exact up to about as many distinct values, and
+# within 0.6% (one standard error) beyond.
+SKETCH_BITS = 15
 
 
 def approx_distinct_per_year(rows: DataFrame) -> DataFrame:
-    """Per UTC year of ts: n_users, n_movies (HyperLogLog++, exact for small years), n.
-
-    Years whose estimate is below EXACT_BELOW are recounted exactly from their
-    rows only; the set of such years is bounded by the number of years.
-    """
-    y = rows.select(utc_year(F.col("ts")).alias("year"), USER, ITEM)
-    est = y.groupBy("year").agg(
-        F.approx_count_distinct(USER, DISTINCT_RSD).alias("est_users"),
-        F.approx_count_distinct(ITEM, DISTINCT_RSD).alias("est_movies"),
+    """Per UTC year of ts: n_users and n_movies from theta sketches, and n."""
+    distinct = lambda key: F.round(F.theta_sketch_estimate(
+        F.theta_sketch_agg(key, SKETCH_BITS))).cast("long")
+    return rows.groupBy(utc_year(F.col("ts")).alias("year")).agg(
+        distinct(USER).alias("n_users"), distinct(ITEM).alias("n_movies"),
         F.count(F.lit(1)).alias("n"))
-    small = est.where((F.col("est_users") < EXACT_BELOW) | (F.col("est_movies") < EXACT_BELOW))
-    small_years = [r["year"] for r in small.select("year").collect()]
-    if not small_years:
-        return est.select("year", F.col("est_users").alias("n_users"),
-                          F.col("est_movies").alias("n_movies"), "n")
-    years = rows.sparkSession.createDataFrame([(int(v),) for v in small_years], "year int")
-    in_small = y.join(sized_broadcast(years, len(small_years)), "year", "left_semi")
-    exact_u = _exact_distinct(in_small, "year", USER, "exact_users")
-    exact_m = _exact_distinct(in_small, "year", ITEM, "exact_movies")
-    out = est.join(exact_u, "year", "left").join(exact_m, "year", "left")
-    n_users = F.when(F.col("est_users") < EXACT_BELOW, F.col("exact_users")).otherwise(
-        F.col("est_users"))
-    n_movies = F.when(F.col("est_movies") < EXACT_BELOW, F.col("exact_movies")).otherwise(
-        F.col("est_movies"))
-    return out.select("year", n_users.alias("n_users"), n_movies.alias("n_movies"), "n")
 
 
 def approx_quantiles_per_movie(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -118,9 +118,9 @@ def _issue_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
 def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Row counts of each defect in the raw history: issue, n (all ten issues).
 
-    Rows are hash-partitioned once on (user_id, movie_id); the nested groupings
-    (all five columns, then without ingested_at, then per pair) all refine that
-    key, so they run in the same stage without another shuffle.
+    Copies are counted by all five columns first, each task adding up its own, and
+    only these counts are grouped further, so a pair with very many rows is spread
+    by its times before it comes together.
     """
     r = F.col("rating")
     simple = ratings.agg(
@@ -132,8 +132,7 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count_if(r.isNotNull() & ~F.isnan(r) & ~is_half_star(r)).alias("off_grid_rating"),
     )
     cols = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
-    by_pair = ratings.repartition("user_id", "movie_id")
-    full = by_pair.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    full = ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     no_arrival = full.groupBy("user_id", "movie_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("arrivals"), F.sum("copies").alias("copies"))
     per_pair = no_arrival.groupBy("user_id", "movie_id").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp, rmse_of
-from halfstar.session import new_run_dir, path_exists, sized_broadcast, stage
+from halfstar.session import new_run_dir, path_exists, stage
 
 USER, ITEM, RATING = "user_id", "movie_id", "rating"
 
@@ -42,10 +42,7 @@ def mean_of(ratings: DataFrame, rating: str = RATING) -> float:
 def item_effects(train: DataFrame, mu: float, lam: float = 0.0,
                  item: str = ITEM, rating: str = RATING) -> DataFrame:
     """Per movie: n_i and b_i = sum(r - mu) / (n_i + lam)."""
-    n = F.count(F.lit(1))
-    return train.groupBy(item).agg(
-        n.alias("n_i"),
-        (F.sum(F.col(rating) - F.lit(mu)) / (n + F.lit(float(lam)))).alias("b_i"))
+    return effects_from_stats(item_stats(train, item, rating), mu, lam, item)
 
 
 def item_stats(train: DataFrame, item: str = ITEM, rating: str = RATING) -> DataFrame:
@@ -64,24 +61,23 @@ def mean_from_stats(stats: DataFrame) -> float:
 
 def effects_from_stats(stats: DataFrame, mu: float, lam: float = 0.0,
                        item: str = ITEM) -> DataFrame:
-    """Per movie: n_i and b_i = (s_i - n_i * mu) / (n_i + lam), i.e. sum(r - mu) / (n_i + lam)."""
+    """Per movie: n_i and b_i = sum(r - mu) / (n_i + lam), from the movie's sum and count.
+
+    Sums of half stars are exact, and the mean is taken before mu is subtracted, so
+    movies with equal means have equal raw effects whatever their number of ratings.
+    """
     n = F.col("n_i")
-    return stats.select(item, "n_i", ((F.col("s_i") - n * F.lit(mu))
-                                      / (n + F.lit(float(lam)))).alias("b_i"))
+    return stats.select(item, "n_i", ((F.col("s_i") / n - F.lit(mu))
+                                      * (n / (n + F.lit(float(lam))))).alias("b_i"))
 
 
 def user_effects(train: DataFrame, items: DataFrame, mu: float, lam: float = 0.0,
-                 user: str = USER, item: str = ITEM, rating: str = RATING,
-                 item_rows: int | None = None) -> DataFrame:
+                 user: str = USER, item: str = ITEM, rating: str = RATING) -> DataFrame:
     """Per user: n_u and b_u = sum(r - mu - b_i) / (n_u + lam).
 
-    items holds the movie effects; when item_rows (its row count) is given and
-    small enough it is broadcast, otherwise the planner chooses, with adaptive
-    execution splitting a skewed movie.
+    items holds the movie effects; adaptive execution splits a skewed movie.
     """
     dim = items.select(item, "b_i")
-    if item_rows is not None:
-        dim = sized_broadcast(dim, item_rows)
     n = F.count(F.lit(1))
     return (train.select(user, item, rating).join(dim, item, "inner")
             .groupBy(user).agg(
@@ -95,16 +91,13 @@ class BiasModel:
     """A fitted bias model: scalars plus two effect tables.
 
     item_effects has (movie id, n_i, b_i); user_effects has (user id, n_u, b_u) or
-    is None for the movie-only model. n_items and n_users are the table sizes,
-    known when the tables were staged.
+    is None for the movie-only model.
     """
 
     mu: float
     lam: float
     item_effects: DataFrame
     user_effects: DataFrame | None
-    n_items: int | None = None
-    n_users: int | None = None
     c: float = 0.0
     bounds: tuple[float, float] | None = None
     user: str = USER
@@ -131,25 +124,19 @@ def fit(train: DataFrame, lam: float = 0.0, users: bool = True,
     stats = stage(item_stats(train, item, rating), f"{base}/item_stats")
     mu = mean_from_stats(stats) if mu is None else mu
     items = stage(effects_from_stats(stats, mu, lam, item), f"{base}/item_effects")
-    n_items = items.count()
-    users_df, n_users = None, None
+    users_df = None
     if users:
-        users_df = stage(user_effects(train, items, mu, lam, user, item, rating, n_items),
+        users_df = stage(user_effects(train, items, mu, lam, user, item, rating),
                          f"{base}/user_effects")
-        n_users = users_df.count()
-    return BiasModel(mu, float(lam), items, users_df, n_items, n_users,
+    return BiasModel(mu, float(lam), items, users_df,
                      user=user, item=item)
 
 
 def _join_effects(rows: DataFrame, model: BiasModel, how: str) -> DataFrame:
     items = model.item_effects.select(model.item, "b_i")
-    if model.n_items is not None:
-        items = sized_broadcast(items, model.n_items)
     out = rows.join(items, model.item, how)
     if model.user_effects is not None:
         users = model.user_effects.select(model.user, "b_u")
-        if model.n_users is not None:
-            users = sized_broadcast(users, model.n_users)
         out = out.join(users, model.user, how)
     return out
 
@@ -210,10 +197,9 @@ def load_model(spark, path: str) -> BiasModel:
     """Read a model written by save_model."""
     p = spark.read.parquet(f"{path}/params").first()
     items = spark.read.parquet(f"{path}/item_effects")
-    users, n_users = None, None
+    users = None
     if path_exists(spark, f"{path}/user_effects"):
         users = spark.read.parquet(f"{path}/user_effects")
-        n_users = users.count()
     bounds = None if p["lower"] is None else (p["lower"], p["upper"])
-    return BiasModel(p["mu"], p["lambda"], items, users, items.count(), n_users,
+    return BiasModel(p["mu"], p["lambda"], items, users,
                      c=p["c"], bounds=bounds, user=p["user_col"], item=p["item_col"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
-from halfstar.session import path_exists, sized_broadcast, stage, touch
+from halfstar.session import path_exists, stage, touch
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines
 
 
@@ -219,9 +219,8 @@ class EffectSums:
             merge_latest(parsed.select("user_id", "movie_id", "rating", "ts",
                                        F.lit(True).alias("from_feed"))).drop("from_feed"),
             f"{self.root}/batches/batch_id={batch_id}")
-        n_cand = cand.count()
         sums, overlay = self.state(previous)
-        keys = sized_broadcast(cand.select("user_id", "movie_id"), n_cand)
+        keys = cand.select("user_id", "movie_id")
         old = self.base.join(keys, ["user_id", "movie_id"], "left_semi")
         if overlay is not None:
             changed_before = overlay.join(keys, ["user_id", "movie_id"], "left_semi")

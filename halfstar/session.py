@@ -13,16 +13,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest number of rows a computed lookup table (effects, key sets) may have
-# to be broadcast; above it joins fall back to a shuffle join with AQE skew
-# splitting.  Settable per session.
-BROADCAST_ROWS_CONF = "halfstar.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def build_session(app_name: str = "halfstar", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -81,20 +74,6 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def sized_broadcast(dim: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark dim for broadcast when its row count is within the session limit.
-
-    Pass rows when the count is already known; otherwise dim is counted, so use
-    this on staged tables, where a count is cheap.
-    """
-    n = dim.count() if rows is None else rows
-    return F.broadcast(dim) if n <= broadcast_limit(dim.sparkSession) else dim
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

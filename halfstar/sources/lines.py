@@ -19,8 +19,8 @@ from halfstar.functions.ratings import is_half_star
 # Epoch seconds must lie in [0, this): 2100-01-01T00:00:00Z.
 MAX_EPOCH_SECONDS = 4_102_444_800
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+_DIGITS = r"\A[0-9]+\z"
+_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
 @dataclass(frozen=True)

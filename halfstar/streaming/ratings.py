@@ -69,7 +69,7 @@ def start_daily_rating_counts(stream: DataFrame, result: str, checkpoint: str,
     rows = _distinct_copies(stream).where(
         F.col("ts").isNotNull() & F.coalesce(is_half_star(F.col("rating")), F.lit(False)))
     day = utc_date(F.col("ts"))
-    deadline = F.unix_micros("ts") - F.unix_micros("ts") % F.lit(_MICROS_PER_DAY) \
+    deadline = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(_MICROS_PER_DAY)) \
         + F.lit(4 * _MICROS_PER_DAY)
     on_time = F.unix_micros("ingested_at") < deadline
     agg = rows.groupBy(day.alias("day")).agg(
@@ -271,7 +271,7 @@ def start_prequential_rmse(stream: DataFrame, root: str, checkpoint: str, lam: f
         if path_exists_marker(metrics, batch_id):
             return
         rows = latest_per_pair(batch.where(is_valid_rating_row()))
-        prior = seen.read()
+        prior = seen.log()  # a late, older rating must not replace the current one
         if prior is None:
             stats = rows.agg(F.count(F.lit(1)).alias("n_rows"),
                              F.lit(0).cast("long").alias("n_scored"),
