@@ -475,3 +475,64 @@ SELECT user_id, movie_id, rating, ts FROM lines"""
 
 TEXT_MOVIES_SQL = "WITH " + VALID_MOVIE_LINES + """
 SELECT movie_id, title, genres FROM changes"""
+
+# Each user's valid events, a new session after a gap of more than an hour.
+RATING_SESSIONS_SQL = """
+WITH events AS (
+  SELECT DISTINCT user_id, movie_id, ts, rating FROM movie_ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER u > INTERVAL 1 HOUR THEN 1 ELSE 0 END AS starts
+  FROM events WINDOW u AS (PARTITION BY user_id ORDER BY ts, movie_id, rating)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, movie_id, rating) AS session FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_ratings,
+       epoch(max(ts)) - epoch(min(ts)) AS duration_seconds, avg(rating) AS mean_rating
+FROM numbered GROUP BY user_id, session"""
+
+_RELEASE_YEAR = r"TRY_CAST(regexp_extract(title, '\(([0-9]{4})\) *$', 1) AS INTEGER)"
+
+MOVIE_YEARS_SQL = "WITH " + CURRENT_RATINGS + f"""
+SELECT movie_id, CAST(year(ts) AS INTEGER) AS year, count(*) AS n, avg(rating) AS mean_rating,
+       any_value(CAST(year(ts) AS INTEGER) - {_RELEASE_YEAR}) AS years_since_release
+FROM v LEFT JOIN movies USING (movie_id) GROUP BY 1, 2"""
+
+_RESIDUALS = "WITH " + CURRENT_RATINGS + _effects("v", "4.0") + """,
+s AS (
+  SELECT v.*, v.rating - (SELECT mu FROM mu) - b_i - b_u AS residual
+  FROM v JOIN bi USING (movie_id) JOIN bu USING (user_id))"""
+
+GENRE_TASTE_SQL = _RESIDUALS + """,
+g AS (
+  SELECT DISTINCT movie_id, lower(trim(name)) AS genre
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS name FROM movies))
+SELECT user_id, genre, count(*) AS n, avg(rating) AS mean_rating,
+       sum(residual) / (count(*) + 4) AS taste
+FROM s JOIN g USING (movie_id)
+WHERE genre NOT IN ('', '(no genres listed)') GROUP BY ALL"""
+
+EXPLAINED_SHARES_SQL = _RESIDUALS + f""",
+r AS (
+  SELECT s.*, year(ts) AS rating_year, genres, {_RELEASE_YEAR} AS release_year
+  FROM s LEFT JOIN movies USING (movie_id))
+""" + " UNION ALL ".join(f"""
+SELECT '{name}' AS variable, count(DISTINCT {name}) + max(CAST({name} IS NULL AS INTEGER)) AS n_values,
+       var_pop(m) / nullif(var_pop(rating), 0) AS of_rating,
+       var_pop(e) / nullif(var_pop(residual), 0) AS of_residual
+FROM (SELECT *, avg(rating) OVER w AS m, avg(residual) OVER w AS e FROM r WINDOW w AS (PARTITION BY {name}))
+""" for name in ("user_id", "movie_id", "rating_year", "genres", "release_year"))
+
+MERGED_FILMS_SQL = "WITH " + CURRENT_RATINGS + """,
+listed AS (
+  SELECT movie_id, lower(regexp_replace(trim(title), ' +', ' ', 'g')) AS film,
+         (SELECT count(*) FROM v WHERE v.movie_id = movies.movie_id) AS n
+  FROM movies),
+kept AS (
+  SELECT movie_id, first_value(movie_id) OVER (PARTITION BY film ORDER BY n DESC, movie_id) AS kept_id
+  FROM listed WHERE film <> ''),
+moved AS (
+  SELECT user_id, coalesce(kept_id, v.movie_id) AS movie_id, rating, ts
+  FROM v LEFT JOIN kept USING (movie_id))
+SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts, count(*) AS n_merged
+FROM moved GROUP BY user_id, movie_id"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import log2_bucket
-from halfstar.operators import approx, cleaning, effects, factorization, reports, splits, tuning
+from halfstar.operators import approx, audience, cleaning, effects, factorization, reports, splits, tuning
 from halfstar.plans import feeds, study
 from halfstar.session import new_run_dir, stage
 from halfstar.sources import lines as lines_parser
@@ -226,6 +226,45 @@ def top_items_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_items(effects.effects_from_stats(stats, mu, LAMBDA), _movies(spark, data_dir))
 
 
+# ---------------------------------------------------------------- audience
+
+def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rating sessions split by gaps of more than an hour (all valid events)."""
+    return audience.rating_sessions(_ratings(spark, data_dir))
+
+
+def movie_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and year: ratings and mean, to show how its reception changes after release."""
+    return audience.popularity_by_year(current(spark, data_dir), _movies(spark, data_dir))
+
+
+def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings with what the lambda-4 additive model leaves over."""
+    v = current(spark, data_dir, staged=True)
+    scored = effects.predict(v, effects.fit(v, LAMBDA), known_only=True)
+    return scored.select("user_id", "movie_id", "ts", "rating",
+                         (F.col("rating") - F.col("prediction")).alias("residual"))
+
+
+def user_genre_taste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: how much more or less the user likes it than the model expects."""
+    return audience.genre_taste(_residuals(spark, data_dir), _movies(spark, data_dir), LAMBDA)
+
+
+def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each variable explains of the ratings and of what the model leaves over."""
+    scored = stage(_residuals(spark, data_dir), f"{new_run_dir(spark, 'residuals')}/ratings")
+    return audience.explained_shares(scored, _movies(spark, data_dir))
+
+
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings with one id for films listed twice; writes the table of merged ids."""
+    v = current(spark, data_dir, staged=True)
+    merged = stage(audience.same_films(v, _movies(spark, data_dir)),
+                   f"{new_run_dir(spark, 'merge_duplicate_movies')}/merged_ids")
+    return audience.merge_films(v, merged)
+
+
 # ---------------------------------------------------------------- time holdout
 
 _SCORED = ["user_id", "movie_id", "rating"]

@@ -56,6 +56,11 @@ CASES = [
     ("score_rating_lines", d.FEED_SCORES_SQL),
     ("rating_strata", d.RATING_STRATA_SQL),
     ("temporal_model_comparison", d.TEMPORAL_STEPS_SQL),
+    ("user_activity_sessions", d.RATING_SESSIONS_SQL),
+    ("movie_popularity_trend", d.MOVIE_YEARS_SQL),
+    ("user_genre_taste", d.GENRE_TASTE_SQL),
+    ("variable_importance", d.EXPLAINED_SHARES_SQL),
+    ("merge_duplicate_movies", d.MERGED_FILMS_SQL),
 ]
 
 
