@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import map_batches
-from halfstar.llm.words import _BYTE_CODE, _STEP, LOWER, Words, mix, slices, split_words
+from halfstar.llm.words import _BYTE_CODE, _STEP, LOWER, Words, slices, split_words
 from halfstar.session import new_run_dir, stage
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -62,7 +62,7 @@ class PieceModel:
         code = np.zeros(1, dtype=np.uint64)
         for byte in piece:
             code = code * _STEP + _BYTE_CODE[byte]
-        return int(mix(code)[0])
+        return int(code[0])
 
     def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Pieces in equally long words (rows of bytes): begin, end, rows, piece; by end."""
@@ -74,7 +74,6 @@ class PieceModel:
             open_codes.append(values[end - 1].copy())
             del open_codes[:-self.longest]
             for k, code in enumerate(open_codes):
-                code = mix(code)
                 hit = np.flatnonzero(self._maybe[code >> np.uint64(44)])
                 code = code[hit]
                 at = np.minimum(np.searchsorted(self._sorted, code), len(self._sorted) - 1)
