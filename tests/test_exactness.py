@@ -44,3 +44,14 @@ def test_distinct_counts_are_exact_when_small(spark):
     rows = spark.sql("SELECT id AS user_id, id % 50 AS movie_id, timestamp'2005-06-01' AS ts FROM range(9000)")
     found = approx.approx_distinct_per_year(rows).first()
     assert (found.year, found.n_users, found.n_movies, found.n) == (2005, 9000, 50, 9000)
+
+
+def test_factors_take_ids_of_any_size(spark):
+    big = 2**40
+    rows = [(big + u, -big * m, 1.0 + (u * m) % 5) for u in range(12) for m in range(1, 9)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = factorization.factor_model(table, 1.0, rank=3, reg=0.01)
+    for keys, key, n in ((model.user_keys, "user_key", 12), (model.item_keys, "item_key", 8)):
+        assert sorted(r[key] for r in keys.collect()) == list(range(n))
+    fitted = effects.rmse_value(factorization.predict_factors(table, model))
+    assert fitted < 0.8 * effects.rmse_value(effects.predict(table, model.biases))
