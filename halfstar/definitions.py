@@ -536,3 +536,83 @@ moved AS (
   FROM v LEFT JOIN kept USING (movie_id))
 SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts, count(*) AS n_merged
 FROM moved GROUP BY user_id, movie_id"""
+
+# The ten best unrated catalog movies of each user of table src, by a score over the
+# effects bi and bu; scores equal at nine decimals go to the lower movie_id.
+_MODEL_SCORE = "least(5.0, greatest(0.0, (SELECT mu FROM mu) + b_i + b_u - 0.3 * b_u * b_i))"
+
+
+def _ten_best(name: str, src: str, score: str, users: str = "bu") -> str:
+    return f""",
+{name} AS (
+  SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank
+    FROM (SELECT user_id, movie_id, {score} AS score FROM {users}, bi
+          WHERE movie_id IN (SELECT movie_id FROM movies)) s
+    ANTI JOIN {src} USING (user_id, movie_id)) WHERE rank <= 10)"""
+
+
+BEST_UNRATED_SQL = "WITH " + CURRENT_RATINGS + _effects("v", "4.0") + _ten_best("best", "v", _MODEL_SCORE) + """
+SELECT * FROM best"""
+
+RECOMMENDATION_HITS_SQL = ("WITH " + CURRENT_RATINGS + """,
+t AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS rn
+    FROM movie_ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts < TIMESTAMPTZ '2008-01-01 00:00:00+00'
+      AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) WHERE rn = 1)"""
+    + _effects("t", "4.0") + """,
+readers AS (
+  SELECT * FROM bu WHERE user_id IN (
+    SELECT user_id FROM v WHERE ts >= TIMESTAMPTZ '2008-01-01 00:00:00+00'))"""
+    + _ten_best("by_model", "t", _MODEL_SCORE, "readers") + _ten_best("by_count", "t", "n_i", "readers") + """,
+both_ways AS (SELECT 'model' AS method, * FROM by_model UNION ALL SELECT 'most rated', * FROM by_count)
+SELECT method, (SELECT count(*) FROM readers) AS n_users, count(*) AS n_recommended, count(rating) AS n_hits,
+       count(rating) / count(*) AS hit_share, avg(rating) AS mean_rating
+FROM both_ways LEFT JOIN v USING (user_id, movie_id) GROUP BY method""")
+
+# What each feed batch changes: the state after a batch is the latest rating per pair
+# of the history and all batches up to it.
+FEED_LOG_SQL = "WITH " + CURRENT_RATINGS + "," + VALID_RATING_LINES + """,
+batches AS (SELECT DISTINCT batch_id AS b FROM rating_lines),
+events AS (
+  SELECT user_id, movie_id, rating, ts, -1 AS batch_id FROM v
+  UNION ALL SELECT user_id, movie_id, rating, ts, batch_id FROM lines),
+states AS (
+  SELECT b, user_id, movie_id, max(batch_id < b) AS known,
+         max((ts, rating)) AS after, max((ts, rating)) FILTER (WHERE batch_id < b) AS before
+  FROM batches JOIN events ON batch_id <= b GROUP BY b, user_id, movie_id)
+SELECT b AS batch_id, (SELECT count(*) FROM rating_lines WHERE batch_id = b) AS n_lines,
+       (SELECT count(*) FROM rating_lines WHERE batch_id = b)
+         - (SELECT count(*) FROM lines WHERE batch_id = b) AS n_invalid,
+       count(*) FILTER (WHERE NOT known) AS n_added,
+       count(*) FILTER (WHERE known AND after != before) AS n_replaced, count(*) AS n_ratings
+FROM states GROUP BY b"""
+
+REFIT_BENEFIT_SQL = "WITH " + CURRENT_RATINGS + "," + VALID_RATING_LINES + """,
+events AS (
+  SELECT user_id, movie_id, rating, ts, -1 AS batch_id FROM movie_ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+  UNION ALL SELECT user_id, movie_id, rating, ts, batch_id FROM lines),
+fresh AS (
+  SELECT user_id, movie_id, rating, min(batch_id) AS b FROM events GROUP BY user_id, movie_id, rating, ts
+  HAVING min(batch_id) >= 0 AND user_id IN (SELECT user_id FROM v) AND movie_id IN (SELECT movie_id FROM v)),
+models AS (SELECT DISTINCT b FROM fresh UNION SELECT 0),
+known AS (
+  SELECT b, user_id, movie_id, max((ts, rating)) AS w FROM models JOIN events ON batch_id < b
+  GROUP BY b, user_id, movie_id),
+r AS (SELECT b, user_id, movie_id, w[2] AS rating FROM known),
+m AS (SELECT b, avg(rating) AS mu FROM r GROUP BY b),
+i AS (SELECT b, movie_id, sum(rating - mu) / (count(*) + 4.0) AS b_i FROM r JOIN m USING (b) GROUP BY b, movie_id),
+u AS (
+  SELECT b, user_id, sum(rating - mu - b_i) / (count(*) + 4.0) AS b_u
+  FROM r JOIN m USING (b) JOIN i USING (b, movie_id) GROUP BY b, user_id),
+p AS (
+  SELECT f.b, model.b AS model, pow(f.rating - least(5.0, greatest(0.0, mu + b_i + b_u - 0.3 * b_u * b_i)), 2) AS e
+  FROM fresh f JOIN models model ON model.b IN (0, f.b) JOIN m ON m.b = model.b
+  JOIN i ON i.b = model.b AND i.movie_id = f.movie_id JOIN u ON u.b = model.b AND u.user_id = f.user_id)
+SELECT b AS batch_id, count(*) FILTER (WHERE model = 0) AS n,
+       sqrt(avg(e) FILTER (WHERE model = 0)) AS rmse_frozen, sqrt(avg(e) FILTER (WHERE model = b)) AS rmse_refit
+FROM p GROUP BY b"""

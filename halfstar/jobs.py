@@ -13,12 +13,16 @@ session's shared checkpoint folder (see halfstar.session.shared_dir).
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import log2_bucket
-from halfstar.operators import approx, audience, cleaning, effects, factorization, reports, splits, tuning
-from halfstar.plans import feeds, study
+from halfstar.operators import (approx, audience, cleaning, effects, factorization, recommend, reports, splits,
+                                tuning)
+from halfstar.plans import feeds, refits, study
 from halfstar.session import new_run_dir, stage
 from halfstar.sources import lines as lines_parser
 from halfstar.sources import tables
@@ -265,6 +269,32 @@ def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.merge_films(v, merged)
 
 
+# ---------------------------------------------------------------- recommendations
+
+def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user the ten catalog movies with the highest predicted rating not rated yet."""
+    v = current(spark, data_dir, staged=True)
+    model = effects.fit(v, LAMBDA).with_scoring(INTERACTION, BOUNDS)
+    return recommend.recommend(model, v, _movies(spark, data_dir))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies recommended at the start of 2008 users then rated: model and popularity."""
+    folder, movies = new_run_dir(spark, "recommendation_backtest"), _movies(spark, data_dir)
+    v = current(spark, data_dir, staged=True)
+    known = stage(cleaning.current_ratings(splits.before(_ratings(spark, data_dir), CUTOFF_YEAR)[0]),
+                  f"{folder}/known")
+    model = effects.fit(known, LAMBDA).with_scoring(INTERACTION, BOUNDS)
+    later = splits.before(v, CUTOFF_YEAR)[1].select("user_id").distinct()
+    users = stage(model.user_effects.join(later, "user_id", "left_semi"), f"{folder}/users")
+    model = replace(model, user_effects=users)
+    seen = known.join(users, "user_id", "left_semi")
+    n_users = F.lit(users.count()).cast("long").alias("n_users")
+    return reduce(DataFrame.union, (
+        recommend.hits(choose(model, seen, movies), v).select(F.lit(method).alias("method"), n_users, "*")
+        for method, choose in (("model", recommend.recommend), ("most rated", recommend.recommend_popular))))
+
+
 # ---------------------------------------------------------------- time holdout
 
 _SCORED = ["user_id", "movie_id", "rating"]
@@ -518,18 +548,35 @@ def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                  f"{base}/catalog_changes")
 
 
-def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+# The feed jobs keep their state in feed_dir. Called again with the same folder, a job
+# resumes after the last committed batch; without one it starts a new folder.
+
+def upsert_movie_catalog(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """The catalog after applying every change batch in order; newest line wins."""
-    feed = feeds.CatalogFeed(spark, new_run_dir(spark, "movie_catalog"), _movies(spark, data_dir))
+    feed = feeds.CatalogFeed(spark, feed_dir or new_run_dir(spark, "movie_catalog"), _movies(spark, data_dir))
     return feed.run(tables.load_movie_lines(spark, data_dir))
 
 
-def ingest_rating_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rating_batches(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """History merged with every rating feed batch: latest rating per user and movie."""
-    root = new_run_dir(spark, "rating_feed")
-    feed = feeds.RatingFeed(spark, root)
+    feed = feeds.RatingFeed(spark, feed_dir or new_run_dir(spark, "rating_feed"))
     ids = feed.run(tables.load_rating_lines(spark, data_dir))
-    return stage(feed.merged(_ratings(spark, data_dir), ids), f"{root}/merged")
+    return stage(feed.merged(_ratings(spark, data_dir), ids), f"{new_run_dir(spark, 'merged_ratings')}/ratings")
+
+
+def rating_feed_log(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """What each rating feed batch changed in the history; writes the merged ratings too."""
+    feed_dir = feed_dir or new_run_dir(spark, "rating_feed")
+    ingest_rating_batches(spark, data_dir, feed_dir)
+    ids = feeds.batch_ids(tables.load_rating_lines(spark, data_dir))
+    return feeds.RatingFeed(spark, feed_dir).history_log(current(spark, data_dir, staged=True), ids)
+
+
+def weekly_refit_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed batch: error of the model frozen at the history's end and of one kept up to date."""
+    lines = stage(_valid_lines(spark, data_dir), f"{new_run_dir(spark, 'valid_lines')}/ratings")
+    return refits.refit_benefit(_ratings(spark, data_dir), current(spark, data_dir, staged=True), lines,
+                                LAMBDA, INTERACTION, BOUNDS)
 
 
 def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,10 +603,10 @@ def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(out, f"{new_run_dir(spark, 'score_rating_lines')}/predictions")
 
 
-def incremental_effects_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regularized movie effects kept up to date batch by batch over the merged ratings."""
+def incremental_effects_update(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Regularized movie effects kept up to date with the feed over the merged ratings."""
     base = current(spark, data_dir, staged=True)
-    sums = feeds.EffectSums(spark, new_run_dir(spark, "effect_sums"), base)
+    sums = feeds.EffectSums(spark, feed_dir or new_run_dir(spark, "effect_sums"), base)
     return sums.run(tables.load_rating_lines(spark, data_dir), LAMBDA)
 
 

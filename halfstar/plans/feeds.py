@@ -13,7 +13,7 @@ without a marker (a half-written batch is simply written again).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
@@ -113,6 +113,31 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
                     parts["ts"].alias("ts"), parts["flag0"].alias("from_feed")))
 
 
+_LINES = "line_id long, user_id long, movie_id long, rating double, ts timestamp, batch_id int"
+_REJECTED = "line_id long, line string, reason string, batch_id int"
+
+
+def rating_changes(current: DataFrame, batches: DataFrame) -> DataFrame:
+    """What feed batches change, one row for each rating that a pair takes on in turn.
+
+    current holds the history's rating per pair, batches the feed's valid ratings with
+    their batch_id. Only pairs that the feed names are returned: user_id, movie_id,
+    rating, ts, batch_id (null: from the history), replaces (whether the pair had a
+    rating before) and until, the batch that replaces the rating (null: none).
+    """
+    pair = ["user_id", "movie_id"]
+    key = latest_key(F.col("ts"), F.col("rating"))
+    news = batches.groupBy(*pair, "batch_id").agg(F.max(key).alias("key"))
+    met = current.join(news.select(*pair).distinct(), pair, "left_semi").select(
+        *pair, F.lit(None).cast("int").alias("batch_id"), key.alias("key"))
+    in_turn = Window.partitionBy(*pair).orderBy("batch_id")  # the history, without an id, first
+    before = F.max("key").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    parts = unpack_latest(F.col("key"))
+    return (met.union(news).withColumn("before", before).where("before IS NULL OR key > before")
+            .select(*pair, parts["rating"].alias("rating"), parts["ts"].alias("ts"), "batch_id",
+                    F.col("before").isNotNull().alias("replaces"), F.lead("batch_id").over(in_turn).alias("until")))
+
+
 class RatingFeed:
     """Rating feed batches appended to the history, merged to the latest rating per pair.
 
@@ -158,104 +183,93 @@ class RatingFeed:
                 self.log.commit(b)
         return ids
 
-    def feed_rows(self, ids: list[int]) -> DataFrame | None:
-        done = self.log.committed(ids)
-        if not done or not path_exists(self.spark, f"{self.root}/batches"):
-            return None
-        return (self.spark.read.parquet(f"{self.root}/batches")
-                .where(F.col("batch_id").isin(done)))
+    def _read(self, folder: str, schema: str, ids: list[int]) -> DataFrame:
+        """Stored rows of the committed batches among ids; none if no batch has any."""
+        path, done = f"{self.root}/{folder}", self.log.committed(ids)
+        if not done or not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).where(F.col("batch_id").isin(done))
+
+    def feed_rows(self, ids: list[int]) -> DataFrame:
+        """The valid ratings of the committed batches."""
+        return self._read("batches", _LINES, ids)
 
     def merged(self, history: DataFrame, ids: list[int]) -> DataFrame:
         cands = history_candidates(history)
-        feed = self.feed_rows(ids)
-        if feed is not None:
-            cands = cands.unionByName(feed.select(
-                "user_id", "movie_id", "rating", "ts", F.lit(True).alias("from_feed")))
-        return merge_latest(cands)
-
-
-def quarantined_rating_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/quarantine")
+        return merge_latest(cands.unionByName(self.feed_rows(ids).select(
+            "user_id", "movie_id", "rating", "ts", F.lit(True).alias("from_feed"))))
+
+    def history_log(self, current: DataFrame, ids: list[int]) -> DataFrame:
+        """Per batch: lines, invalid lines, pairs added and replaced, and ratings after it."""
+        valid, invalid = self.feed_rows(ids), self._read("quarantine", _REJECTED, ids)
+        lines = valid.select("batch_id", F.lit(0).alias("bad")).union(
+            invalid.select("batch_id", F.lit(1).alias("bad"))).groupBy("batch_id").agg(
+            F.count("*").alias("n_lines"), F.sum("bad").alias("n_invalid"))
+        changes = rating_changes(current, valid).where("batch_id IS NOT NULL").groupBy("batch_id").agg(
+            F.count_if(~F.col("replaces")).alias("n_added"), F.count_if("replaces").alias("n_replaced"))
+        so_far = F.sum("n_added").over(Window.orderBy("batch_id"))  # one row per batch
+        return lines.join(changes, "batch_id", "left").fillna(0, ["n_added", "n_replaced"]).withColumn(
+            "n_ratings", F.lit(current.count()) + so_far)
 
 
 # ---------------------------------------------------------------- incremental effects
 
 class EffectSums:
-    """Per-movie rating sums and counts over the merged ratings, updated per batch.
+    """Per-movie rating sums and counts over the merged ratings, updated by feed batches.
 
-    State after batch K: the movie sums (small) and an overlay of the pairs the
-    feed has changed so far (feed-sized). The history's current ratings are the
-    base and are never rewritten. For a new batch, its candidates are matched to
-    their current ratings (overlay first, then base), and only pairs whose winner
-    changes update the sums: minus the replaced rating, plus the new one.
+    The folder keeps the feed and, after each run, a new state: the movie sums (small),
+    the pairs that the feed has changed so far (feed-sized) and the batches it holds. A
+    run applies all new batches at once: it looks up the pairs they name in one pass
+    over the history, and only pairs whose rating changes update the sums.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame):
         self.spark = spark
-        self.log = BatchLog(spark, root)
-        self.root = self.log.root
+        self.feed = RatingFeed(spark, root)
+        self.states = BatchLog(spark, f"{self.feed.root}/sums")
         self.base = base.select("user_id", "movie_id", "rating", "ts")
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/state/{kind}/batch_id={batch_id}"
-
-    def initial_sums(self) -> DataFrame:
-        return self.base.groupBy("movie_id").agg(F.sum("rating").alias("s"),
-                                                 F.count(F.lit(1)).alias("n"))
-
-    def state(self, previous: list[int]) -> tuple[DataFrame, DataFrame | None]:
-        done = self.log.committed(previous)
-        if not done:
-            return self.initial_sums(), None
-        last = done[-1]
-        return (self.spark.read.parquet(self._path("sums", last)),
-                self.spark.read.parquet(self._path("overlay", last)))
-
-    def apply(self, batch_id: int, lines: DataFrame, previous: list[int]) -> None:
-        if self.log.is_committed(batch_id):
-            return
-        parsed = parse_rating_lines(lines.where(F.col("batch_id") == batch_id)).valid
-        cand = stage(
-            merge_latest(parsed.select("user_id", "movie_id", "rating", "ts",
-                                       F.lit(True).alias("from_feed"))).drop("from_feed"),
-            f"{self.root}/batches/batch_id={batch_id}")
-        sums, overlay = self.state(previous)
-        keys = cand.select("user_id", "movie_id")
-        old = self.base.join(keys, ["user_id", "movie_id"], "left_semi")
-        if overlay is not None:
-            changed_before = overlay.join(keys, ["user_id", "movie_id"], "left_semi")
-            old = (old.join(changed_before.select("user_id", "movie_id"),
-                            ["user_id", "movie_id"], "left_anti")
-                   .unionByName(changed_before))
-        old = old.select("user_id", "movie_id", F.col("rating").alias("old_rating"),
-                         F.col("ts").alias("old_ts"))
-        joined = cand.join(old, ["user_id", "movie_id"], "left")
-        wins = (F.col("old_ts").isNull()
-                | (F.col("ts") > F.col("old_ts"))
-                | ((F.col("ts") == F.col("old_ts")) & (F.col("rating") > F.col("old_rating"))))
-        changed = stage(joined.where(wins), f"{self.root}/state/changed/batch_id={batch_id}")
-        delta = changed.groupBy("movie_id").agg(
-            (F.sum("rating") - F.sum(F.coalesce(F.col("old_rating"), F.lit(0.0)))).alias("ds"),
-            F.count_if(F.col("old_ts").isNull()).alias("dn"))
-        new_sums = (sums.join(delta, "movie_id", "full")
-                    .select("movie_id",
-                            (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"),
-                            (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n")))
-        new_sums.write.mode("overwrite").parquet(self._path("sums", batch_id))
-        now = changed.select("user_id", "movie_id", "rating", "ts")
-        if overlay is not None:
-            now = (overlay.join(now.select("user_id", "movie_id"), ["user_id", "movie_id"],
-                                "left_anti").unionByName(now))
-        now.write.mode("overwrite").parquet(self._path("overlay", batch_id))
-        self.log.commit(batch_id)
-
     def run(self, lines: DataFrame, lam: float = 4.0) -> DataFrame:
-        ids = batch_ids(lines)
-        for i, b in enumerate(ids):
-            self.apply(b, lines, ids[:i])
-        sums, _ = self.state(ids)
+        ids = self.feed.run(lines)
+        last = 0
+        while self.states.is_committed(last + 1):
+            last += 1
+        folder = f"{self.states.root}/{last}"
+        if last:
+            sums, changed = (self.spark.read.parquet(f"{folder}/{kind}") for kind in ("totals", "changed"))
+        else:
+            sums = self.base.groupBy("movie_id").agg(F.sum("rating").alias("s"), F.count("*").alias("n"))
+            changed = self.base.limit(0)
+        held = BatchLog(self.spark, folder).committed(ids)
+        pending = [b for b in ids if b not in held]
+        if pending:
+            sums = self._apply(pending, sums, changed, last + 1)
+            for b in ids:
+                BatchLog(self.spark, f"{self.states.root}/{last + 1}").commit(b)
+            self.states.commit(last + 1)
         return effects_from_sums(sums, lam)
 
+    def _apply(self, pending: list[int], sums: DataFrame, changed: DataFrame, number: int) -> DataFrame:
+        """Write the state after the pending batches and return its sums."""
+        folder, pair = f"{self.states.root}/{number}", ["user_id", "movie_id"]
+
+        def write(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+            return self.spark.read.parquet(f"{folder}/{name}")
+
+        news = write(merge_latest(self.feed.feed_rows(pending).select(
+            *pair, "rating", "ts", F.lit(True).alias("from_feed"))).drop("from_feed"), "news")
+        named = news.select(*pair)
+        old = changed.join(named, pair, "left_semi").select(*pair, "rating", "ts").union(
+            self.base.join(named, pair, "left_semi").join(changed.select(*pair), pair, "left_anti")
+            .select(*pair, "rating", "ts")).select(*pair, F.struct("ts", "rating").alias("old"))
+        wins = write(news.join(old, pair, "left").where("old IS NULL OR struct(ts, rating) > old"), "wins")
+        delta = wins.select("movie_id", (F.col("rating") - F.coalesce("old.rating", F.lit(0.0))).alias("s"),
+                            F.col("old").isNull().cast("long").alias("n"))
+        write(changed.join(wins.select(*pair), pair, "left_anti").select(*pair, "rating", "ts").union(
+            wins.select(*pair, "rating", "ts")), "changed")
+        return write(sums.union(delta).groupBy("movie_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")), "totals")
+
 
 def effects_from_sums(sums: DataFrame, lam: float) -> DataFrame:
     """movie_id, n_i, b_i = (s - n * mu) / (n + lam), mu = total s / total n."""
