@@ -2,8 +2,10 @@
 
 A word can be cut into pieces of the vocabulary in many ways. Its probability is the
 sum over all of them, found by one forward pass over the word's bytes in log space.
-Pieces never cross white space, so a text's probability is the product over its words
-and an end mark, and each distinct word needs only one pass however often it occurs.
+A word that the training texts hold is a piece of its own, too: it has one more way,
+whose weight is its count. Pieces never cross white space, so a text's probability is the
+product over its words and an end mark, and each distinct word needs only one pass
+however often it occurs.
 Words are worked on together by length, as columns of bytes.
 """
 
@@ -25,6 +27,7 @@ VOCABULARY = "piece_bpe_32k.model"
 SHARED_WORDS = 300_000  # most frequent words, sent to every task; the rest is joined
 PASSES = 1              # re-estimations of the piece weights
 SMOOTHING = 0.1         # added to every count
+DISCOUNT = 0.75         # taken off each known word's count, for words spelled in pieces
 LN10 = float(np.log(10))
 
 
@@ -45,12 +48,15 @@ def read_pieces(folder: str | None = None, name: str = VOCABULARY) -> list[bytes
 
 
 class PieceModel:
-    """Log probabilities of all pieces and of the end of a text."""
+    """Log probabilities of all pieces.
 
-    def __init__(self, pieces: list[bytes], weight: np.ndarray, ends: float):
+    A word ends where the next piece starts with a space, so the probabilities of all
+    words add up to one.
+    """
+
+    def __init__(self, pieces: list[bytes], weight: np.ndarray):
         self.pieces, self.longest = pieces, max(map(len, pieces))
-        total = weight.sum() + ends
-        self.log, self.end = np.log(weight / total), float(np.log(ends / total))
+        self.log = np.log(weight / weight.sum())
         code = np.array([self._code(p) for p in pieces], dtype=np.uint64)
         self._order = np.argsort(code)
         self._sorted = code[self._order]
@@ -146,19 +152,19 @@ def _of_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(words), dtype=np.uint8), end - [len(w) for w in words], end
 
 
-def fit_pieces(counts: DataFrame, pieces: list[bytes], texts: int) -> PieceModel:
+def fit_pieces(counts: DataFrame, pieces: list[bytes]) -> PieceModel:
     """Weigh the pieces by their expected uses in the counted words.
 
+    Pieces spell words that are not known, so every word counts once, like a new one.
     The vocabulary's own order gives the first weights, falling with the rank.
     """
-    weight = 1.0 / np.arange(50, 50 + len(pieces))
-    model = PieceModel(pieces, weight / weight.sum(), 1e-3)
+    model = PieceModel(pieces, 1.0 / np.arange(50, 50 + len(pieces)))
     for _ in range(PASSES):
         shared = counts.sparkSession.sparkContext.broadcast(model)  # one vocabulary
 
         def work(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
             data, start, end = _of_column(batch["word"])
-            times = np.asarray(batch["n"])
+            times = np.ones(len(start))
             uses = sum((shared.value.expected_uses(w, times[part])
                         for part, w in _by_length(data, start, end)), np.zeros(len(pieces)))
             used = np.flatnonzero(uses)
@@ -168,7 +174,7 @@ def fit_pieces(counts: DataFrame, pieces: list[bytes], texts: int) -> PieceModel
             F.sum("uses").alias("uses")).toPandas()
         weight = np.full(len(pieces), SMOOTHING)
         weight[rows["piece"].to_numpy(int)] += rows["uses"].to_numpy(float)
-        model = PieceModel(pieces, weight, texts + SMOOTHING)
+        model = PieceModel(pieces, weight)
     return model
 
 
@@ -197,7 +203,7 @@ def score_documents(documents: DataFrame, training: DataFrame, pieces: list[byte
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (log10 probability under smoothed word frequencies) and
-    score (log10 probability under the piece model). A null text counts as empty and
+    score (log10 probability over all segmentations). A null text counts as empty and
     consists of its end only. Repeated rows give repeated results. Without training
     documents all tokens are unknown.
 
@@ -209,26 +215,29 @@ def score_documents(documents: DataFrame, training: DataFrame, pieces: list[byte
     counts = stage(count_words(training), f"{folder}/counts")
     texts = training.count()
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = n + texts + 2 * SMOOTHING
+    spelled = float(np.log((DISCOUNT * v + SMOOTHING) / total))  # that a token is put together from pieces
+    ends = float(np.log((texts + SMOOTHING) / total))
     n, v = n + texts, v + (texts > 0)  # the end is a token too
     unseen = np.log10(SMOOTHING) - np.log10(n + SMOOTHING * (v + 1))
-    model = fit_pieces(counts, pieces, texts)
-
-    def code_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(batch["word"].to_pylist())
-        return pa.RecordBatch.from_arrays([pa.array(words.code.view(np.int64)), batch["n"]], ["code", "n"])
-
-    fitted = spark.sparkContext.broadcast(model)
+    fitted = spark.sparkContext.broadcast(fit_pieces(counts, pieces))
 
     def price_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The price of each known word, and what it gains by being known."""
         words = split_words(batch["word"].to_pylist())
+        pieces = spelled + _price(fitted.value, words)
+        price = np.logaddexp(pieces, np.log((np.asarray(batch["n"]) - DISCOUNT) / total))
         return pa.RecordBatch.from_arrays(
-            [pa.array(words.code.view(np.int64)), batch["n"], pa.array(_price(fitted.value, words))],
-            ["code", "n", "piece"])
+            [pa.array(words.code.view(np.int64)), batch["n"], pa.array(price), pa.array(price - pieces)],
+            ["code", "n", "price", "gain"])
 
-    coded = map_batches(counts, code_words, "code long, n long")
-    frequent = map_batches(counts.filter(F.col("n") >= _frequent_from(counts)), price_words,
-                           "code long, n long, piece double").toPandas().sort_values("code")
-    shared = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("code", "n", "piece")))
+    least = _frequent_from(counts)
+    priced = "code long, n long, price double, gain double"
+    others = map_batches(counts.filter(F.col("n") < least), price_words, priced).select(
+        "code", "n", F.col("gain").alias("word_gain"))
+    frequent = map_batches(counts.filter(F.col("n") >= least), price_words, priced).drop(
+        "gain").toPandas().sort_values("code")
+    shared = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("code", "n", "price")))
 
     def work(batch: pa.RecordBatch):
         model, (known, times, prices) = fitted.value, shared.value
@@ -241,24 +250,25 @@ def score_documents(documents: DataFrame, training: DataFrame, pieces: list[byte
             base = np.where(seen, np.log10((times[at] if len(times) else 0) + SMOOTHING)
                             - np.log10(SMOOTHING), 0.0)
             piece = prices[at] if len(known) else np.zeros(len(one))
-            piece[~seen] = _price(model, words, one[~seen])
-            total = lambda value: np.bincount(words.text, value, minlength=len(part))
+            piece[~seen] = spelled + _price(model, words, one[~seen])
+            summed = lambda value: np.bincount(words.text, value, minlength=len(part))
             rest = ~seen[which]
             cut = np.concatenate([[0], np.cumsum(np.bincount(words.text[rest], minlength=len(part)))])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(begin, len(part)),
                 pa.array([os.urandom(16) for _ in part], pa.binary()), pa.array(words.counts() + 1),
-                pa.array(total(seen[which]).astype(np.int64)), pa.array(total(base[which])),
-                pa.array((total(piece[which]) + model.end) / LN10),
+                pa.array(summed(seen[which]).astype(np.int64)), pa.array(summed(base[which])),
+                pa.array((summed(piece[which]) + ends) / LN10),
                 pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
                                          pa.array(words.code[rest].view(np.int64)))],
                 ["doc_id", "row", "n_tokens", "known", "gain", "score", "rare"])
 
     scored = stage(map_batches(documents.select("doc_id", "text"), work, """doc_id long, row binary,
         n_tokens long, known long, gain double, score double, rare array<long>"""), f"{folder}/scored")
-    rare = (scored.select("row", F.explode("rare").alias("code")).join(coded, "code")
+    rare = (scored.select("row", F.explode("rare").alias("code")).join(others, "code")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(
-                F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING))).alias("more_gain")))
+                F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING))).alias("more_gain"),
+                F.sum("word_gain").alias("known_gain")))
     end = float(np.log10(texts + SMOOTHING) - np.log10(SMOOTHING))
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(
@@ -266,4 +276,4 @@ def score_documents(documents: DataFrame, training: DataFrame, pieces: list[byte
         (F.col("known") + F.coalesce("more", zero) + int(texts > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("n_tokens") * float(unseen) + F.col("gain") + F.coalesce("more_gain", zero) + end)
-        .alias("base_score"), "score")
+        .alias("base_score"), (F.col("score") + F.coalesce("known_gain", zero) / LN10).alias("score"))

@@ -253,7 +253,7 @@ def test_word_model_equals_direct_count(documents, rows, monkeypatch):
 
 def test_lattice_sums_over_all_segmentations():
     pieces = [b" ", b"a", b"b", b" a", b"ab", b" ab"]
-    model = lattice.PieceModel(pieces, np.arange(1.0, 7.0), 3.0)
+    model = lattice.PieceModel(pieces, np.arange(1.0, 7.0))
     p = dict(zip(pieces, np.exp(model.log)))
     expected = p[b" ab"] + p[b" a"] * p[b"b"] + p[b" "] * (p[b"ab"] + p[b"a"] * p[b"b"])
     word = np.frombuffer(b" ab", dtype=np.uint8)[None]
