@@ -5,6 +5,11 @@ the text so far, takes the two least and keeps them in text order. Texts that ag
 one of several sketches are candidates. They are verified by aligning their runs: the
 similarity is the number of runs matched in the same order, divided by the number of
 different runs of both, and has to reach 0.8.
+
+A sketch that very many texts share, such as one from a common template, is worked off
+in two steps. The texts are first linked within small parts of the group, which unites
+most true copies at little cost. Then all texts of the group that are still in different
+classes are compared, block against block, so no pair is left out.
 """
 
 from __future__ import annotations
@@ -24,7 +29,8 @@ from halfstar.session import new_run_dir, stage
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
-BLOCK = 200  # texts compared with each other in one group
+BLOCK = 200  # texts compared with each other in one group at first
+SIDE = 1000  # texts on each side when blocks of a larger group are compared
 
 _SEEDS = np.random.default_rng(2019).integers(0, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -74,8 +80,11 @@ def aligned(a: np.ndarray, b: np.ndarray) -> float:
     return len(j) / max(len(a) + len(b) - len(j), 1)
 
 
-def link(runs: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all texts of a group which are similar, directly or in steps."""
+def link(runs: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all texts of a group which are similar, directly or in steps.
+
+    Texts with the same entry in classes are connected already.
+    """
     size = np.array([len(r) for r in runs])
     code, which = np.unique(np.concatenate(runs), return_inverse=True)
     text = np.repeat(np.arange(len(runs)), size)
@@ -92,8 +101,9 @@ def link(runs: list[np.ndarray]) -> list[tuple[int, int]]:
         holds[text[a:b], column[a:b] - begin] = 1
         shared += holds @ holds.T
     least = SIMILARITY / (1 + SIMILARITY) * (size[:, None] + size)
-    i, j = np.nonzero(np.triu(shared >= least - 1e-3, 1))
-    parent = list(range(len(runs)))
+    i, j = np.nonzero(np.triu((shared >= least - 1e-3) & (classes[:, None] != classes), 1))
+    _, first, own = np.unique(classes, return_index=True, return_inverse=True)
+    parent = first[own].tolist()
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -109,19 +119,23 @@ def link(runs: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _groups(sketches: DataFrame) -> DataFrame:
-    """Groups of texts to compare: group, node, lead.
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """The sketches that several texts share, with their number and one text as hub."""
+    return sketches.select("node", "lead", F.posexplode("sketches").alias("s", "sketch")).groupBy("sketch").agg(
+        F.count("*").alias("n"), F.min("node").alias("least"), F.sum(F.xxhash64("node") % (1 << 40)).alias("sum"),
+        F.min_by(F.struct("node", "lead"), F.xxhash64("node", "s")).alias("hub")).filter("n > 1")
+
+
+def _groups(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Groups of texts to compare first: group, node, lead.
 
     Texts that share a sketch form a group; groups with the same members are one. A
     group of more than BLOCK texts is split by the texts' next sketch, and where that
     is not enough by chance. One of its texts, another for each sketch, joins all
-    parts, so that the parts stay connected.
+    parts, so that copies in different parts are mostly connected.
     """
     rows = sketches.select("node", "lead", F.posexplode("sketches").alias("s", "sketch"),
                            "sketches").withColumn("next", F.expr(f"sketches[(s + 1) % {SKETCHES}]")).drop("sketches")
-    buckets = rows.groupBy("sketch").agg(
-        F.count("*").alias("n"), F.min("node").alias("least"), F.sum(F.xxhash64("node") % (1 << 40)).alias("sum"),
-        F.min_by(F.struct("node", "lead"), F.xxhash64("node", "s")).alias("hub")).filter("n > 1")
     rows = rows.join(buckets, "sketch")
     small = rows.filter(F.col("n") <= BLOCK).select(
         F.xxhash64("n", "least", "sum").alias("group"), "node", "lead")
@@ -134,6 +148,29 @@ def _groups(sketches: DataFrame) -> DataFrame:
         large.select("group", "hub.node", "hub.lead")).distinct()
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Groups that bring together all texts of a sketch in different classes.
+
+    members has sketch, node, lead and class. A class of SIDE texts or more fills blocks
+    of its own, which needn't be compared with each other; smaller ones share blocks.
+    Every other pair of blocks is a group: group, node, lead, class.
+    """
+    sizes = members.groupBy("sketch", "class").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("whole", F.when(F.col("n") >= SIDE, F.col("class")))
+    sides = sizes.groupBy("sketch", "whole").agg(F.ceil(F.sum("n") / SIDE).alias("sides"), F.count("*").alias("classes"))
+    blocks = sides.groupBy("sketch").agg(
+        F.sum("classes").alias("classes"), F.collect_list(F.struct("whole", "sides")).alias("blocks")).filter("classes > 1")
+    blocks = blocks.select("sketch", F.expr("""flatten(transform(blocks, b -> transform(
+        sequence(0L, b.sides - 1), k -> struct(b.whole AS whole, k AS k))))""").alias("blocks"))
+    placed = (members.join(sizes.select("sketch", "class", "whole"), ["sketch", "class"]).join(blocks, "sketch")
+              .withColumn("sides", F.expr("size(filter(blocks, b -> b.whole <=> whole))"))
+              .withColumn("own", F.struct("whole", F.expr(
+                  "pmod(xxhash64(if(whole IS NULL, class, node)), sides)").cast("long").alias("k"))))
+    others = F.expr("filter(blocks, b -> if(size(blocks) = 1, true, b != own AND (whole IS NULL OR NOT b.whole <=> whole)))")
+    return placed.withColumn("other", F.explode(others)).select(
+        F.xxhash64("sketch", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "lead", "class")
+
+
 def near_copy_classes(documents: DataFrame) -> DataFrame:
     """Classes of documents that are exact or near copies: doc_id, class_id, class_size.
 
@@ -157,20 +194,33 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     sketched = stage(map_batches(rows, sketch_batch, "doc_id long, node long, sketches array<long>"),
                      f"{folder}/sketches")
     distinct = sketched.groupBy("node").agg(F.min("doc_id").alias("lead"), F.first("sketches").alias("sketches"))
-    groups = _groups(distinct).withColumnRenamed("node", "member")
-    texts = groups.join(rows, (groups.member == rows.node) & groups.lead.eqNullSafe(rows.doc_id)).select(
-        "group", "node", "text")
+    buckets = stage(_buckets(distinct), f"{folder}/buckets")
 
     def verify(table: pa.Table) -> pa.Table:
         nodes, first = np.unique(np.asarray(table["node"]), return_index=True)
+        classes = np.asarray(table["class"])[first]
         texts = [t.encode() for t in table["text"].take(pa.array(first)).to_pylist()]
-        links = link(labelled_runs(texts)) if len(nodes) > 1 else []
-        return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.int64()),
-                         "b": pa.array([nodes[b] for _, b in links], pa.int64())})
-
-    links = texts.groupBy("group").applyInArrow(verify, "a long, b long")
-    parts = connected_components(links)
-    joined = sketched.select("doc_id", "node").join(parts, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    classes = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return joined.join(classes, "component").select("doc_id", "class_id", "class_size")
+        links = link(labelled_runs(texts), classes) if len(nodes) > 1 else []
+        return pa.table({"a": pa.array([classes[a] for a, _ in links], pa.int64()),
+                         "b": pa.array([classes[b] for _, b in links], pa.int64())})
+
+    def united(groups: DataFrame) -> DataFrame:
+        """The classes that similar texts of a group connect: class, united."""
+        groups = groups.withColumnRenamed("node", "member")
+        texts = groups.join(rows, (groups.member == rows.node) & groups.lead.eqNullSafe(rows.doc_id)).select(
+            "group", "node", "class", "text")
+        return connected_components(texts.groupBy("group").applyInArrow(verify, "a long, b long")).select(
+            F.col("node").alias("class"), F.col("component").alias("united"))
+
+    def unite(table: DataFrame, classes: DataFrame) -> DataFrame:
+        return table.join(classes, "class", "left").withColumn("class", F.coalesce("united", "class")).drop("united")
+
+    first = united(_groups(distinct, buckets).withColumn("class", F.col("node")))
+    joined = unite(sketched.select("doc_id", "node", F.col("node").alias("class")), first)
+    large = stage(buckets.filter(F.col("n") > BLOCK).select("sketch"), f"{folder}/large")
+    if not large.isEmpty():
+        members = distinct.select("node", "lead", F.col("node").alias("class"), F.explode("sketches").alias("sketch"))
+        members = stage(unite(members.join(large, "sketch"), first), f"{folder}/members")
+        joined = unite(joined, united(_block_pairs(members)))
+    classes = joined.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return joined.join(classes, "class").select("doc_id", "class_id", "class_size")

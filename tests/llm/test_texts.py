@@ -111,6 +111,21 @@ def test_a_large_group_of_near_copies_stays_one_class(spark, monkeypatch):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "BLOCK", 10)
+    monkeypatch.setattr(nearcopies, "SIDE", 40)
+    rng = random.Random(5)
+    template, texts = prose(rng, 170), []
+    for _ in range(150):
+        own = prose(rng, 30, 10**6)
+        texts += [f"{template} {own}", f"{template} {own.rsplit(' ', 12)[0]} {prose(rng, 12, 10**6)}"]
+    runs = nearcopies.labelled_runs([t.encode() for t in texts])
+    assert nearcopies.aligned(runs[0], runs[1]) > 0.8 > nearcopies.aligned(runs[0], runs[2])
+    found = nearcopies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.class_id, r.class_size) for r in found.collect()} == {
+        i: (i - i % 2, 2) for i in range(300)}
+
+
 def test_alignment_follows_the_order():
     a = np.arange(100, dtype=np.uint64)
     assert nearcopies.aligned(a, a) == 1
