@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur earlier; documents of which nothing is left are dropped."""
-    cut = substrings.remove_repeats(documents).filter("text != '' OR n_removed = 0")
+    """Cut passages that occur earlier; documents of which no word is left are dropped."""
+    cut = substrings.remove_repeats(documents, keep_spaces=True).filter("n_removed = 0 OR n_removed < n_words")
     return cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(
         documents.columns)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import map_batches
-from halfstar.llm.words import gram_codes, mix, per_text, slices, split_words
+from halfstar.llm.words import Words, gram_codes, mix, per_text, slices, split_words
 
 WINDOW = 20           # words in a passage
 PREFIX = 8            # words in the run that decides the group
@@ -166,13 +166,31 @@ def repeated_windows(documents: DataFrame, groups: int) -> DataFrame:
         subtree, "doc_id long, key int, starts binary")
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def _kept_bytes(words: Words, gone: np.ndarray) -> np.ndarray:
+    """Which bytes stay when words are cut and the white space of the rest is left as it is.
+
+    Of the white space before and after a cut passage the part with more line feeds stays.
+    """
+    before = np.append(False, gone[:-1] & (np.diff(words.text) == 0))
+    after = np.append(gone[1:] & (np.diff(words.text) == 0), False)
+    i, j = np.flatnonzero(gone & ~before), np.flatnonzero(gone & ~after)
+    left = np.maximum(np.append(0, words.end)[i], words.begin[words.text[i]])
+    right = np.minimum(np.append(words.start, len(words.data))[j + 1], words.begin[words.text[j] + 1] - 1)
+    lines = np.append(0, np.cumsum(words.data == 10))
+    later = lines[right] - lines[words.end[j]] > lines[words.start[i]] - lines[left]
+    cut = np.zeros(len(words.data) + 1, dtype=np.int8)
+    cut[np.where(later, left, words.start[i])] += 1
+    cut[np.where(later, words.end[j], right)] -= 1
+    return np.cumsum(cut, dtype=np.int8)[:-1] == 0
+
+
+def remove_repeats(documents: DataFrame, keep_spaces: bool = False) -> DataFrame:
     """Cut every word covered by a window of WINDOW words that also starts earlier.
 
     Earlier means a smaller doc_id, or the same document and an earlier start; windows
     are judged on the input, not on what is left. Returns doc_id, text (the kept words,
-    joined by one space), n_words and n_removed, and all other columns of documents
-    under their names. A null text counts as empty. Rows without a doc_id are one
+    joined by one space, or with keep_spaces by the white space between them), n_words
+    and n_removed, and all other columns of documents under their names. A null text counts as empty. Rows without a doc_id are one
     document 0's rows; rows that share a doc_id are told apart by their text, and exact
     repeated rows are one document, each with the same result.
     """
@@ -193,12 +211,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                     np.add.at(edge, at, 1)
                     np.add.at(edge, at + WINDOW, -1)
             gone = np.cumsum(edge)[:len(words.code)] > 0
-            data = words.data.copy()
-            data[words.end] = 32  # what follows a word becomes the space after it
-            keep = np.zeros(len(data) + 2, dtype=np.int8)
-            keep[words.start[~gone]] += 1
-            keep[words.end[~gone] + 1] -= 1
-            keep = np.cumsum(keep, dtype=np.int8)[:len(data)] > 0
+            if keep_spaces:
+                data, keep = words.data, _kept_bytes(words, gone)
+            else:
+                data = words.data.copy()
+                data[words.end] = 32  # what follows a word becomes the space after it
+                keep = np.zeros(len(data) + 2, dtype=np.int8)
+                keep[words.start[~gone]] += 1
+                keep[words.end[~gone] + 1] -= 1
+                keep = np.cumsum(keep, dtype=np.int8)[:len(data)] > 0
             size = per_text(keep, words.begin)
             kept, ends = data[keep].tobytes(), np.cumsum(size)
             yield pa.RecordBatch.from_arrays(
