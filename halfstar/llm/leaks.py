@@ -1,8 +1,9 @@
 """Benchmark items that occur in documents, found by similarity hashes of windows.
 
-Windows about as long as an item slide over every text, and each gets a 64-bit
-similarity hash: bit k is set if most of the window's words have it set in their codes.
-An item is indexed with the hashes of its own windows. Two hashes that differ in at
+Windows slide over every text, and each gets a 64-bit similarity hash: bit k is set if
+most of the window's words have it set in their codes. An item is indexed with the
+hashes of its own windows, which are short enough to fit between the edits that a copy
+can have. Two hashes that differ in at
 most seven bits agree, up to one bit, in one of four blocks of 16 bits, so looking up
 the blocks finds every indexed hash within that radius. A weighted similarity of
 five-word shingles between the whole item and its place in the text then decides.
@@ -26,13 +27,25 @@ SIMILARITY = 0.8
 RADIUS = 7
 ITEMS_AT_ONCE = 5_000  # items in one index; a larger benchmark takes several passes
 
-# Window lengths with the step between windows. A window and the step fit in the item,
-# so one window of a copied item starts where one of the item's own windows does.
+# Window lengths with the step between windows. A window and the step fit in the longest
+# run of words that a copy shares with the item, so one window is the same in both.
 _WINDOWS = [(n, 1) for n in range(5, 11)] + [
     (n, 4) for n in (12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124)]
 _BIT_LANES = np.array([sum(((b >> k) & 1) << (8 * k) for k in range(8)) for b in range(256)], dtype=np.uint64)
 
 
+def unbroken_words(size: np.ndarray) -> np.ndarray:
+    """The least length of the longest run of words that an item shares with a copy.
+
+    Of an item's n shingles an edit within it breaks five or more and puts four or more
+    others in their place, so a similarity of 0.8 allows n / 41 edits. These and words
+    missing at the ends leave 0.8 n shingles and 3.2 for each edit.
+    """
+    n = np.maximum(size - SHINGLE + 1, 0)
+    edits = n // 41
+    return -(-(8 * n + 32 * edits) // (10 * (edits + 1))) + SHINGLE - 1
+
+
 class WindowHasher:
     """Similarity hashes of windows over a sequence of word codes."""
 
@@ -94,9 +107,10 @@ class ItemIndex:
         self._known, self._weight = every, 1 / holders  # what many items share says less
         hasher = WindowHasher(words.code)
         self._windows = []
+        shared = unbroken_words(self.size)
         for k, (length, step) in enumerate(_WINDOWS):
             longer = sum(_WINDOWS[k + 1]) - 1 if k + 1 < len(_WINDOWS) else np.inf
-            own = np.flatnonzero((self.size >= length + step - 1) & (self.size < longer))
+            own = np.flatnonzero((shared >= length + step - 1) & (shared < longer))
             if len(own):
                 n = self.size[own] - length + 1
                 item = np.repeat(own, n)

@@ -255,6 +255,19 @@ def test_leaks_are_found_and_others_not(spark, documents):
     assert leaks.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_edited_long_items_are_found():
+    rng = random.Random(17)
+    items = [(i, prose(rng, 60 + 2 * i)) for i in range(120)]
+    index, texts = leaks.ItemIndex(items), []
+    for i, text in items:
+        edited = text.split()
+        n = (len(edited) - 4) // 9 - 4  # words replaced in the middle at a similarity of 0.8
+        begin = (len(edited) - n) // 2
+        edited[begin:begin + n] = [f"new{k}" for k in range(n)]
+        texts.append(f"{prose(rng, 30 + i % 7)} {' '.join(edited)} {prose(rng, 30)}".encode())
+    assert {(i, i) for i, _ in items} <= set(index.find(texts))
+
+
 def test_word_model_equals_direct_count(documents, rows, monkeypatch):
     monkeypatch.setattr(lattice, "SHARED_WORDS", 50)  # most words are joined
     tokens = [[w.lower() for w in words(t)] + [None] for _, t, *_ in rows]
