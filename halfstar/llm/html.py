@@ -4,7 +4,8 @@ All text nodes with the same path of tags from the root (`html/body/article/p`)
 the same part in a page. Paths that carry long, punctuated text are content; menus,
 buttons and captions have many short nodes. The ratios are smoothed along the page,
 so a short paragraph between long ones is kept, and fused into one score, which a
-path of links loses.
+path of links loses. Where a page marks articles, the mark counts for as much as the
+marked parts hold of the page's content: much for an article, little for teasers.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from halfstar.llm.tables import map_batches
 
 THRESHOLD = 0.1  # of the page's mean fused score, weighted by text length
+MARKED = 20      # weight of an article mark that covers all content; keeps short lists
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
@@ -150,20 +152,20 @@ def content_scores(blocks: list[Block]) -> np.ndarray:
 def main_text(page: str | None) -> str:
     """The page's article: its blocks in page order, joined by an empty line.
 
-    A page that marks its article holds nothing else in it once asides are gone, so
-    every path in the marked part that carries text of its own counts as content;
-    elsewhere a path must reach the threshold.
+    A block's fused score, weighted by what its side of the article mark holds of the
+    page's content, must reach the threshold.
     """
     blocks = read_blocks(page or "")
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
     if not blocks:
         return ""
     score = content_scores(blocks)
-    size = np.array([len(b.text()) for b in blocks])
-    least = THRESHOLD * float((score * size).sum() / size.sum())
-    return "\n\n".join(b.text() for b, s in zip(blocks, score)
-                       if s >= least or b.in_article and b.linked < len(b.text()))
+    content = score * np.array([len(b.text()) for b in blocks])
+    least = THRESHOLD * float(content.sum() / sum(len(b.text()) for b in blocks))
+    marked = np.array([b.in_article for b in blocks])
+    if marked.any() and content.any():
+        share = content[marked].sum() / content.sum()
+        score = score * np.where(marked, MARKED * share, 1 - share)
+    return "\n\n".join(b.text() for b, s in zip(blocks, score) if s >= least)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

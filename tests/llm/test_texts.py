@@ -59,6 +59,14 @@ def test_main_text_without_an_article_element():
     assert html.main_text(page) == "A long text, with marks. It goes on, and on.\n\nShort."
 
 
+def test_main_text_beside_teasers_marked_as_articles():
+    teasers = "".join(f"<article><h2><a href=/{i}>Story {i}</a></h2><p>Read more.</p></article>" for i in range(6))
+    text = [f"Paragraph {i} is long, and it has marks. It goes on, and on, for quite a while." for i in range(4)]
+    page = f"<body><div>{''.join(f'<p>{t}</p>' for t in text)}</div><section>{teasers}</section>"
+    found = html.main_text(page)
+    assert found.startswith("\n\n".join(text)) and "Story 3" not in found
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é"), (1, "u", "<p>é"), (None, None, None)],
                                   "page_id long, url string, html string")
