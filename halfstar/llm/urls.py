@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# The host after the scheme and a user name; addresses needn't be valid otherwise.
+_HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Intervals in which a domain is listed: domain, since and until (null: open).
 
@@ -38,8 +42,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     Hosts are matched with the list once each. A capture then only looks up its host, so
     a host with very many captures costs a skewed join that Spark splits.
     """
-    host = F.regexp_replace(F.lower(F.expr("try_parse_url(url, 'HOST')")), r"\.$", "")
-    captures = captures.drop("host", "listed_domain", "blocked").withColumn("host", host)
+    host = F.regexp_replace(F.lower(F.regexp_extract("url", _HOST, 1)), r"\.$", "")
+    captures = captures.drop("host", "listed_domain", "blocked").withColumn("host", F.nullif(host, F.lit("")))
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(
         F.slice(labels, k, F.size(labels)), "."))

@@ -249,6 +249,18 @@ def test_url_lists_by_time(spark):
     assert urls.judge_captures(captures, changes.limit(0)).filter("blocked").count() == 0
 
 
+def test_hosts_of_invalid_addresses_are_judged(spark):
+    changes = spark.sql("SELECT 'bad.example' AS domain, timestamp('2024-01-01') AS changed_at, true AS listed")
+    blocked = ["http://bad.example/a b", "http://bad.example/a|b", "http://bad.example?q=[1]{2}", "http://bad.example/%",
+               "http://my_shop.bad.example/", "http://me:pw@bad.example:80#x", "//bad.example/"]
+    passed = ["http://good.example/http://bad.example/", "http://good.example?@bad.example", "bad.example", "http:///", None]
+    captures = spark.createDataFrame([(u,) for u in blocked + passed], "url string").selectExpr(
+        "url", "timestamp('2024-02-01') AS fetched_at")
+    found = urls.judge_captures(captures, changes).collect()
+    assert {r.url for r in found if r.blocked} == set(blocked)
+    assert {r.host for r in found if not r.blocked} == {"good.example", None}
+
+
 def test_leaks_are_found_and_others_not(spark, documents):
     rng = random.Random(13)
     items = [(i, prose(rng, n)) for i, n in enumerate([5, 8, 11, 14, 23, 40, 60, 150])]
