@@ -3,8 +3,8 @@
 All suffixes of all texts, cut at the window length, would form one suffix tree whose
 nodes at that depth with several leaves are the repeats. The tree is built in parts.
 Equal windows hold the same least short run of words, so the windows are split into
-groups by it; neighbouring windows mostly share it and travel as one entry with five
-bytes for each further suffix. A group is sized to fit in a task's memory, and its
+groups by it; neighbouring windows mostly share it and travel as one entry with the
+eight bytes of each window's code. A group is sized to fit in a task's memory, and its
 subtree is read off the sorted suffixes: equal neighbours hang from one deep node, and
 all but its earliest leaf are repeats. A slice of texts resolves its own repeats before
 anything is shuffled, so a passage in a third of all documents reaches its group once
@@ -51,7 +51,7 @@ def _unplaned(data: bytes, dtype: np.dtype, width: int) -> np.ndarray:
 def _pack(entries: np.ndarray, checks: np.ndarray) -> bytes:
     head = np.uint32(len(entries)).tobytes()
     return head + b"".join(_planes(np.ascontiguousarray(entries[f]), entries[f].itemsize)
-                           for f in _ENTRY.names) + _planes(checks, 5)
+                           for f in _ENTRY.names) + _planes(checks, 8)
 
 
 def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         width = _ENTRY[field].itemsize
         entries[field] = _unplaned(data[at:at + n * width], _ENTRY[field], width)
         at += n * width
-    return entries, _unplaned(data[at:], np.dtype("<u8"), 5)
+    return entries, _unplaned(data[at:], np.dtype("<u8"), 8)
 
 
 def _by_document(doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> pa.RecordBatch:

@@ -98,6 +98,12 @@ def test_repeats_equal_brute_force(documents, rows, monkeypatch):
         assert (r.n_removed, r.text) == expected[r.doc_id or 0, r.n_words]
 
 
+def test_window_codes_travel_whole():
+    codes = np.array([5, 5 + 2**40, 5 + 2**63], dtype=np.uint64)
+    entries = np.ones(1, dtype=substrings._ENTRY)
+    assert substrings._unpack(substrings._pack(entries, codes))[1].tolist() == codes.tolist()
+
+
 def test_near_copies_share_a_class(documents):
     found = nearcopies.near_copy_classes(documents).collect()
     of = {r.doc_id: r.class_id for r in found if r.doc_id not in (67, None)}
