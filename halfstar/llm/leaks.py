@@ -97,8 +97,8 @@ class HashIndex:
 class ItemIndex:
     """A block of benchmark items, ready to be searched for in texts."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = np.array([i for i, _ in items], dtype=np.int64)
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self.ids = [i for i, _ in items]
         words = split_words([(t or "").encode() for _, t in items], LETTERS_ONLY)
         self.size = words.counts()
         start, code = words.runs(SHINGLE)
@@ -160,13 +160,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row for each document row and item found in its text, with the best place.
     Letters and digits count, case (A-Z) and ASCII punctuation don't. Null texts count
     as empty. An item of fewer than five words is too short to tell a leak and is never
-    found. Items with the same id count as separate texts; repeated rows give repeated
-    results. An empty benchmark gives an empty result.
+    found. Items with the same id count as separate texts, and one without an id is
+    reported with a null item_id; repeated rows give repeated results. An empty benchmark gives an empty result.
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, similarity double, first_word long"
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
+    def search(items: list[tuple[int | None, str]]) -> DataFrame:
         shared = spark.sparkContext.broadcast(ItemIndex(items))  # ITEMS_AT_ONCE items
 
         def work(batch: pa.RecordBatch):
@@ -182,7 +182,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return map_batches(documents.select("doc_id", "text"), work, schema)
 
-    items = benchmark.filter("item_id IS NOT NULL AND length(text) > 0").select("item_id", "text")
+    items = benchmark.filter("length(text) > 0").select("item_id", "text")
     found = [search([tuple(r) for r in part]) for part in batched(items.toLocalIterator(), ITEMS_AT_ONCE)]
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 

@@ -281,6 +281,14 @@ def test_leaks_are_found_and_others_not(spark, documents):
     assert leaks.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_items_without_an_id_are_found(spark):
+    text = prose(random.Random(19), 30)
+    documents = spark.createDataFrame([(1, f"so {text} on"), (2, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, text)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(documents, benchmark).collect()] == [(1, None)]
+    assert [r.doc_id for r in leaks.without_leaks(documents, benchmark).collect()] == [2]
+
+
 def test_edited_long_items_are_found():
     rng = random.Random(17)
     items = [(i, prose(rng, 60 + 2 * i)) for i in range(120)]
