@@ -5,10 +5,10 @@ Texts and token ids are reported as digests, so results stay small enough to com
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm import bpe, html, lattice, leaks, nearcopies, quality, shards, substrings, toxicity
+from halfstar.llm import bpe, html, lattice, leaks, mixing, nearcopies, quality, ranking, shards, substrings, toxicity
 from halfstar.llm.tables import load
 from halfstar.session import new_run_dir, stage
 
@@ -86,3 +86,20 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = lattice.score_documents(documents, documents.filter(~held_out), lattice.read_pieces())
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix takes that is half as large again as all documents.
+
+    The sources weigh 3, 1, 2 and so on by name. No document is used more than twice.
+    """
+    documents = load(spark, data_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1  # one row per source
+    weights = documents.select("source").distinct().select(
+        "source", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (place % 3 + 1).cast("int")).alias("weight"))
+    return mixing.mix_sources(documents, weights, share=1.5).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
