@@ -366,6 +366,21 @@ UNION ALL
 SELECT movie_id, title, genres, false FROM movies
 WHERE movie_id NOT IN (SELECT movie_id FROM newest)"""
 
+CATALOG_VERSIONS_SQL = "WITH " + VALID_MOVIE_LINES + """,
+states AS (
+  SELECT movie_id, title, genres, CAST(NULL AS INT) AS batch_id FROM movies
+  UNION ALL
+  SELECT movie_id, title, genres, batch_id FROM changes
+  WHERE line_id IN (SELECT max(line_id) FROM changes GROUP BY movie_id, batch_id)),
+told AS (
+  SELECT *, row_number() OVER w AS k, lag(title) OVER w AS old_title, lag(genres) OVER w AS old_genres
+  FROM states WINDOW w AS (PARTITION BY movie_id ORDER BY batch_id NULLS FIRST))
+SELECT movie_id, CAST(row_number() OVER w AS INT) AS version, title, genres, batch_id AS from_batch,
+       lead(batch_id) OVER w AS to_batch
+FROM told
+WHERE k = 1 OR title IS DISTINCT FROM old_title OR genres IS DISTINCT FROM old_genres
+WINDOW w AS (PARTITION BY movie_id ORDER BY batch_id NULLS FIRST)"""
+
 MERGED_RATINGS = VALID_RATING_LINES + """,
 cand AS (
   SELECT user_id, movie_id, rating, ts, false AS from_feed FROM movie_ratings
@@ -616,3 +631,21 @@ p AS (
 SELECT b AS batch_id, count(*) FILTER (WHERE model = 0) AS n,
        sqrt(avg(e) FILTER (WHERE model = 0)) AS rmse_frozen, sqrt(avg(e) FILTER (WHERE model = b)) AS rmse_refit
 FROM p GROUP BY b"""
+
+# Every pair of movies with a user in common, compared by the users' deviations from their means.
+SIMILAR_MOVIES_SQL = "WITH " + CURRENT_RATINGS + """,
+dev AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM v),
+norms AS (SELECT movie_id, sum(d * d) AS q FROM dev GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_common, sum(a.d * b.d) AS dot
+  FROM dev a JOIN dev b ON a.user_id = b.user_id AND a.movie_id != b.movie_id
+  GROUP BY a.movie_id, b.movie_id),
+scored AS (
+  SELECT p.movie_id, similar_id, n_common,
+         round(n_common / (n_common + 4.0) * dot / sqrt(x.q * y.q), 9) AS similarity
+  FROM pairs p JOIN norms x ON x.movie_id = p.movie_id JOIN norms y ON y.movie_id = similar_id
+  WHERE x.q * y.q > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rank
+  FROM scored WHERE similarity > 0)
+SELECT movie_id, CAST(rank AS INT) AS rank, similar_id, similarity, n_common FROM ranked WHERE rank <= 10"""

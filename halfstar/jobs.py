@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import log2_bucket
-from halfstar.operators import (approx, audience, cleaning, effects, factorization, recommend, reports, splits,
-                                tuning)
+from halfstar.operators import (approx, audience, cleaning, effects, factorization, recommend, reports, similarity,
+                                splits, tuning)
 from halfstar.plans import feeds, refits, study
 from halfstar.session import new_run_dir, stage
 from halfstar.sources import lines as lines_parser
@@ -278,6 +278,11 @@ def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(model, v, _movies(spark, data_dir))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie the ten others most alike by how the same users rated them."""
+    return similarity.similar_items(current(spark, data_dir))
+
+
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies recommended at the start of 2008 users then rated: model and popularity."""
     folder, movies = new_run_dir(spark, "recommendation_backtest"), _movies(spark, data_dir)
@@ -557,6 +562,14 @@ def upsert_movie_catalog(spark: SparkSession, data_dir: str, feed_dir: str | Non
     return feed.run(tables.load_movie_lines(spark, data_dir))
 
 
+def movie_catalog_history(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Every version of each movie's title and genres with the batches it was valid for; writes the table."""
+    movies = _movies(spark, data_dir)
+    feed = feeds.CatalogFeed(spark, feed_dir or new_run_dir(spark, "movie_catalog"), movies)
+    feed.run(tables.load_movie_lines(spark, data_dir))
+    return stage(feeds.catalog_versions(movies, feed.changes()), f"{new_run_dir(spark, 'catalog_history')}/versions")
+
+
 def ingest_rating_batches(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """History merged with every rating feed batch: latest rating per user and movie."""
     feed = feeds.RatingFeed(spark, feed_dir or new_run_dir(spark, "rating_feed"))

@@ -3,12 +3,12 @@
 Each feed keeps its state under one root folder on shared storage:
 
     <root>/batches/batch_id=K   data the batch contributed
-    <root>/state/batch_id=K     state after the batch (catalog, effect sums)
     <root>/_commits/batch_id=K  written last; a batch with a marker is done
 
-Batches are applied in batch_id order. A batch with a commit marker is skipped,
-so re-running it changes nothing, and a restart resumes at the first batch
-without a marker (a half-written batch is simply written again).
+and beside them the tables it maintains. The outcome is that of applying the batches in
+batch_id order, also when one arrives late. A batch with a commit marker is skipped, so
+re-running it changes nothing, and a restart resumes with the batches without a marker
+(a half-written batch is simply written again).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
-from halfstar.session import path_exists, stage, touch
+from halfstar.session import batch_numbers, path_exists, touch
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines
 
 
@@ -37,6 +37,10 @@ class BatchLog:
     def commit(self, batch_id: int) -> None:
         touch(self.spark, self.marker(batch_id))
 
+    def all(self) -> list[int]:
+        """Every committed batch, in order."""
+        return batch_numbers(self.spark, f"{self.root}/_commits")
+
     def committed(self, batch_ids: list[int]) -> list[int]:
         return [b for b in batch_ids if self.is_committed(b)]
 
@@ -46,53 +50,100 @@ def batch_ids(lines: DataFrame) -> list[int]:
     return sorted(r[0] for r in lines.select("batch_id").distinct().collect())
 
 
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Write rows as batch_id partitions of path, replacing only those that rows has."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 # ---------------------------------------------------------------- catalog
 
 class CatalogFeed:
-    """Movie catalog kept current by catalog change lines.
+    """Movie catalog kept current by catalog change lines, whatever order the batches arrive in.
+
+    For each movie the newest valid line wins (highest batch, then highest line id); it
+    replaces the catalog row or adds a movie. Every catalog row keeps the batch and line
+    that set it, so a late batch only sets rows that no newer batch has set, and merging a
+    batch once more changes nothing. The folder holds
+
+        batches/batch_id=K     the winning line of each movie in the batch
+        quarantine/batch_id=K  lines without a usable movie id
+        catalog/N              the catalog after run N; the last one with a marker counts
 
-    For each movie the newest valid line wins (highest batch, then highest line
-    id); it replaces the catalog row or adds a movie. The catalog table carries
-    updated, true once a line has set the row.
+    A batch is committed after the catalog that includes it. A run that stops before is
+    repeated by the next one for these batches only.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         self.spark = spark
         self.log = BatchLog(spark, root)
         self.root = self.log.root
-        self.base = catalog.select("movie_id", "title", "genres",
-                                   F.lit(False).alias("updated"))
+        self.runs = BatchLog(spark, f"{self.root}/catalog")
+        self.base = catalog.select("movie_id", "title", "genres", F.lit(None).cast("int").alias("batch_id"),
+                                   F.lit(None).cast("long").alias("line_id"))
 
-    def _state_path(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch_id={batch_id}"
+    def _last_run(self) -> int:
+        run = 0
+        while self.runs.is_committed(run + 1):
+            run += 1
+        return run
 
-    def current(self, upto: list[int]) -> DataFrame:
-        done = self.log.committed(upto)
-        if not done:
-            return self.base
-        return self.spark.read.parquet(self._state_path(done[-1]))
+    def _state(self) -> DataFrame:
+        run = self._last_run()
+        return self.spark.read.parquet(f"{self.runs.root}/{run}") if run else self.base
 
-    def apply(self, batch_id: int, lines: DataFrame, previous: list[int]) -> None:
-        if self.log.is_committed(batch_id):
-            return
-        parsed = parse_movie_lines(lines.where(F.col("batch_id") == batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/batch_id={batch_id}")
-        newest = (parsed.valid.groupBy("movie_id")
-                  .agg(F.max(F.struct("batch_id", "line_id", "title", "genres")).alias("w"))
-                  .select("movie_id", "w.title", "w.genres", F.lit(True).alias("updated")))
-        newest = stage(newest, f"{self.root}/batches/batch_id={batch_id}")
-        catalog = self.current(previous)
-        merged = (catalog.join(newest.select("movie_id"), "movie_id", "left_anti")
-                  .unionByName(newest))
-        merged.write.mode("overwrite").parquet(self._state_path(batch_id))
-        self.log.commit(batch_id)
+    def current(self) -> DataFrame:
+        """The catalog after all runs so far: movie_id, title, genres and updated, true if a line set the row."""
+        return self._state().select("movie_id", "title", "genres", F.col("batch_id").isNotNull().alias("updated"))
+
+    def changes(self, ids: list[int] | None = None) -> DataFrame:
+        """The winning line of each movie per batch: movie_id, title, genres, batch_id, line_id.
+
+        ids names the batches; without it all committed ones are meant.
+        """
+        ids, path = self.log.all() if ids is None else ids, f"{self.root}/batches"
+        if not ids or not path_exists(self.spark, path):
+            return self.base.limit(0)
+        return self.spark.read.schema(self.base.schema).parquet(path).where(F.col("batch_id").isin(ids)).select(
+            self.base.columns)
 
     def run(self, lines: DataFrame) -> DataFrame:
-        ids = batch_ids(lines)
-        for i, b in enumerate(ids):
-            self.apply(b, lines, ids[:i])
-        return self.current(ids)
+        """Merge the batches among lines that aren't committed yet and return the catalog."""
+        pending = [b for b in batch_ids(lines) if not self.log.is_committed(b)]
+        if pending:
+            parsed = parse_movie_lines(lines.where(F.col("batch_id").isin(pending)))
+            newest = parsed.valid.groupBy("movie_id", "batch_id").agg(
+                F.max(F.struct("line_id", "title", "genres")).alias("w")).select(
+                "movie_id", "w.title", "w.genres", "batch_id", "w.line_id")
+            write_batches(newest, f"{self.root}/batches")
+            write_batches(parsed.quarantine, f"{self.root}/quarantine")
+            run = self._last_run() + 1
+            setter = F.struct("batch_id", "line_id", "title", "genres")  # a catalog row without one comes first
+            self._state().unionByName(self.changes(pending)).groupBy("movie_id").agg(F.max(setter).alias("w")).select(
+                "movie_id", "w.title", "w.genres", "w.batch_id", "w.line_id").write.mode("overwrite").parquet(
+                f"{self.runs.root}/{run}")
+            self.runs.commit(run)
+            for b in pending:
+                self.log.commit(b)
+        return self.current()
+
+
+def catalog_versions(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each movie's title and genres, with the batches it was valid for.
+
+    catalog holds the first versions, changes one line per movie and batch (batch_id). A
+    line opens a version if title or genres differ from the version before, null and ''
+    counting as different. Returns movie_id, version (from 1), title, genres, from_batch
+    (null for the catalog's row) and to_batch (null for the current version).
+    """
+    columns = ["movie_id", "title", "genres"]
+    rows = catalog.select(*columns, F.lit(None).cast("int").alias("from_batch")).union(
+        changes.select(*columns, "batch_id"))
+    in_turn = Window.partitionBy("movie_id").orderBy("from_batch")  # without a batch first
+    said = F.struct("title", "genres")
+    opened = rows.withColumn("before", F.lag(said).over(in_turn)).where(
+        F.col("before").isNull() | ~said.eqNullSafe(F.col("before")))
+    return opened.select("movie_id", F.row_number().over(in_turn).alias("version"), "title", "genres", "from_batch",
+                         F.lead("from_batch").over(in_turn).alias("to_batch"))
 
 
 # ---------------------------------------------------------------- ratings
@@ -176,9 +227,8 @@ class RatingFeed:
         pending = [b for b in ids if not self.log.is_committed(b)]
         if pending:
             parsed = parse_rating_lines(lines.where(F.col("batch_id").isin(pending)))
-            for df, folder in [(parsed.valid, "batches"), (parsed.quarantine, "quarantine")]:
-                (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(f"{self.root}/{folder}"))
+            write_batches(parsed.valid, f"{self.root}/batches")
+            write_batches(parsed.quarantine, f"{self.root}/quarantine")
             for b in pending:
                 self.log.commit(b)
         return ids

@@ -86,6 +86,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def batch_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers K of the entries batch_id=K in folder, in order; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at path (a commit marker), replacing any earlier one."""
     jvm = spark.sparkContext._jvm

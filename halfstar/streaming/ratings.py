@@ -173,11 +173,8 @@ def start_ingest_rating_lines(lines: DataFrame, root: str, checkpoint: str,
 
 def read_ingested_ratings(spark: SparkSession, root: str, history: DataFrame) -> DataFrame:
     """History merged with every committed feed micro-batch, latest rating per pair."""
-    from halfstar.streaming.tables import _list_batches
-
     feed = RatingFeed(spark, root)
-    ids = _list_batches(spark, f"{feed.root}/_commits")
-    return feed.merged(history, ids).select("user_id", "movie_id", "rating", "ts")
+    return feed.merged(history, feed.log.all()).select("user_id", "movie_id", "rating", "ts")
 
 
 # ---------------------------------------------------------------- movie effects

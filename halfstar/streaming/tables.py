@@ -14,25 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.session import path_exists, touch
+from halfstar.session import batch_numbers, path_exists, touch
 
 BATCH_COL = "_batch"
 
 
-def _list_batches(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 class ChangeLogTable:
     """Keyed result table fed by micro-batches; see the module docstring."""
 
@@ -48,7 +34,7 @@ class ChangeLogTable:
         return f"{self.root}/_commits/batch_id={batch_id}"
 
     def committed(self) -> list[int]:
-        return _list_batches(self.spark, f"{self.root}/_commits")
+        return batch_numbers(self.spark, f"{self.root}/_commits")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """foreachBatch function: store this batch's changed rows, then commit."""

@@ -65,6 +65,8 @@ CASES = [
     ("recommendation_backtest", d.RECOMMENDATION_HITS_SQL),
     ("rating_feed_log", d.FEED_LOG_SQL),
     ("weekly_refit_benefit", d.REFIT_BENEFIT_SQL),
+    ("movie_catalog_history", d.CATALOG_VERSIONS_SQL),
+    ("similar_movies", d.SIMILAR_MOVIES_SQL),
 ]
 
 # The columns that each job promises, with their types.
@@ -125,6 +127,8 @@ COLUMNS = {
     "recommendation_backtest": "method string, n_users long, n_recommended long, n_hits long, hit_share double, mean_rating double",
     "rating_feed_log": "batch_id int, n_lines long, n_invalid long, n_added long, n_replaced long, n_ratings long",
     "weekly_refit_benefit": "batch_id int, n long, rmse_frozen double, rmse_refit double",
+    "movie_catalog_history": "movie_id long, version int, title string, genres string, from_batch int, to_batch int",
+    "similar_movies": "movie_id long, rank int, similar_id long, similarity double, n_common long",
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.recommend import Shelf
-from halfstar.plans.feeds import CatalogFeed, EffectSums, RatingFeed
+from halfstar.plans.feeds import BatchLog, CatalogFeed, EffectSums, RatingFeed, catalog_versions
 from halfstar.session import new_run_dir
 
 # Feed lines made up for the tests.
@@ -60,13 +60,37 @@ def test_effect_sums_resume_in_any_order(spark, history, first):
     assert _rows(EffectSums(spark, folder, history).run(lines.where("batch_id = 2"))) == _rows(whole)
 
 
-def test_catalog_feed_resumes(spark):
-    catalog = spark.createDataFrame([(10, "First Name", "Drama")], "movie_id long, title string, genres string")
+@pytest.fixture
+def catalog(spark):
+    return spark.createDataFrame([(10, "First Name", "Drama"), (11, "Other", None)],
+                                 "movie_id long, title string, genres string")
+
+
+@pytest.mark.parametrize("calls", [[[1, 2, 3, 4]], [[1], [3], [2], [4]], [[4], [3, 2], [1, 2]], [[1, 2], [1, 2, 3, 4]]])
+def test_catalog_is_the_same_in_any_order(spark, catalog, calls):
+    lines = _lines(spark, [(1, 1, "10::Old Name::Drama"), (2, 2, "10::Name::Drama"), (3, 2, "30::Third::Comedy"),
+                           (4, 3, "10::Newest::"), (5, 3, "10::New Name::Drama"), (6, 2, "oops"), (7, 4, "30::Third::Comedy")])
+    folder = new_run_dir(spark, "catalog")
+    for ids in calls:
+        found = CatalogFeed(spark, folder, catalog).run(lines.where(F.col("batch_id").isin(ids)))
+    assert sorted(map(tuple, found.collect())) == [
+        (10, "New Name", "Drama", True), (11, "Other", None, False), (30, "Third", "Comedy", True)]
+    history = catalog_versions(catalog, CatalogFeed(spark, folder, catalog).changes())
+    assert sorted(map(tuple, history.collect())) == [
+        (10, 1, "First Name", "Drama", None, 1), (10, 2, "Old Name", "Drama", 1, 2), (10, 3, "Name", "Drama", 2, 3),
+        (10, 4, "New Name", "Drama", 3, None), (11, 1, "Other", None, None, None), (30, 1, "Third", "Comedy", 2, None)]
+
+
+def test_catalog_merge_resumes_after_a_stop(spark, catalog, monkeypatch):
     lines, folder = _lines(spark, MOVIE_LINES), new_run_dir(spark, "catalog")
     CatalogFeed(spark, folder, catalog).run(lines.where("batch_id = 1"))
-    expected = [(10, "New Name", "Drama", True), (30, "Third", "Comedy", True)]
-    for _ in range(2):
-        assert _rows(CatalogFeed(spark, folder, catalog).run(lines)) == expected
+    with monkeypatch.context() as stopped:
+        stopped.setattr(BatchLog, "commit", lambda *_: 1 / 0)  # before the new catalog counts
+        with pytest.raises(ZeroDivisionError):
+            CatalogFeed(spark, folder, catalog).run(lines)
+    feed = CatalogFeed(spark, folder, catalog)
+    assert feed.current().where("movie_id = 10").first().title == "Old Name"
+    assert {r.title for r in feed.run(lines).collect()} == {"New Name", "Other", "Third"}
 
 
 def test_best_movies_equal_a_full_ranking():
