@@ -572,9 +572,9 @@ def movie_catalog_history(spark: SparkSession, data_dir: str, feed_dir: str | No
 
 def ingest_rating_batches(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """History merged with every rating feed batch: latest rating per user and movie."""
-    feed = feeds.RatingFeed(spark, feed_dir or new_run_dir(spark, "rating_feed"))
-    ids = feed.run(tables.load_rating_lines(spark, data_dir))
-    return stage(feed.merged(_ratings(spark, data_dir), ids), f"{new_run_dir(spark, 'merged_ratings')}/ratings")
+    table = feeds.RatingTable(spark, feed_dir or new_run_dir(spark, "rating_feed"), _ratings(spark, data_dir))
+    table.run(tables.load_rating_lines(spark, data_dir))
+    return stage(table.current(), f"{new_run_dir(spark, 'merged_ratings')}/ratings")
 
 
 def rating_feed_log(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
@@ -618,9 +618,9 @@ def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_effects_update(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Regularized movie effects kept up to date with the feed over the merged ratings."""
-    base = current(spark, data_dir, staged=True)
-    sums = feeds.EffectSums(spark, feed_dir or new_run_dir(spark, "effect_sums"), base)
-    return sums.run(tables.load_rating_lines(spark, data_dir), LAMBDA)
+    table = feeds.RatingTable(spark, feed_dir or new_run_dir(spark, "rating_feed"), _ratings(spark, data_dir))
+    table.run(tables.load_rating_lines(spark, data_dir))
+    return table.movie_effects(LAMBDA)
 
 
 # ---------------------------------------------------------------- beyond one pass

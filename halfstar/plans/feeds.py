@@ -13,11 +13,13 @@ re-running it changes nothing, and a restart resumes with the batches without a
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
-from halfstar.session import batch_numbers, path_exists, touch
+from halfstar.operators.cleaning import KEYS, is_valid_rating_row, latest_key, unpack_latest
+from halfstar.session import batch_numbers, new_run_dir, path_exists, stage, touch
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines
 
 
@@ -262,63 +264,104 @@ class RatingFeed:
             "n_ratings", F.lit(current.count()) + so_far)
 
 
-# ---------------------------------------------------------------- incremental effects
+# ---------------------------------------------------------------- maintained ratings
+
+class RatingTable:
+    """The current rating of every user and movie, kept up to date without moving the history.
 
-class EffectSums:
-    """Per-movie rating sums and counts over the merged ratings, updated by feed batches.
+        history/N              the history's ratings in N hash buckets of the pair, written once
+        updates/batch_id=K     the pairs that batch K changed, with their new and old rating
 
-    The folder keeps the feed and, after each run, a new state: the movie sums (small),
-    the pairs that the feed has changed so far (feed-sized) and the batches it holds. A
-    run applies all new batches at once: it looks up the pairs they name in one pass
-    over the history, and only pairs whose rating changes update the sums.
+    Spark joins a bucketed table with new ratings in place: only these are shuffled, or
+    broadcast if they are few. So a batch reads the history but neither sorts it between
+    executors nor writes it again. The latest rating wins in any order of application;
+    a batch is committed after its updates, and a run that stopped before is repeated.
+    Ratings are held as packed keys (see latest_key) with a last bit for the feed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         self.spark = spark
         self.feed = RatingFeed(spark, root)
-        self.states = BatchLog(spark, f"{self.feed.root}/sums")
-        self.base = base.select("user_id", "movie_id", "rating", "ts")
-
-    def run(self, lines: DataFrame, lam: float = 4.0) -> DataFrame:
-        ids = self.feed.run(lines)
-        last = 0
-        while self.states.is_committed(last + 1):
-            last += 1
-        folder = f"{self.states.root}/{last}"
-        if last:
-            sums, changed = (self.spark.read.parquet(f"{folder}/{kind}") for kind in ("totals", "changed"))
-        else:
-            sums = self.base.groupBy("movie_id").agg(F.sum("rating").alias("s"), F.count("*").alias("n"))
-            changed = self.base.limit(0)
-        held = BatchLog(self.spark, folder).committed(ids)
-        pending = [b for b in ids if b not in held]
-        if pending:
-            sums = self._apply(pending, sums, changed, last + 1)
-            for b in ids:
-                BatchLog(self.spark, f"{self.states.root}/{last + 1}").commit(b)
-            self.states.commit(last + 1)
-        return effects_from_sums(sums, lam)
-
-    def _apply(self, pending: list[int], sums: DataFrame, changed: DataFrame, number: int) -> DataFrame:
-        """Write the state after the pending batches and return its sums."""
-        folder, pair = f"{self.states.root}/{number}", ["user_id", "movie_id"]
-
-        def write(rows: DataFrame, name: str) -> DataFrame:
-            rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-            return self.spark.read.parquet(f"{folder}/{name}")
-
-        news = write(merge_latest(self.feed.feed_rows(pending).select(
-            *pair, "rating", "ts", F.lit(True).alias("from_feed"))).drop("from_feed"), "news")
-        named = news.select(*pair)
-        old = changed.join(named, pair, "left_semi").select(*pair, "rating", "ts").union(
-            self.base.join(named, pair, "left_semi").join(changed.select(*pair), pair, "left_anti")
-            .select(*pair, "rating", "ts")).select(*pair, F.struct("ts", "rating").alias("old"))
-        wins = write(news.join(old, pair, "left").where("old IS NULL OR struct(ts, rating) > old"), "wins")
-        delta = wins.select("movie_id", (F.col("rating") - F.coalesce("old.rating", F.lit(0.0))).alias("s"),
-                            F.col("old").isNull().cast("long").alias("n"))
-        write(changed.join(wins.select(*pair), pair, "left_anti").select(*pair, "rating", "ts").union(
-            wins.select(*pair, "rating", "ts")), "changed")
-        return write(sums.union(delta).groupBy("movie_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")), "totals")
+        self.root = f"{self.feed.root}/table"
+        self.log = BatchLog(spark, self.root)
+        self._history = history
+
+    def history(self) -> DataFrame:
+        """The history's current ratings (user_id, movie_id, key), stored on first use."""
+        stored = BatchLog(self.spark, f"{self.root}/history")
+        done = stored.all()
+        buckets = done[0] if done else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path = f"{self.root}/history/{buckets}"
+        name = "ratings_" + hashlib.sha256(path.encode()).hexdigest()[:24]
+        if not done:
+            key = F.max(latest_key(F.col("ts"), F.col("rating"), F.col("from_feed"))).alias("key")
+            history_candidates(self._history).groupBy(*KEYS).agg(key).repartition(buckets, *KEYS).write.bucketBy(
+                buckets, *KEYS).option("path", path).mode("overwrite").saveAsTable(name)
+            stored.commit(buckets)
+        elif not self.spark.catalog.tableExists(name):  # stored by an earlier session
+            self.spark.sql(f"CREATE TABLE {name} (user_id BIGINT, movie_id BIGINT, key BIGINT) USING parquet "
+                           f"CLUSTERED BY (user_id, movie_id) INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
+    def updates(self) -> DataFrame:
+        """What the committed batches changed: user_id, movie_id, key, before and batch_id."""
+        path, done = f"{self.root}/updates", self.log.all()
+        schema = "user_id long, movie_id long, key long, before long, batch_id int"
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).where(
+            F.col("batch_id").isin(done) & F.col("key").isNotNull())
+
+    def run(self, lines: DataFrame) -> None:
+        """Apply the batches among lines that aren't committed yet, all in one pass."""
+        pending = [b for b in self.feed.run(lines) if not self.log.is_committed(b)]
+        if not pending:
+            return
+        key = latest_key(F.col("ts"), F.col("rating"), F.lit(True)).alias("key")
+        news = self.feed.feed_rows(pending).select(*KEYS, key, "batch_id")
+        news = stage(news.groupBy(*KEYS, "batch_id").agg(F.max("key").alias("key")),
+                     f"{new_run_dir(self.spark, 'feed_news')}/ratings")
+        named = news.select(*KEYS).distinct()
+        held = self.history().join(named, [*KEYS], "left_semi").select(*KEYS, "key").union(
+            self.updates().join(named, [*KEYS], "left_semi").select(*KEYS, "key"))
+        held = held.groupBy(*KEYS).agg(F.max("key").alias("key")).select(*KEYS, F.lit(None).cast("int").alias("batch_id"), "key")
+        in_turn = Window.partitionBy(*KEYS).orderBy("batch_id")  # what is held, without an id, first
+        before = F.max("key").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        wins = held.union(news).withColumn("before", before).where(
+            "batch_id IS NOT NULL AND (before IS NULL OR key > before)").select(*KEYS, "key", "before", "batch_id")
+        # An empty row for each batch, so that a repeated run replaces all that a stopped one wrote.
+        marks = self.spark.createDataFrame([(None, None, None, None, b) for b in pending],
+                                           "user_id long, movie_id long, key long, before long, batch_id int")
+        write_batches(wins.union(marks), f"{self.root}/updates")
+        for b in pending:
+            self.log.commit(b)
+
+    def current(self) -> DataFrame:
+        """user_id, movie_id, rating, ts and from_feed, whether a feed line has the winning rating."""
+        changed = self.updates().groupBy(*KEYS).agg(F.max("key").alias("key"))
+        rows = self.history().join(changed.select(*KEYS), [*KEYS], "left_anti").select(*KEYS, "key").union(changed)
+        parts = unpack_latest(F.col("key"), 1)
+        return rows.select(*KEYS, parts["rating"].alias("rating"), parts["ts"].alias("ts"),
+                           parts["flag0"].alias("from_feed"))
+
+    def movie_effects(self, lam: float = 4.0) -> DataFrame:
+        """Regularized movie effects over the current ratings: movie_id, n_i, b_i.
+
+        The history's sums are added up once; every batch contributes what it changed.
+        """
+        path, sums = f"{self.root}/sums", BatchLog(self.spark, f"{self.root}/sums")
+
+        def stars(column: str) -> F.Column:
+            return F.coalesce(unpack_latest(F.col(column), 1)["rating"], F.lit(0.0))
+
+        if not sums.is_committed(0):
+            self.history().groupBy("movie_id").agg(F.sum(stars("key")).alias("s"), F.count("*").alias("n")).write.mode(
+                "overwrite").parquet(f"{path}/history")
+            sums.commit(0)
+        changes = self.updates().groupBy("movie_id").agg(
+            F.sum(stars("key") - stars("before")).alias("s"), F.count_if(F.col("before").isNull()).alias("n"))
+        return effects_from_sums(self.spark.read.parquet(f"{path}/history").union(changes).groupBy("movie_id").agg(
+            F.sum("s").alias("s"), F.sum("n").alias("n")), lam)
 
 
 def effects_from_sums(sums: DataFrame, lam: float) -> DataFrame:

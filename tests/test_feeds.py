@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.recommend import Shelf
-from halfstar.plans.feeds import BatchLog, CatalogFeed, EffectSums, RatingFeed, catalog_versions
+from halfstar.plans.feeds import BatchLog, CatalogFeed, RatingFeed, RatingTable, catalog_versions
 from halfstar.session import new_run_dir
 
 # Feed lines made up for the tests.
@@ -50,14 +50,54 @@ def test_feed_of_invalid_lines_changes_nothing(spark, history):
     assert _rows(feed.history_log(history, ids)) == [(1, 2, 2, 0, 0, 2)]
 
 
-@pytest.mark.parametrize("first", [[1], [1, 3]])
-def test_effect_sums_resume_in_any_order(spark, history, first):
-    lines = _lines(spark, RATING_LINES)
-    whole = EffectSums(spark, new_run_dir(spark, "sums"), history).run(lines)
-    folder = new_run_dir(spark, "sums")
-    EffectSums(spark, folder, history).run(lines.where(F.col("batch_id").isin(first)))
-    assert _rows(EffectSums(spark, folder, history).run(lines)) == _rows(whole)
-    assert _rows(EffectSums(spark, folder, history).run(lines.where("batch_id = 2"))) == _rows(whole)
+def _state(table):
+    return _rows(table.current()), _rows(table.movie_effects())
+
+
+@pytest.mark.parametrize("calls", [[[1], [1, 2, 3]], [[3], [1, 2]], [[1, 3], [2], [2]]])
+def test_rating_table_is_the_same_in_any_order(spark, history, calls):
+    lines = _lines(spark, RATING_LINES + [(7, 2, "9::10::3.5::500")])  # repeats a rating of the history
+    whole = RatingTable(spark, new_run_dir(spark, "table"), history)
+    whole.run(lines)
+    assert _rows(whole.current().select("user_id", "movie_id", "rating", "from_feed")) == [
+        (1, 10, 2.0, True), (2, 10, 3.0, True), (3, 20, 1.0, True), (9, 10, 3.5, True)]
+    folder = new_run_dir(spark, "table")
+    for ids in calls:
+        table = RatingTable(spark, folder, history)
+        table.run(lines.where(F.col("batch_id").isin(ids)))
+    assert _state(table) == _state(whole)
+
+
+@pytest.mark.parametrize("batches_committed", [0, 1])
+def test_rating_table_resumes_after_a_stop(spark, history, monkeypatch, batches_committed):
+    lines, folder = _lines(spark, RATING_LINES), new_run_dir(spark, "table")
+    whole = RatingTable(spark, new_run_dir(spark, "table"), history)
+    whole.run(lines)
+    stopping = RatingTable(spark, folder, history)
+    commit = stopping.log.commit
+    monkeypatch.setattr(stopping.log, "commit", lambda b: commit(b) if b <= batches_committed else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopping.run(lines)
+    for ids in ([2], [1, 2, 3]):
+        RatingTable(spark, folder, history).run(lines.where(F.col("batch_id").isin(ids)))
+    assert _state(RatingTable(spark, folder, history)) == _state(whole)
+
+
+def test_a_later_batch_does_not_shuffle_the_history(spark, history):
+    table = RatingTable(spark, new_run_dir(spark, "table"), history)
+    table.run(_lines(spark, RATING_LINES))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large batch
+    for stored in spark.catalog.listTables():  # a new session doesn't know the table yet
+        if stored.name.startswith("ratings_"):
+            spark.sql(f"DROP TABLE {stored.name}")
+    try:
+        plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scan = next(i for i, line in enumerate(plan.splitlines()) if "Bucketed: true" in line)
+    join = max(i for i, line in enumerate(plan.splitlines()[:scan]) if "SortMergeJoin" in line)
+    assert not any("Exchange" in line for line in plan.splitlines()[join:scan])
 
 
 @pytest.fixture
