@@ -295,7 +295,7 @@ class RatingTable:
         name = "ratings_" + hashlib.sha256(path.encode()).hexdigest()[:24]
         if not done:
             key = F.max(latest_key(F.col("ts"), F.col("rating"), F.col("from_feed"))).alias("key")
-            history_candidates(self._history).groupBy(*KEYS).agg(key).repartition(buckets, *KEYS).write.bucketBy(
+            history_candidates(self._history).groupBy(*KEYS).agg(key).write.bucketBy(
                 buckets, *KEYS).option("path", path).mode("overwrite").saveAsTable(name)
             stored.commit(buckets)
         elif not self.spark.catalog.tableExists(name):  # stored by an earlier session

@@ -43,9 +43,17 @@ def _digits_to_long(text: Column) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
-def rating_fields(line: Column) -> dict[str, Column]:
-    """Typed fields of a rating line and a reason column (null when valid)."""
-    parts = F.split(_strip_line_ends(line, bom=False), "::", -1)
+def _with_parts(lines: DataFrame, parts: Column) -> DataFrame:
+    """lines plus _parts, its split fields.
+
+    The fields are read many times, in filters too. Spark would split the line again for
+    each of them if _parts were an ordinary column; it never repeats an explode.
+    """
+    return lines.select("*", F.explode(F.array(parts)).alias("_parts"))
+
+
+def rating_fields(parts: Column) -> dict[str, Column]:
+    """Typed fields of a rating line's parts and a reason column (null when valid)."""
     n_fields = F.size(parts)
     field = [F.trim(F.get(parts, i)) for i in range(4)]
     user_id = _digits_to_long(field[0])
@@ -78,8 +86,8 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line",
     number, and whole epoch seconds in [0, 4102444800). Every input line lands in
     exactly one of the two outputs; repeated lines stay repeated.
     """
-    f = rating_fields(F.col(line_col))
-    parsed = lines.select(
+    f = rating_fields(F.col("_parts"))
+    parsed = _with_parts(lines, F.split(_strip_line_ends(F.col(line_col), bom=False), "::", -1)).select(
         *id_cols,
         F.col(line_col),
         f["user_id"].alias("user_id"),
@@ -95,9 +103,8 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line",
     return ParsedLines(valid, quarantine)
 
 
-def movie_fields(line: Column) -> dict[str, Column]:
-    """Fields of a catalog line by the three-field rule, and a reason column."""
-    parts = F.split(_strip_line_ends(line, bom=True), "::", 3)
+def movie_fields(parts: Column) -> dict[str, Column]:
+    """Fields of a catalog line's parts by the three-field rule, and a reason column."""
     movie_id = _digits_to_long(F.trim(F.get(parts, 0)))
     return {
         "movie_id": movie_id,
@@ -116,8 +123,8 @@ def parse_movie_lines(lines: DataFrame, line_col: str = "line",
     `::` text and missing fields become ''. The first field, trimmed, must be a
     positive integer; title and genres are kept exactly as written.
     """
-    f = movie_fields(F.col(line_col))
-    parsed = lines.select(
+    f = movie_fields(F.col("_parts"))
+    parsed = _with_parts(lines, F.split(_strip_line_ends(F.col(line_col), bom=True), "::", 3)).select(
         *id_cols, F.col(line_col),
         f["movie_id"].alias("movie_id"),
         f["title"].alias("title"),
