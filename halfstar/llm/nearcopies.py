@@ -8,8 +8,9 @@ different runs of both, and has to reach 0.8.
 
 A sketch that very many texts share, such as one from a common template, is worked off
 in two steps. The texts are first linked within small parts of the group, which unites
-most true copies at little cost. Then all texts of the group that are still in different
-classes are compared, block against block, so no pair is left out.
+most true copies at little cost. Texts that are still in different classes are then
+indexed by the fifth of their runs that fewest texts hold. Similar texts always share one
+of these, so no pair is left out, while texts with just the template in common don't meet.
 """
 
 from __future__ import annotations
@@ -119,11 +120,14 @@ def link(runs: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """The sketches that several texts share, with their number and one text as hub."""
-    return sketches.select("node", "lead", F.posexplode("sketches").alias("s", "sketch")).groupBy("sketch").agg(
-        F.count("*").alias("n"), F.min("node").alias("least"), F.sum(F.xxhash64("node") % (1 << 40)).alias("sum"),
-        F.min_by(F.struct("node", "lead"), F.xxhash64("node", "s")).alias("hub")).filter("n > 1")
+def _shared(keyed: DataFrame, key: str) -> DataFrame:
+    """The keys that several texts share, one of those shared by the same texts: key, n.
+
+    keyed has a row for each text (node) and key.
+    """
+    sums = keyed.groupBy(key).agg(F.count("*").alias("n"), F.min("node").alias("least"),
+                                  F.sum(F.xxhash64("node") % (1 << 40)).alias("sum")).filter("n > 1")
+    return sums.groupBy("n", "least", "sum").agg(F.min(key).alias(key)).select(key, "n")
 
 
 def _groups(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -136,39 +140,57 @@ def _groups(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
     """
     rows = sketches.select("node", "lead", F.posexplode("sketches").alias("s", "sketch"),
                            "sketches").withColumn("next", F.expr(f"sketches[(s + 1) % {SKETCHES}]")).drop("sketches")
-    rows = rows.join(buckets, "sketch")
-    small = rows.filter(F.col("n") <= BLOCK).select(
-        F.xxhash64("n", "least", "sum").alias("group"), "node", "lead")
-    large = rows.filter(F.col("n") > BLOCK)
+    small = rows.join(buckets.filter(F.col("n") <= BLOCK), "sketch").select(
+        F.col("sketch").alias("group"), "node", "lead")
+    large = rows.join(buckets.filter(F.col("n") > BLOCK), "sketch")
+    hubs = large.groupBy("sketch").agg(F.min_by(F.struct("node", "lead"), F.xxhash64("node", "s")).alias("hub"))
     sizes = large.groupBy("sketch", "next").agg(F.count("*").alias("n_next"))
-    large = large.join(sizes, ["sketch", "next"]).select(
-        F.xxhash64("sketch", "next", F.pmod(F.xxhash64("node", "s"), F.ceil(F.col("n_next") / BLOCK)))
-        .alias("group"), "node", "lead", "hub")
-    return small.union(large.select("group", "node", "lead")).union(
-        large.select("group", "hub.node", "hub.lead")).distinct()
+    large = large.join(sizes, ["sketch", "next"]).withColumn("group", F.xxhash64(
+        "sketch", "next", F.pmod(F.xxhash64("node", "s"), F.ceil(F.col("n_next") / BLOCK))))
+    hubs = large.select("group", "sketch").distinct().join(hubs, "sketch").select("group", "hub.node", "hub.lead")
+    return small.union(large.select("group", "node", "lead")).union(hubs).distinct()
+
+
+def _rare_runs(texts: DataFrame) -> DataFrame:
+    """The runs of each text by which all its near copies can be found: run, first, node, lead, class.
+
+    With all runs in one order, similar texts share one near its beginning: among the first
+    fifth of the longer text's runs and the first ninth of the shorter one's (first tells
+    these). The order starts with runs that few texts hold, so what comes from a common
+    template or passage is hardly ever among them.
+    """
+    runs = texts.select("node", "lead", "class", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    common = runs.groupBy("run").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
+    ordered = runs.join(common, "run", "left").groupBy("node", "lead", "class", "size").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run"))).alias("runs"))
+    both, one = 2 * SIMILARITY / (1 + SIMILARITY), SIMILARITY
+    reach = {name: F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1 for name, share in (("few", both), ("all", one))}
+    return ordered.select("node", "lead", "class", reach["few"].alias("few"), F.posexplode(
+        F.slice("runs", F.lit(1), reach["all"].cast("int"))).alias("place", "run")).select(
+        F.col("run.run").alias("run"), (F.col("place") < F.col("few")).alias("first"), "node", "lead", "class")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Groups that bring together all texts of a sketch in different classes.
+    """Groups that bring together all texts of a run in different classes.
 
-    members has sketch, node, lead and class. A class of SIDE texts or more fills blocks
+    members has run, node, lead and class. A class of SIDE texts or more fills blocks
     of its own, which needn't be compared with each other; smaller ones share blocks.
     Every other pair of blocks is a group: group, node, lead, class.
     """
-    sizes = members.groupBy("sketch", "class").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("run", "class").agg(F.count("*").alias("n"))
     sizes = sizes.withColumn("whole", F.when(F.col("n") >= SIDE, F.col("class")))
-    sides = sizes.groupBy("sketch", "whole").agg(F.ceil(F.sum("n") / SIDE).alias("sides"), F.count("*").alias("classes"))
-    blocks = sides.groupBy("sketch").agg(
+    sides = sizes.groupBy("run", "whole").agg(F.ceil(F.sum("n") / SIDE).alias("sides"), F.count("*").alias("classes"))
+    blocks = sides.groupBy("run").agg(
         F.sum("classes").alias("classes"), F.collect_list(F.struct("whole", "sides")).alias("blocks")).filter("classes > 1")
-    blocks = blocks.select("sketch", F.expr("""flatten(transform(blocks, b -> transform(
+    blocks = blocks.select("run", F.expr("""flatten(transform(blocks, b -> transform(
         sequence(0L, b.sides - 1), k -> struct(b.whole AS whole, k AS k))))""").alias("blocks"))
-    placed = (members.join(sizes.select("sketch", "class", "whole"), ["sketch", "class"]).join(blocks, "sketch")
+    placed = (members.join(sizes.select("run", "class", "whole"), ["run", "class"]).join(blocks, "run")
               .withColumn("sides", F.expr("size(filter(blocks, b -> b.whole <=> whole))"))
               .withColumn("own", F.struct("whole", F.expr(
                   "pmod(xxhash64(if(whole IS NULL, class, node)), sides)").cast("long").alias("k"))))
     others = F.expr("filter(blocks, b -> if(size(blocks) = 1, true, b != own AND (whole IS NULL OR NOT b.whole <=> whole)))")
     return placed.withColumn("other", F.explode(others)).select(
-        F.xxhash64("sketch", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "lead", "class")
+        F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "lead", "class")
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
@@ -181,35 +203,33 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     part; a class of such rows only has a null class_id.
     """
     folder = new_run_dir(documents.sparkSession, "near-copies")
-    rows = documents.select("doc_id", F.when(F.length("text") > 0, F.xxhash64("text"))
-                            .otherwise(F.xxhash64("doc_id")).alias("node"), "text")
+    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    rows = rows.withColumn("node", F.when(F.length("text") > 0, F.xxhash64("text")).otherwise(F.xxhash64("row")))
 
     def sketch_batch(batch: pa.RecordBatch):
         for begin, texts in slices(batch["text"]):
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(begin, len(texts)), batch["node"].slice(begin, len(texts)),
+                [*(batch[c].slice(begin, len(texts)) for c in ("doc_id", "row", "text", "node")),
                  pa.array([sketch(r) for r in labelled_runs(texts)], pa.list_(pa.int64()))],
-                ["doc_id", "node", "sketches"])
+                ["doc_id", "row", "text", "node", "sketches"])
 
-    sketched = stage(map_batches(rows, sketch_batch, "doc_id long, node long, sketches array<long>"),
-                     f"{folder}/sketches")
-    distinct = sketched.groupBy("node").agg(F.min("doc_id").alias("lead"), F.first("sketches").alias("sketches"))
-    buckets = stage(_buckets(distinct), f"{folder}/buckets")
+    sketched = stage(map_batches(rows, sketch_batch, "doc_id long, row long, text string, node long, "
+                                                     "sketches array<long>"), f"{folder}/sketches")
+    texts = sketched.select(F.col("row").alias("lead"), "text")
+    distinct = sketched.groupBy("node").agg(F.min("row").alias("lead"), F.first("sketches").alias("sketches"))
+    buckets = stage(_shared(distinct.select("node", F.explode("sketches").alias("sketch")), "sketch"), f"{folder}/buckets")
 
     def verify(table: pa.Table) -> pa.Table:
-        nodes, first = np.unique(np.asarray(table["node"]), return_index=True)
-        classes = np.asarray(table["class"])[first]
-        texts = [t.encode() for t in table["text"].take(pa.array(first)).to_pylist()]
-        links = link(labelled_runs(texts), classes) if len(nodes) > 1 else []
+        classes = np.asarray(table["class"])
+        runs = labelled_runs([t.encode() for t in table["text"].to_pylist()])
+        links = link(runs, classes) if len(runs) > 1 else []
         return pa.table({"a": pa.array([classes[a] for a, _ in links], pa.int64()),
                          "b": pa.array([classes[b] for _, b in links], pa.int64())})
 
     def united(groups: DataFrame) -> DataFrame:
         """The classes that similar texts of a group connect: class, united."""
-        groups = groups.withColumnRenamed("node", "member")
-        texts = groups.join(rows, (groups.member == rows.node) & groups.lead.eqNullSafe(rows.doc_id)).select(
-            "group", "node", "class", "text")
-        return connected_components(texts.groupBy("group").applyInArrow(verify, "a long, b long")).select(
+        whole = groups.join(texts, "lead").select("group", "class", "text")
+        return connected_components(whole.groupBy("group").applyInArrow(verify, "a long, b long")).select(
             F.col("node").alias("class"), F.col("component").alias("united"))
 
     def unite(table: DataFrame, classes: DataFrame) -> DataFrame:
@@ -217,10 +237,28 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
 
     first = united(_groups(distinct, buckets).withColumn("class", F.col("node")))
     joined = unite(sketched.select("doc_id", "node", F.col("node").alias("class")), first)
-    large = stage(buckets.filter(F.col("n") > BLOCK).select("sketch"), f"{folder}/large")
+    large = buckets.filter(F.col("n") > BLOCK).select("sketch")
     if not large.isEmpty():
         members = distinct.select("node", "lead", F.col("node").alias("class"), F.explode("sketches").alias("sketch"))
         members = stage(unite(members.join(large, "sketch"), first), f"{folder}/members")
-        joined = unite(joined, united(_block_pairs(members)))
+        open_groups = members.groupBy("sketch").agg((F.min("class") != F.max("class")).alias("open")).filter("open")
+        members = members.join(open_groups, "sketch", "left_semi").select("node", "lead", "class").distinct()
+
+        def runs_batch(batch: pa.RecordBatch):
+            for begin, part in slices(batch["text"]):
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].slice(begin, len(part)) for c in ("node", "lead", "class")),
+                     pa.array([r.view(np.int64) for r in labelled_runs(part)], pa.list_(pa.int64()))],
+                    ["node", "lead", "class", "runs"])
+
+        runs = map_batches(members.join(texts, "lead").select("node", "lead", "class", "text"), runs_batch,
+                           "node long, lead long, class long, runs array<long>")
+        rare = stage(_rare_runs(stage(runs, f"{folder}/runs")), f"{folder}/rare-runs")
+        useful = rare.groupBy("run").agg((F.min("class") != F.max("class")).alias("several"), F.max("first").alias("first"))
+        shared = _shared(rare.join(useful.filter("several AND first"), "run", "left_semi"), "run")
+        found = rare.join(shared, "run")
+        groups = found.filter(F.col("n") <= BLOCK).select(F.col("run").alias("group"), "node", "lead", "class").union(
+            _block_pairs(found.filter(F.col("n") > BLOCK).select("run", "node", "lead", "class")))
+        joined = unite(joined, united(stage(groups, f"{folder}/groups")))
     classes = joined.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return joined.join(classes, "class").select("doc_id", "class_id", "class_size")
