@@ -15,6 +15,7 @@ of these, so no pair is left out, while texts with just the template in common d
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -32,6 +33,7 @@ SIMILARITY = 0.8
 SKETCHES = 12
 BLOCK = 200  # texts compared with each other in one group at first
 SIDE = 1000  # texts on each side when blocks of a larger group are compared
+FREQUENT_RUNS = 2**20  # runs whose frequency every task knows, at most
 
 _SEEDS = np.random.default_rng(2019).integers(0, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -120,62 +122,61 @@ def link(runs: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _shared(keyed: DataFrame, key: str) -> DataFrame:
+def _shared(keyed: DataFrame, key: str, useful: str = "true") -> DataFrame:
     """The keys that several texts share, one of those shared by the same texts: key, n.
 
-    keyed has a row for each text (node) and key.
+    keyed has a row for each text (node) and key; useful is a condition on a key's rows.
     """
-    sums = keyed.groupBy(key).agg(F.count("*").alias("n"), F.min("node").alias("least"),
-                                  F.sum(F.xxhash64("node") % (1 << 40)).alias("sum")).filter("n > 1")
+    sums = keyed.groupBy(key).agg(F.count("*").alias("n"), F.min("node").alias("least"), F.expr(useful).alias("useful"),
+                                  F.sum(F.xxhash64("node") % (1 << 40)).alias("sum")).filter("n > 1 AND useful")
     return sums.groupBy("n", "least", "sum").agg(F.min(key).alias(key)).select(key, "n")
 
 
 def _groups(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Groups of texts to compare first: group, node, lead.
+    """Groups of texts to compare first: group, node.
 
     Texts that share a sketch form a group; groups with the same members are one. A
     group of more than BLOCK texts is split by the texts' next sketch, and where that
     is not enough by chance. One of its texts, another for each sketch, joins all
     parts, so that copies in different parts are mostly connected.
     """
-    rows = sketches.select("node", "lead", F.posexplode("sketches").alias("s", "sketch"),
+    rows = sketches.select("node", F.posexplode("sketches").alias("s", "sketch"),
                            "sketches").withColumn("next", F.expr(f"sketches[(s + 1) % {SKETCHES}]")).drop("sketches")
     small = rows.join(buckets.filter(F.col("n") <= BLOCK), "sketch").select(
-        F.col("sketch").alias("group"), "node", "lead")
+        F.col("sketch").alias("group"), "node")
     large = rows.join(buckets.filter(F.col("n") > BLOCK), "sketch")
-    hubs = large.groupBy("sketch").agg(F.min_by(F.struct("node", "lead"), F.xxhash64("node", "s")).alias("hub"))
+    hubs = large.groupBy("sketch").agg(F.min_by("node", F.xxhash64("node", "s")).alias("hub"))
     sizes = large.groupBy("sketch", "next").agg(F.count("*").alias("n_next"))
     large = large.join(sizes, ["sketch", "next"]).withColumn("group", F.xxhash64(
         "sketch", "next", F.pmod(F.xxhash64("node", "s"), F.ceil(F.col("n_next") / BLOCK))))
-    hubs = large.select("group", "sketch").distinct().join(hubs, "sketch").select("group", "hub.node", "hub.lead")
-    return small.union(large.select("group", "node", "lead")).union(hubs).distinct()
+    hubs = large.select("group", "sketch").distinct().join(hubs, "sketch").select("group", "hub")
+    return small.union(large.select("group", "node")).union(hubs).distinct()
 
 
-def _rare_runs(texts: DataFrame) -> DataFrame:
-    """The runs of each text by which all its near copies can be found: run, first, node, lead, class.
+def rare_runs(runs: np.ndarray, common: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, int]:
+    """The runs by which all near copies of a text can be found, and how many of them lead.
 
     With all runs in one order, similar texts share one near its beginning: among the first
-    fifth of the longer text's runs and the first ninth of the shorter one's (first tells
-    these). The order starts with runs that few texts hold, so what comes from a common
-    template or passage is hardly ever among them.
+    fifth of the longer text's runs and the first ninth of the shorter one's, the leading
+    ones. The order starts with runs that few texts hold, so what comes from a template or
+    a frequent passage is hardly ever among them. common has the frequent runs, sorted,
+    and times the number of texts that hold each.
     """
-    runs = texts.select("node", "lead", "class", F.size("runs").alias("size"), F.explode("runs").alias("run"))
-    common = runs.groupBy("run").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
-    ordered = runs.join(common, "run", "left").groupBy("node", "lead", "class", "size").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run"))).alias("runs"))
-    both, one = 2 * SIMILARITY / (1 + SIMILARITY), SIMILARITY
-    reach = {name: F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1 for name, share in (("few", both), ("all", one))}
-    return ordered.select("node", "lead", "class", reach["few"].alias("few"), F.posexplode(
-        F.slice("runs", F.lit(1), reach["all"].cast("int"))).alias("place", "run")).select(
-        F.col("run.run").alias("run"), (F.col("place") < F.col("few")).alias("first"), "node", "lead", "class")
+    n = np.zeros(len(runs), dtype=np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+        n = np.where(common[at] == runs, times[at], 0)
+    reach, leading = (len(runs) - math.ceil(share * len(runs) - 1e-6) + 1
+                      for share in (SIMILARITY, 2 * SIMILARITY / (1 + SIMILARITY)))
+    return runs[np.lexsort((runs, n))[:reach]], leading
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
     """Groups that bring together all texts of a run in different classes.
 
-    members has run, node, lead and class. A class of SIDE texts or more fills blocks
+    members has run, node and class. A class of SIDE texts or more fills blocks
     of its own, which needn't be compared with each other; smaller ones share blocks.
-    Every other pair of blocks is a group: group, node, lead, class.
+    Every other pair of blocks is a group: group, node, class.
     """
     sizes = members.groupBy("run", "class").agg(F.count("*").alias("n"))
     sizes = sizes.withColumn("whole", F.when(F.col("n") >= SIDE, F.col("class")))
@@ -190,7 +191,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
                   "pmod(xxhash64(if(whole IS NULL, class, node)), sides)").cast("long").alias("k"))))
     others = F.expr("filter(blocks, b -> if(size(blocks) = 1, true, b != own AND (whole IS NULL OR NOT b.whole <=> whole)))")
     return placed.withColumn("other", F.explode(others)).select(
-        F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "lead", "class")
+        F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "class")
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
@@ -203,21 +204,24 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     part; a class of such rows only has a null class_id.
     """
     folder = new_run_dir(documents.sparkSession, "near-copies")
-    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    rows = rows.withColumn("node", F.when(F.length("text") > 0, F.xxhash64("text")).otherwise(F.xxhash64("row")))
+    alone = F.xxhash64(F.monotonically_increasing_id())
+    rows = documents.select("doc_id", "text", F.when(F.length("text") > 0, F.xxhash64("text")).otherwise(alone).alias("node"))
 
     def sketch_batch(batch: pa.RecordBatch):
         for begin, texts in slices(batch["text"]):
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c].slice(begin, len(texts)) for c in ("doc_id", "row", "text", "node")),
+                [*(batch[c].slice(begin, len(texts)) for c in ("doc_id", "node")),
                  pa.array([sketch(r) for r in labelled_runs(texts)], pa.list_(pa.int64()))],
-                ["doc_id", "row", "text", "node", "sketches"])
+                ["doc_id", "node", "sketches"])
 
-    sketched = stage(map_batches(rows, sketch_batch, "doc_id long, row long, text string, node long, "
-                                                     "sketches array<long>"), f"{folder}/sketches")
-    texts = sketched.select(F.col("row").alias("lead"), "text")
-    distinct = sketched.groupBy("node").agg(F.min("row").alias("lead"), F.first("sketches").alias("sketches"))
+    sketched = stage(map_batches(rows, sketch_batch, "doc_id long, node long, sketches array<long>"),
+                     f"{folder}/sketches")
+    distinct = sketched.groupBy("node").agg(F.first("sketches").alias("sketches"))
     buckets = stage(_shared(distinct.select("node", F.explode("sketches").alias("sketch")), "sketch"), f"{folder}/buckets")
+    groups = stage(_groups(distinct, buckets), f"{folder}/groups")
+    wanted = stage(groups.select("node").distinct(), f"{folder}/wanted")
+    texts = documents.select(F.xxhash64("text").alias("node"), "text").join(wanted, "node", "left_semi")
+    texts = stage(texts.groupBy("node").agg(F.first("text").alias("text")), f"{folder}/texts")
 
     def verify(table: pa.Table) -> pa.Table:
         classes = np.asarray(table["class"])
@@ -228,37 +232,49 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
 
     def united(groups: DataFrame) -> DataFrame:
         """The classes that similar texts of a group connect: class, united."""
-        whole = groups.join(texts, "lead").select("group", "class", "text")
+        whole = groups.join(texts, "node").select("group", "class", "text")
         return connected_components(whole.groupBy("group").applyInArrow(verify, "a long, b long")).select(
             F.col("node").alias("class"), F.col("component").alias("united"))
 
     def unite(table: DataFrame, classes: DataFrame) -> DataFrame:
         return table.join(classes, "class", "left").withColumn("class", F.coalesce("united", "class")).drop("united")
 
-    first = united(_groups(distinct, buckets).withColumn("class", F.col("node")))
+    first = united(groups.withColumn("class", F.col("node")))
     joined = unite(sketched.select("doc_id", "node", F.col("node").alias("class")), first)
     large = buckets.filter(F.col("n") > BLOCK).select("sketch")
     if not large.isEmpty():
-        members = distinct.select("node", "lead", F.col("node").alias("class"), F.explode("sketches").alias("sketch"))
+        members = distinct.select("node", F.col("node").alias("class"), F.explode("sketches").alias("sketch"))
         members = stage(unite(members.join(large, "sketch"), first), f"{folder}/members")
         open_groups = members.groupBy("sketch").agg((F.min("class") != F.max("class")).alias("open")).filter("open")
-        members = members.join(open_groups, "sketch", "left_semi").select("node", "lead", "class").distinct()
+        members = stage(members.join(open_groups, "sketch", "left_semi").select("node", "class").distinct(),
+                        f"{folder}/open")
+        members = members.join(texts, "node")
 
-        def runs_batch(batch: pa.RecordBatch):
+        def runs_of(batch: pa.RecordBatch):
+            for _, part in slices(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(labelled_runs(part)).view(np.int64))], ["run"])
+
+        frequency = stage(map_batches(members.select("text"), runs_of, "run long").groupBy("run").agg(
+            F.count("*").alias("n")).filter(F.col("n") > BLOCK), f"{folder}/frequent")
+        frequency = frequency.orderBy(F.desc("n"), "run").limit(FREQUENT_RUNS).toPandas().sort_values("run")
+        common, times = frequency["run"].to_numpy(np.int64), frequency["n"].to_numpy(np.int64)
+
+        def rare(batch: pa.RecordBatch):
             for begin, part in slices(batch["text"]):
+                found = [rare_runs(r.view(np.int64), common, times) for r in labelled_runs(part)]
+                text = np.repeat(np.arange(len(part)), [len(r) for r, _ in found])
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(begin, len(part)) for c in ("node", "lead", "class")),
-                     pa.array([r.view(np.int64) for r in labelled_runs(part)], pa.list_(pa.int64()))],
-                    ["node", "lead", "class", "runs"])
-
-        runs = map_batches(members.join(texts, "lead").select("node", "lead", "class", "text"), runs_batch,
-                           "node long, lead long, class long, runs array<long>")
-        rare = stage(_rare_runs(stage(runs, f"{folder}/runs")), f"{folder}/rare-runs")
-        useful = rare.groupBy("run").agg((F.min("class") != F.max("class")).alias("several"), F.max("first").alias("first"))
-        shared = _shared(rare.join(useful.filter("several AND first"), "run", "left_semi"), "run")
-        found = rare.join(shared, "run")
-        groups = found.filter(F.col("n") <= BLOCK).select(F.col("run").alias("group"), "node", "lead", "class").union(
-            _block_pairs(found.filter(F.col("n") > BLOCK).select("run", "node", "lead", "class")))
-        joined = unite(joined, united(stage(groups, f"{folder}/groups")))
+                    [pa.array(np.concatenate([r for r, _ in found])),
+                     pa.array(np.concatenate([np.arange(len(r)) < leading for r, leading in found])),
+                     *(batch[c].slice(begin, len(part)).take(pa.array(text)) for c in ("node", "class"))],
+                    ["run", "leads", "node", "class"])
+
+        index = stage(map_batches(members.select("node", "class", "text"), rare,
+                                  "run long, leads boolean, node long, class long"), f"{folder}/index")
+        useful = stage(_shared(index, "run", "min(class) != max(class) AND max(leads)"), f"{folder}/useful")
+        found = index.join(useful, "run")
+        groups = found.filter(F.col("n") <= BLOCK).select(F.col("run").alias("group"), "node", "class").union(
+            _block_pairs(found.filter(F.col("n") > BLOCK).select("run", "node", "class")))
+        joined = unite(joined, united(groups))
     classes = joined.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return joined.join(classes, "class").select("doc_id", "class_id", "class_size")
