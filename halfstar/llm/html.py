@@ -4,16 +4,18 @@ All text nodes with the same path of tags from the root (`html/body/article/p`)
 the same part in a page. Paths that carry long, punctuated text are content; menus,
 buttons and captions have many short nodes. The ratios are smoothed along the page,
 so a short paragraph between long ones is kept, and fused into one score, which a
-path of links loses. Where a page marks articles, the mark counts for as much as the
-marked parts hold of the page's content: much for an article, little for teasers.
+path of links loses. Where a page marks articles, the scores decide whether these hold
+its content, as an article does, or little of it, as teasers do.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,11 @@ from pyspark.sql import DataFrame
 from halfstar.llm.tables import map_batches
 
 THRESHOLD = 0.1  # of the page's mean fused score, weighted by text length
-MARKED = 20      # weight of an article mark that covers all content; keeps short lists
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
          "source", "track", "wbr"}
@@ -46,58 +47,83 @@ _ASIDE_WORDS = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
+# First parts of class names that say what a page has, not what an element is.
+_ABOUT_PAGE = {"has", "no", "with", "without", "not", "hide", "show"}
 _ARTICLE = {"article", "main"}
+_NEVER_ASIDE = _ARTICLE | {"html", "body"}
 
 
 @dataclass
 class Block:
-    """The text between two block boundaries of a page."""
+    """The text between two block boundaries of a page; path numbers its path of tags."""
 
-    path: str
+    path: int
     in_article: bool
     linked: int = 0
     parts: list[str] = field(default_factory=list)
 
+    @cached_property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+class _Open(NamedTuple):
+    """An open element: what it or one around it is, and its path without inline tags."""
+
+    tag: str
+    aside: bool
+    article: bool
+    linked: bool
+    path: int
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in _NEVER_ASIDE:
+        return False
     if tag in _ASIDE or tag == "header" and not in_article:
         return True
     if not attributes:
         return False
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    if found.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|$)", attributes):
+    if found.get("aria-hidden") == "true" or "hidden" in found:
         return True
     if "display:none" in found.get("style", "").replace(" ", ""):
         return True
-    words = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    for name in " ".join(found.get(k, "") for k in ("class", "id", "role")).split():
+        words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        if words[0] not in _ABOUT_PAGE and not _ASIDE_WORDS.isdisjoint(words):
+            return True
+    return False
 
 
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those in menus, adverts and the like."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, within an aside, within the article
+    outside = _Open("", False, False, False, 0)
+    stack = [outside]
+    count: Counter[str] = Counter()  # open elements by tag
+    paths: dict[tuple[int, str], int] = {}
     current: Block | None = None
     at = 0
 
     def add(text: str) -> None:
         nonlocal current
-        aside, article = stack[-1][1:] if stack else (False, False)
-        if aside or not text:
+        top = stack[-1]
+        if top.aside or not text:
             return
         if current is None:
             if text.isspace():
                 return
-            current = Block("/".join(t for t, *_ in stack if t not in _INLINE), article)
+            current = Block(top.path, top.article)
             blocks.append(current)
         current.parts.append(text)
-        if any(t == "a" for t, *_ in stack):
+        if top.linked:
             current.linked += len(text)
 
+    def close(depth: int) -> None:
+        count.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     while found := _TOKEN.search(page, at):
         add(page[at:found.start()])
         at = found.end()
@@ -109,35 +135,37 @@ def read_blocks(page: str) -> list[Block]:
         if tag == "br":
             add(" ")
         elif found[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            if count[tag]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag))
         elif tag not in _VOID:
             closes = _CLOSES.get(tag, set())
             if tag not in _INLINE:  # a new block ends an open paragraph and its inline tags
                 closes = closes | {"p"}
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in closes:
-                    del stack[i:]
-                    break
-                if stack[i][0] not in _INLINE and stack[i][0] not in {"td", "th"}:
-                    break
-            aside, article = stack[-1][1:] if stack else (False, False)
-            article = article or tag in _ARTICLE
-            stack.append((tag, aside or _is_aside(tag, found[3], article), article))
+            if any(count[t] for t in closes):
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].tag in closes:
+                        close(i)
+                        break
+                    if stack[i].tag not in _INLINE and stack[i].tag not in {"td", "th"}:
+                        break
             if tag in _RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
-                stack.pop()
+                continue
+            top = stack[-1]
+            article = top.article or tag in _ARTICLE
+            path = top.path if tag in _INLINE else paths.setdefault((top.path, tag), len(paths) + 1)
+            stack.append(_Open(tag, top.aside or _is_aside(tag, found[3], article), article, top.linked or tag == "a", path))
+            count[tag] += 1
     add(page[at:])
-    return [b for b in blocks if b.text()]
+    return [b for b in blocks if b.text]
 
 
 def content_scores(blocks: list[Block]) -> np.ndarray:
     """Each block's fused tag-path ratio, smoothed over its neighbours in the page."""
-    size: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    size: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for block in blocks:
-        text, total = block.text(), size[block.path]
+        text, total = block.text, size[block.path]
         total[0] += max(0, len(text) - block.linked)
         total[1] += sum(text.count(c) for c in ".,;:!?")
         total[2] += 1
@@ -152,20 +180,21 @@ def content_scores(blocks: list[Block]) -> np.ndarray:
 def main_text(page: str | None) -> str:
     """The page's article: its blocks in page order, joined by an empty line.
 
-    A block's fused score, weighted by what its side of the article mark holds of the
-    page's content, must reach the threshold.
+    If the marked articles hold most of the page's content, they are the main text, with
+    their short lists, cells and headings. Otherwise a block's fused score, weighted by
+    what its side of the mark holds of the content, must reach the threshold.
     """
     blocks = read_blocks(page or "")
     if not blocks:
         return ""
     score = content_scores(blocks)
-    content = score * np.array([len(b.text()) for b in blocks])
-    least = THRESHOLD * float(content.sum() / sum(len(b.text()) for b in blocks))
+    length = np.array([len(b.text) for b in blocks])
+    content = score * length
+    least = THRESHOLD * float(content.sum() / length.sum())
     marked = np.array([b.in_article for b in blocks])
-    if marked.any() and content.any():
-        share = content[marked].sum() / content.sum()
-        score = score * np.where(marked, MARKED * share, 1 - share)
-    return "\n\n".join(b.text() for b, s in zip(blocks, score) if s >= least)
+    share = content[marked].sum() / content.sum() if content.any() else 0
+    keep = marked if share > 0.5 else score * np.where(marked, share, 1 - share) >= least
+    return "\n\n".join(b.text for b, k in zip(blocks, keep) if k)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -67,6 +68,29 @@ def test_main_text_beside_teasers_marked_as_articles():
     assert found.startswith("\n\n".join(text)) and "Story 3" not in found
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><article>{}</article>', '<body class="no-ads"><main id="search-results">{}</main>',
+    '<article><p title="the hidden gem">{}</p></article>', "<article><p title=Bob's>{}</p></article>",
+    '<div class="with-sidebar">{}</div>', "<article hiddenish>{}</article><p hidden>No text.</p>"])
+def test_names_about_the_page_keep_the_text(page):
+    assert html.main_text(page.format("It's a text, with marks. It goes on.")) == "It's a text, with marks. It goes on."
+
+
+def test_short_parts_of_an_article_stay():
+    long = "A long paragraph, with marks. It goes on, and on, for quite a while, and then some. " * 5
+    short = ["<ul>" + "".join(f"<li>Item {i}</li>" for i in range(5)) + "</ul>", "<table><tr><td>Cell</td></tr></table>",
+             "<h2><a href=x>Linked</a></h2>", "<blockquote>So it is.</blockquote>"]
+    found = html.main_text(f"<nav>Menu</nav><article><p>{long}</p>{''.join(short)}<p>{long}</p></article>").split("\n\n")
+    assert found == [long.strip(), *(f"Item {i}" for i in range(5)), "Cell", "Linked", "So it is.", long.strip()]
+
+
+@pytest.mark.parametrize("part", ["<a x ", "<div>", "<p title='", '<b x="', "</i>", "<li><ul>", "<!-- ", "<title>", "< ", "&amp"])
+def test_broken_markup_takes_little_time(part):
+    start = time.perf_counter()
+    html.main_text(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 5
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é"), (1, "u", "<p>é"), (None, None, None)],
                                   "page_id long, url string, html string")
