@@ -33,6 +33,7 @@ SIMILARITY = 0.8
 SKETCHES = 12
 BLOCK = 200  # texts compared with each other in one group at first
 SIDE = 1000  # texts on each side when blocks of a larger group are compared
+PACK = 500   # rows of groups that a task works off at once, about
 FREQUENT_RUNS = 2**20  # runs whose frequency every task knows, at most
 
 _SEEDS = np.random.default_rng(2019).integers(0, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,8 +137,8 @@ def _groups(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
     """Groups of texts to compare first: group, node.
 
     Texts that share a sketch form a group; groups with the same members are one. A
-    group of more than BLOCK texts is split by the texts' next sketch, and where that
-    is not enough by chance. One of its texts, another for each sketch, joins all
+    group of more than BLOCK texts is split by the texts' next sketch if that is common
+    too, and where that is not enough by chance. One of its texts, another for each sketch, joins all
     parts, so that copies in different parts are mostly connected.
     """
     rows = sketches.select("node", F.posexplode("sketches").alias("s", "sketch"),
@@ -147,8 +148,11 @@ def _groups(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
     large = rows.join(buckets.filter(F.col("n") > BLOCK), "sketch")
     hubs = large.groupBy("sketch").agg(F.min_by("node", F.xxhash64("node", "s")).alias("hub"))
     sizes = large.groupBy("sketch", "next").agg(F.count("*").alias("n_next"))
-    large = large.join(sizes, ["sketch", "next"]).withColumn("group", F.xxhash64(
-        "sketch", "next", F.pmod(F.xxhash64("node", "s"), F.ceil(F.col("n_next") / BLOCK))))
+    large = large.join(sizes, ["sketch", "next"])
+    common = F.col("n_next") >= BLOCK // 4
+    parts = F.ceil(F.when(common, F.col("n_next")).otherwise(F.col("n")) / BLOCK)
+    large = large.withColumn("group", F.xxhash64("sketch", F.when(common, F.col("next")), F.pmod(
+        F.xxhash64("node", "s"), parts)))
     hubs = large.select("group", "sketch").distinct().join(hubs, "sketch").select("group", "hub")
     return small.union(large.select("group", "node")).union(hubs).distinct()
 
@@ -220,20 +224,26 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     buckets = stage(_shared(distinct.select("node", F.explode("sketches").alias("sketch")), "sketch"), f"{folder}/buckets")
     groups = stage(_groups(distinct, buckets), f"{folder}/groups")
     wanted = stage(groups.select("node").distinct(), f"{folder}/wanted")
-    texts = documents.select(F.xxhash64("text").alias("node"), "text").join(wanted, "node", "left_semi")
+    texts = documents.select(F.xxhash64("text").alias("node"), "text").join(
+        wanted.hint("merge"), "node", "left_semi")  # the same plan at every size: wanted grows with the documents
     texts = stage(texts.groupBy("node").agg(F.first("text").alias("text")), f"{folder}/texts")
 
     def verify(table: pa.Table) -> pa.Table:
-        classes = np.asarray(table["class"])
-        runs = labelled_runs([t.encode() for t in table["text"].to_pylist()])
-        links = link(runs, classes) if len(runs) > 1 else []
-        return pa.table({"a": pa.array([classes[a] for a, _ in links], pa.int64()),
-                         "b": pa.array([classes[b] for _, b in links], pa.int64())})
+        _, first, text = np.unique(np.asarray(table["node"]), return_index=True, return_inverse=True)
+        runs = labelled_runs([t.encode() for t in table["text"].take(pa.array(first)).to_pylist()])
+        classes, group = np.asarray(table["class"]), np.asarray(table["group"])
+        order = np.argsort(group, kind="stable")
+        links = []
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(rows) > 1:
+                links += [(classes[rows[a]], classes[rows[b]]) for a, b in link([runs[t] for t in text[rows]], classes[rows])]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     def united(groups: DataFrame) -> DataFrame:
-        """The classes that similar texts of a group connect: class, united."""
-        whole = groups.join(texts, "node").select("group", "class", "text")
-        return connected_components(whole.groupBy("group").applyInArrow(verify, "a long, b long")).select(
+        """The classes that similar texts of a group connect: class, united. Groups are dealt to packs."""
+        pack = F.pmod(F.xxhash64("group"), F.lit(groups.count() // PACK + 1)).alias("pack")
+        whole = groups.join(texts, "node").select(pack, "group", "node", "class", "text")
+        return connected_components(whole.groupBy("pack").applyInArrow(verify, "a long, b long")).select(
             F.col("node").alias("class"), F.col("component").alias("united"))
 
     def unite(table: DataFrame, classes: DataFrame) -> DataFrame:
@@ -275,6 +285,6 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
         found = index.join(useful, "run")
         groups = found.filter(F.col("n") <= BLOCK).select(F.col("run").alias("group"), "node", "class").union(
             _block_pairs(found.filter(F.col("n") > BLOCK).select("run", "node", "class")))
-        joined = unite(joined, united(groups))
+        joined = unite(joined, united(stage(groups, f"{folder}/rest")))
     classes = joined.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return joined.join(classes, "class").select("doc_id", "class_id", "class_size")
