@@ -23,7 +23,7 @@ from halfstar.plans.feeds import RatingFeed
 from halfstar.session import ship_package
 from halfstar.sources.lines import parse_rating_lines
 from halfstar.sources.tables import MOVIE_RATINGS_SCHEMA, RATING_LINES_SCHEMA
-from halfstar.streaming.tables import ChangeLogTable
+from halfstar.streaming.tables import BATCH_COL, ChangeLogTable
 
 ALL_COLS = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
 # Rows of one arrival instant may straddle two micro-batches; exact copies share
@@ -265,33 +265,30 @@ def start_prequential_rmse(stream: DataFrame, root: str, checkpoint: str, lam: f
     metrics = ChangeLogTable(spark, f"{root}/metrics", ["batch"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if path_exists_marker(metrics, batch_id):
+        if batch_id in metrics.committed():
             return
+        # Rows first: a batch repeated after a stop finds them, and its model leaves them out.
         rows = latest_per_pair(batch.where(is_valid_rating_row()))
-        prior = seen.log()  # a late, older rating must not replace the current one
-        if prior is None:
+        seen.write(rows, batch_id)
+        prior = seen.log().where(F.col(BATCH_COL) < batch_id)  # a late, older rating must not replace the current one
+        if prior.isEmpty():
             stats = rows.agg(F.count(F.lit(1)).alias("n_rows"),
                              F.lit(0).cast("long").alias("n_scored"),
                              F.lit(0.0).alias("sse"))
         else:
-            model = effects.fit(latest_per_pair(prior), lam, work_dir=f"{root}/models/{batch_id}")
+            model = effects.fit(latest_per_pair(prior), lam)
             scored = effects.predict(rows, model, c=c, bounds=bounds)
             err = F.pow(F.col("rating") - F.col("prediction"), 2)
             stats = scored.agg(F.count(F.lit(1)).alias("n_rows"),
                                F.count("prediction").alias("n_scored"),
                                F.coalesce(F.sum(err), F.lit(0.0)).alias("sse"))
         metrics.write(stats.withColumn("batch", F.lit(int(batch_id))), batch_id)
-        seen.write(rows, batch_id)
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def path_exists_marker(table: ChangeLogTable, batch_id: int) -> bool:
-    return batch_id in set(table.committed())
-
-
 def read_prequential_rmse(spark: SparkSession, root: str) -> DataFrame:
     """batch, n_rows, n_scored, rmse of the batch and running rmse up to it."""
     from pyspark.sql import Window
