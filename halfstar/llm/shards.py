@@ -51,11 +51,16 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     shard is the hash prefix in binary digits ('all' if one shard holds everything).
     n_bytes is the text's size in UTF-8; a null text has none. No shard exceeds limit
     unless it holds a single document that does. Rows equal in doc_id and text have one
-    hash and stay together.
+    hash and stay together, unless they exceed limit; then each gets a hash of its own.
     """
     folder = new_run_dir(documents.sparkSession, "shards")
     rows = stage(documents.select("doc_id", F.xxhash64("doc_id", "text").alias("hash"), F.coalesce(
-        F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")), f"{folder}/rows")
+        F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("place")),
+        f"{folder}/rows")
+    repeated = stage(rows.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n")).filter(
+        (F.col("n") > 1) & (F.col("n_bytes") > limit)).select("hash", F.lit(True).alias("apart")), f"{folder}/repeated")
+    rows = rows.join(repeated, "hash", "left").withColumn(
+        "hash", F.when(F.col("apart"), F.xxhash64("hash", "place")).otherwise(F.col("hash"))).drop("apart", "place")
     sizes = rows.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes"))
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     done, bits = 0, max(0, math.ceil(math.log2(max(total / limit, 1)))) + MORE_BITS
