@@ -2,9 +2,9 @@
 
 Byte-level BPE writes every byte of a text as one printable character and merges
 these characters into tokens, so any text can be encoded and given back exactly.
-Tokens never cross a space that is followed by a printable character, so the
-encoder cuts a text there and keeps the result for each piece: frequent words are
-encoded once per worker and then looked up.
+Tokens never cross a space that is followed by a printable character, nor the end of
+a clause in Chinese or Japanese, so the encoder cuts a text there and keeps the result
+for each short piece: frequent words are encoded once per worker and then looked up.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.tables import map_batches
+from halfstar.llm.words import slices
 
 VOCABULARY = "byte_bpe_50k.json"
 KEPT_PIECES = 700_000  # encoded pieces a worker remembers before it starts anew
+KEPT_LENGTH = 32       # characters in a piece worth remembering
 
-# A space before a character that no definition of white space includes.
-_CUT = re.compile("(?= [!-~À-ɏ])")
+# A space before a character that no definition of white space includes, or a full-width
+# mark before a kana or an ideograph.
+_CUT = re.compile("(?= [!-~À-ɏ])|(?<=[、。，！？：；」』）])(?=[ぁ-ゖァ-ヺ一-龥])")
 
 
 def byte_characters() -> dict[str, int]:
@@ -65,7 +68,11 @@ class ByteBpe:
         for piece, coded in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
             self._known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        ids = [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        for piece in new:
+            if len(piece) > KEPT_LENGTH:
+                del self._known[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that token ids stand for."""
@@ -122,10 +129,9 @@ def encode_documents(documents: DataFrame, definition: str, with_offsets: bool =
         if key not in _loaded:
             _loaded[key] = ByteBpe(shared.value)
         bpe = _loaded[key]
-        for begin in range(0, len(batch), 500):
-            rows = batch.slice(begin, 500)
-            ids = bpe.encode([t or "" for t in rows["text"].to_pylist()])
-            columns = [rows["doc_id"], pa.array(ids, pa.binary()),
+        for begin, texts in slices(batch["text"]):
+            ids = bpe.encode([t.decode() for t in texts])
+            columns = [batch["doc_id"].slice(begin, len(texts)), pa.array(ids, pa.binary()),
                        pa.array(map(bpe.decode, ids), pa.binary())]
             names = ["doc_id", "ids", "decoded"]
             if with_offsets:
