@@ -6,13 +6,15 @@ A word that the training texts hold is a piece of its own, too: it has one more
 whose weight is its count. Pieces never cross white space, so a text's probability is the
 product over its words and an end mark, and each distinct word needs only one pass
 however often it occurs.
-Words are worked on together by length, as columns of bytes.
+Words are worked on together by length, as columns of bytes; very long ones one by one,
+in time and memory that grow with their length only.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from math import exp, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,10 @@ VOCABULARY = "piece_bpe_32k.model"
 SHARED_WORDS = 300_000  # most frequent words, sent to every task; the rest is joined
 PASSES = 1              # re-estimations of the piece weights
 SMOOTHING = 0.1         # added to every count
+LONG_WORD = 250         # bytes from which a word is worked on alone
 DISCOUNT = 0.75         # taken off each known word's count, for words spelled in pieces
-LN10 = float(np.log(10))
+LN2, LN10 = log(2), log(10)
+_LONG_STEP = 50_000     # bytes of a long word whose pieces are held at a time
 
 
 def read_pieces(folder: str | None = None, name: str = VOCABULARY) -> list[bytes]:
@@ -87,8 +91,59 @@ class PieceModel:
                 if found.any():
                     yield end - len(open_codes) + k, end, hit[found], self._order[at[found]]
 
+    def _long_edges(self, word: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces in one word that end after first and up to last: begin, end, piece; by end."""
+        low = max(0, first + 1 - self.longest)
+        values = _BYTE_CODE[word[low:last]]
+        code, found = np.zeros(len(values), dtype=np.uint64), []
+        for size in range(1, min(self.longest, len(values)) + 1):
+            code = code[:len(values) - size + 1] * _STEP + values[size - 1:]
+            begin = np.flatnonzero(self._maybe[code >> np.uint64(44)])
+            begin = begin[begin + low + size > first]
+            at = np.minimum(np.searchsorted(self._sorted, code[begin]), len(self._sorted) - 1)
+            hit = self._sorted[at] == code[begin]
+            begin = begin[hit] + low
+            found.append((begin, begin + size, self._order[at[hit]]))
+        begin, end, piece = map(np.concatenate, zip(*found))
+        order = np.argsort(end, kind="stable")
+        return begin[order], end[order], piece[order]
+
+    def _long_paths(self, word: np.ndarray, forward: bool = True) -> np.ndarray:
+        """Log of the summed probability of all ways from the word's begin to each place, or from there to its end."""
+        paths = np.full(len(word) + 1, -np.inf)
+        paths[0 if forward else -1] = 0
+        firsts = range(0, len(word), _LONG_STEP)
+        for first in firsts if forward else reversed(firsts):
+            last = min(first + _LONG_STEP, len(word))
+            begin, end, piece = self._long_edges(word, first, last)
+            low = int(begin.min())
+            near = paths[low:last + 1].tolist()  # plain numbers are faster one at a time
+            edges = zip((begin - low).tolist(), (end - low).tolist(), self.log[piece].tolist())
+            for a, b, price in edges if forward else reversed([*edges]):
+                x, to = (near[a] + price, b) if forward else (near[b] + price, a)
+                y = near[to]
+                near[to] = x + log1p(exp(y - x)) if x > y else y + log1p(exp(x - y)) if y > x else x + LN2
+            paths[low:last + 1] = near
+        return paths
+
+    def long_log_probability(self, word: np.ndarray) -> float:
+        """log_probability of one word, given as bytes."""
+        return float(self._long_paths(word)[-1])
+
+    def long_expected_uses(self, word: np.ndarray) -> np.ndarray:
+        """expected_uses of one word, given as bytes."""
+        forward, backward = self._long_paths(word), self._long_paths(word, forward=False)
+        uses = np.zeros(len(self.pieces))
+        for first in range(0, len(word), _LONG_STEP):
+            begin, end, piece = self._long_edges(word, first, min(first + _LONG_STEP, len(word)))
+            uses += np.bincount(piece, np.exp(forward[begin] + self.log[piece] + backward[end] - forward[-1]),
+                                minlength=len(uses))
+        return uses
+
     def log_probability(self, words: np.ndarray) -> np.ndarray:
         """Log of the summed probability of all segmentations of each word."""
+        if words.shape[1] > LONG_WORD:
+            return np.array([self.long_log_probability(word) for word in words])
         forward = np.full((words.shape[1] + 1, words.shape[0]), -np.inf)
         forward[0] = 0
         for begin, end, row, piece in self._edges(words):
@@ -97,6 +152,8 @@ class PieceModel:
 
     def expected_uses(self, words: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations by their probability."""
+        if words.shape[1] > LONG_WORD:
+            return sum(n * self.long_expected_uses(word) for word, n in zip(words, times))
         forward = np.full((words.shape[1] + 1, words.shape[0]), -np.inf)
         backward = forward.copy()
         forward[0] = backward[-1] = 0
