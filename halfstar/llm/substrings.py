@@ -2,9 +2,11 @@
 
 All suffixes of all texts, cut at the window length, would form one suffix tree whose
 nodes at that depth with several leaves are the repeats. The tree is built in parts.
-Equal windows hold the same least short run of words, so the windows are split into
-groups by it; neighbouring windows mostly share it and travel as one entry with the
-eight bytes of each window's code. A group is sized to fit in a task's memory, and its
+Equal windows hold the same least short run of words, their prefix, so the windows are
+split into groups by it; neighbouring windows mostly share it and travel as one entry
+with the eight bytes of each window's code. Prefixes have variable lengths: windows are
+counted per prefix first, and where very many share one, as around a frequent passage,
+they take a longer run and at last all their words. So a group fits in a task's memory. Its
 subtree is read off the sorted suffixes: equal neighbours hang from one deep node, and
 all but its earliest leaf are repeats. A slice of texts resolves its own repeats before
 anything is shuffled, so a passage in a third of all documents reaches its group once
@@ -22,8 +24,8 @@ from halfstar.llm.tables import map_batches
 from halfstar.llm.words import Words, gram_codes, mix, per_text, slices, split_words
 
 WINDOW = 20           # words in a passage
-PREFIX = 8            # words in the run that decides the group
-GROUP_BYTES = 24_000_000  # text per group
+PREFIXES = (8, 14)    # words in the run that decides the group; the longer one where the first is crowded
+GROUP_BYTES = 8_000_000  # text per group
 
 _ENTRY = np.dtype([("prefix", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("key", "<i4"), ("n", "<u2")])
 
@@ -98,11 +100,51 @@ def _repeated(code: np.ndarray) -> np.ndarray:
     return order[np.append(same, False) | np.append(False, same)] if len(order) else order
 
 
+def _prefix(words: Words, start: np.ndarray, length: int) -> np.ndarray:
+    """The least run of length words in each window."""
+    return _least(gram_codes(words.code, length), WINDOW - length + 1)[start]
+
+
+def _bins(prefix: np.ndarray, level: int, groups: int) -> np.ndarray:
+    """Prefixes are counted in 64 bins for each group and length."""
+    return (mix(prefix) % np.uint64(64 * groups)).astype(np.int64) * len(PREFIXES) + level
+
+
+def crowded_bins(documents: DataFrame, groups: int) -> np.ndarray:
+    """Bins of prefixes with over a sixteenth of a group's windows, sorted.
+
+    There are at most 16 for each group and length, as the windows of all add up.
+    """
+    def count(batch: pa.RecordBatch):
+        for _, texts in slices(batch["text"]):
+            words = split_words(texts)
+            start, _ = words.runs(WINDOW)
+            for level, length in enumerate(PREFIXES if len(start) else ()):
+                found, n = np.unique(_bins(_prefix(words, start, length), level, groups), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["bin", "n"])
+
+    counts = map_batches(documents.select("text"), count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+    most = GROUP_BYTES // 100  # a word takes some six bytes
+    return np.sort(counts.filter(F.col("n") > most).toPandas()["bin"].to_numpy(np.int64))
+
+
+def choose_prefixes(words: Words, start: np.ndarray, crowded: np.ndarray, groups: int) -> np.ndarray:
+    """The shortest prefix of each window that isn't crowded, or the code of all its words."""
+    chosen = mix(gram_codes(words.code, WINDOW)[start])  # mixed, as a node's code is made of prefix and window
+    for level, length in reversed([*enumerate(PREFIXES)]):
+        prefix = _prefix(words, start, length)
+        free = ~np.isin(_bins(prefix, level, groups), crowded) if len(crowded) else slice(None)
+        chosen[free] = prefix[free]
+    return chosen
+
+
 def repeated_windows(documents: DataFrame, groups: int) -> DataFrame:
     """Windows that start earlier elsewhere: doc_id, key and starts (word positions).
 
     documents needs doc_id, key (telling apart rows with the same id) and text.
     """
+    crowded = documents.sparkSession.sparkContext.broadcast(crowded_bins(documents, groups))
+
     def suffixes(batch: pa.RecordBatch):
         ids, keys = (np.asarray(batch[c].fill_null(0) if c == "key" else batch[c]) for c in ("doc_id", "key"))
         for begin, texts in slices(batch["text"]):
@@ -117,7 +159,7 @@ def repeated_windows(documents: DataFrame, groups: int) -> DataFrame:
             later = twice[_later(doc[twice], key[twice], place[twice], code[twice])]
             yield _by_document(doc[later], key[later], place[later])
 
-            prefix = _least(gram_codes(words.code, PREFIX), WINDOW - PREFIX + 1)[start]
+            prefix = choose_prefixes(words, start, crowded.value, groups)
             left = np.ones(len(start), dtype=bool)
             left[later] = False
             left = np.flatnonzero(left)

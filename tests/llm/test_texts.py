@@ -128,6 +128,21 @@ def test_window_codes_travel_whole():
     assert substrings._unpack(substrings._pack(entries, codes))[1].tolist() == codes.tolist()
 
 
+def test_windows_around_a_frequent_passage_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "GROUP_BYTES", 500_000)  # up to 5000 windows may share a prefix
+    rng = random.Random(23)
+    passage = prose(rng, 15)  # shorter than a window, so all windows around it differ
+    texts = [f"{prose(rng, 20)} {passage} {prose(rng, 20)}" for _ in range(7000)]
+    data = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    crowded = substrings.crowded_bins(data, 1)
+    assert len(crowded)
+    found = substrings.split_words([t.encode() for t in texts])
+    start, _ = found.runs(substrings.WINDOW)
+    largest = [np.unique(substrings.choose_prefixes(found, start, bins, 1), return_counts=True)[1].max()
+               for bins in (crowded[:0], crowded)]
+    assert largest[0] > 5000 >= largest[1]
+
+
 def test_near_copies_share_a_class(documents):
     found = nearcopies.near_copy_classes(documents).collect()
     of = {r.doc_id: r.class_id for r in found if r.doc_id not in (67, None)}
@@ -187,6 +202,33 @@ def test_shards_fit_the_limit(documents, spark):
     assert (one.shard, one.shard_bytes) == ("all", 1)
 
 
+def test_repeated_rows_are_split_over_shards(spark):
+    rows = [(1, "x" * 100)] * 1000 + [(i, "y" * 50) for i in range(2, 40)] + [(50, "z" * 9000), (None, None)]
+    found = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 5000).collect()
+    members = collections.Counter(r.shard for r in found)
+    assert len(found) == len(rows) and sum(r.n_bytes for r in found) == sum(len(t or "") for _, t in rows)
+    assert all(r.shard_bytes <= 5000 or members[r.shard] == 1 for r in found)
+
+
+def test_tokens_follow_the_ranks():
+    import base64
+    import os
+
+    import tiktoken
+
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    plain = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    own, rng = bpe.ByteBpe(bpe.read_vocabulary()), random.Random(29)
+    parts = [*" \n。、，！？：；」』）ぁゖァヺー゛・一龥鿿日本語", "」。", "don't", "'s", "x1", "２", "e\u0301", "\u3000", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
+    texts += ["日本語の文章。" * 5000, "漢字" * 20_000, "QUJD" * 50_000]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
+    assert max(map(len, own._known)) <= bpe.KEPT_LENGTH
+
+
 def test_tokens_equal_the_whole_text_encoding():
     from tokenizers import Tokenizer
 
@@ -345,3 +387,20 @@ def test_lattice_sums_over_all_segmentations():
     word = np.frombuffer(b" ab", dtype=np.uint8)[None]
     assert np.allclose(np.exp(model.log_probability(word)), expected)
     assert math.isclose(model.expected_uses(word, np.ones(1))[5], p[b" ab"] / expected)
+
+
+def test_long_words_are_priced_alike_in_little_time(monkeypatch):
+    rng = np.random.default_rng(31)
+    pieces = [b" ", b"a", b"b", b"c", b" a", b"ab", b"abc", b"ca", b"bca"]
+    model = lattice.PieceModel(pieces, np.arange(1.0, 10.0))
+    words = np.concatenate([np.full((3, 1), 32), rng.integers(97, 100, (3, 240))], axis=1).astype(np.uint8)
+    expected = model.log_probability(words), model.expected_uses(words, np.array([1.0, 2.0, 3.0]))
+    monkeypatch.setattr(lattice, "LONG_WORD", 10)
+    monkeypatch.setattr(lattice, "_LONG_STEP", 7)
+    assert np.allclose(model.log_probability(words), expected[0])
+    assert np.allclose(model.expected_uses(words, np.array([1.0, 2.0, 3.0])), expected[1])
+    monkeypatch.undo()
+    model = lattice.PieceModel(lattice.read_pieces(), 1.0 / np.arange(50, 50 + len(lattice.read_pieces())))
+    start = time.perf_counter()
+    assert model.log_probability(rng.integers(48, 123, (1, 1_000_000)).astype(np.uint8))[0] < -1e6
+    assert time.perf_counter() - start < 20
