@@ -105,45 +105,47 @@ def _prefix(words: Words, start: np.ndarray, length: int) -> np.ndarray:
     return _least(gram_codes(words.code, length), WINDOW - length + 1)[start]
 
 
-def _bins(prefix: np.ndarray, level: int, groups: int) -> np.ndarray:
-    """Prefixes are counted in 64 bins for each group and length."""
-    return (mix(prefix) % np.uint64(64 * groups)).astype(np.int64) * len(PREFIXES) + level
+def crowded_prefixes(documents: DataFrame, size: int) -> np.ndarray:
+    """All prefixes with over a sixth of a group's windows, and some with half as many.
 
-
-def crowded_bins(documents: DataFrame, groups: int) -> np.ndarray:
-    """Bins of prefixes with over a sixteenth of a group's windows, sorted.
-
-    There are at most 16 for each group and length, as the windows of all add up.
+    size is the bytes of all texts. A slice of texts reports only what holds more than its
+    share of the windows that crowd a prefix, so little is sent, while what stays unsaid
+    adds up to less than that number. The result takes 16 bytes for each MB of text at most.
     """
+    crowd = GROUP_BYTES // 80  # windows; a word takes some six bytes
+
     def count(batch: pa.RecordBatch):
         for _, texts in slices(batch["text"]):
             words = split_words(texts)
             start, _ = words.runs(WINDOW)
-            for level, length in enumerate(PREFIXES if len(start) else ()):
-                found, n = np.unique(_bins(_prefix(words, start, length), level, groups), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["bin", "n"])
+            for length in PREFIXES if len(start) else ():
+                found, n = np.unique(_prefix(words, start, length), return_counts=True)
+                many = n >= crowd * sum(map(len, texts)) / size
+                yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], ["prefix", "n"])
 
-    counts = map_batches(documents.select("text"), count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
-    most = GROUP_BYTES // 100  # a word takes some six bytes
-    return np.sort(counts.filter(F.col("n") > most).toPandas()["bin"].to_numpy(np.int64))
+    counts = map_batches(documents.select("text"), count, "prefix long, n long").groupBy("prefix").agg(
+        F.sum("n").alias("n"))
+    return counts.filter(F.col("n") > crowd).toPandas()["prefix"].to_numpy(np.int64).view(np.uint64)
 
 
-def choose_prefixes(words: Words, start: np.ndarray, crowded: np.ndarray, groups: int) -> np.ndarray:
+def choose_prefixes(words: Words, start: np.ndarray, crowded: np.ndarray) -> np.ndarray:
     """The shortest prefix of each window that isn't crowded, or the code of all its words."""
     chosen = mix(gram_codes(words.code, WINDOW)[start])  # mixed, as a node's code is made of prefix and window
-    for level, length in reversed([*enumerate(PREFIXES)]):
+    for length in reversed(PREFIXES):
         prefix = _prefix(words, start, length)
-        free = ~np.isin(_bins(prefix, level, groups), crowded) if len(crowded) else slice(None)
+        free = ~np.isin(prefix, crowded)
         chosen[free] = prefix[free]
     return chosen
 
 
-def repeated_windows(documents: DataFrame, groups: int) -> DataFrame:
+def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     """Windows that start earlier elsewhere: doc_id, key and starts (word positions).
 
-    documents needs doc_id, key (telling apart rows with the same id) and text.
+    documents needs doc_id, key (telling apart rows with the same id) and text; size is the
+    bytes of all texts.
     """
-    crowded = documents.sparkSession.sparkContext.broadcast(crowded_bins(documents, groups))
+    groups = size // GROUP_BYTES + 1
+    crowded = documents.sparkSession.sparkContext.broadcast(crowded_prefixes(documents, size))
 
     def suffixes(batch: pa.RecordBatch):
         ids, keys = (np.asarray(batch[c].fill_null(0) if c == "key" else batch[c]) for c in ("doc_id", "key"))
@@ -159,7 +161,7 @@ def repeated_windows(documents: DataFrame, groups: int) -> DataFrame:
             later = twice[_later(doc[twice], key[twice], place[twice], code[twice])]
             yield _by_document(doc[later], key[later], place[later])
 
-            prefix = choose_prefixes(words, start, crowded.value, groups)
+            prefix = choose_prefixes(words, start, crowded.value)
             left = np.ones(len(start), dtype=bool)
             left[later] = False
             left = np.flatnonzero(left)
@@ -240,7 +242,7 @@ def remove_repeats(documents: DataFrame, keep_spaces: bool = False) -> DataFrame
     rows = documents.select(F.struct("doc_id", *rest).alias("row"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
                             F.hash("text").alias("key"), "text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    starts = repeated_windows(rows.select("doc_id", "key", "text"), int(size // GROUP_BYTES) + 1)
+    starts = repeated_windows(rows.select("doc_id", "key", "text"), int(size))
     starts = starts.groupBy("doc_id", "key").agg(F.collect_list("starts").alias("starts"))
 
     def cut(batch: pa.RecordBatch):

@@ -129,17 +129,17 @@ def test_window_codes_travel_whole():
 
 
 def test_windows_around_a_frequent_passage_spread_over_groups(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "GROUP_BYTES", 500_000)  # up to 5000 windows may share a prefix
+    monkeypatch.setattr(substrings, "GROUP_BYTES", 200_000)  # up to 5000 windows may share a prefix
     rng = random.Random(23)
     passage = prose(rng, 15)  # shorter than a window, so all windows around it differ
     texts = [f"{prose(rng, 20)} {passage} {prose(rng, 20)}" for _ in range(7000)]
     data = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
-    crowded = substrings.crowded_bins(data, 1)
+    crowded = substrings.crowded_prefixes(data, sum(map(len, texts)))
     assert len(crowded)
     found = substrings.split_words([t.encode() for t in texts])
     start, _ = found.runs(substrings.WINDOW)
-    largest = [np.unique(substrings.choose_prefixes(found, start, bins, 1), return_counts=True)[1].max()
-               for bins in (crowded[:0], crowded)]
+    largest = [np.unique(substrings.choose_prefixes(found, start, known), return_counts=True)[1].max()
+               for known in (crowded[:0], crowded)]
     assert largest[0] > 5000 >= largest[1]
 
 
