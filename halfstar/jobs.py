@@ -628,7 +628,7 @@ def incremental_effects_update(spark: SparkSession, data_dir: str, feed_dir: str
 def alternating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie and user effects at the joint regularized least-squares optimum (lambda 4)."""
     v = current(spark, data_dir, staged=True)
-    joint = factorization.alternating_biases(v, LAMBDA)
+    joint = factorization.joint_biases(v, LAMBDA)
     movies = joint.item_effects.select(F.lit("movie").alias("kind"),
                                        F.col("movie_id").alias("id"), F.col("b_i").alias("effect"))
     users = joint.user_effects.select(F.lit("user").alias("kind"),
@@ -654,7 +654,7 @@ def learned_rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is trained on the ratings before the cut-off only.
     """
     train, held = _sweep_inputs(spark, data_dir)
-    joint = factorization.alternating_biases(train, LAMBDA, tol=1e-5)
+    joint = factorization.joint_biases(train, LAMBDA, tol=1e-5)
     model = effects.BiasModel(joint.mu, LAMBDA, joint.item_effects, joint.user_effects, bounds=BOUNDS)
     return effects.predict(held, model, known_only=True).select(
         "user_id", "movie_id", "rating", "prediction")

@@ -46,7 +46,7 @@ def test_joint_biases_match_the_normal_equations(spark, rows):
         a += np.outer(x, x)
         b += x * (r["rating"] - mu)
     exact = np.linalg.solve(a, b)
-    joint = factorization.alternating_biases(rows, lam, tol=1e-9)
+    joint = factorization.joint_biases(rows, lam, tol=1e-9)
     got_i = {r["movie_id"]: r["b_i"] for r in joint.item_effects.collect()}
     got_u = {r["user_id"]: r["b_u"] for r in joint.user_effects.collect()}
     for m, k in ii.items():

@@ -37,7 +37,7 @@ def test_a_fit_that_has_not_settled_raises(spark):
     table = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(6) for m in range(6)
                                    if (u + m * m) % 3], RATINGS)
     with pytest.raises(RuntimeError, match="still moved"):
-        factorization.alternating_biases(table, 1.0, tol=1e-12, max_passes=1)
+        factorization.joint_biases(table, 1.0, tol=1e-12, max_passes=1)
 
 
 def test_distinct_counts_are_exact_when_small(spark):

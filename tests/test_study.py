@@ -56,7 +56,7 @@ def test_train_test_holdout_laws(spark, tiny_dir):
 
 def test_joint_biases_lower_the_objective(spark, tiny_dir):
     v = jobs.current(spark, tiny_dir, staged=True)
-    joint = factorization.alternating_biases(v, 4.0)
+    joint = factorization.joint_biases(v, 4.0)
     one = effects.fit(v, 4.0)
     j = factorization.objective(v, joint.mu, joint.item_effects, joint.user_effects, 4.0)
     o = factorization.objective(v, one.mu, one.item_effects, one.user_effects, 4.0)
