@@ -649,3 +649,49 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rank
   FROM scored WHERE similarity > 0)
 SELECT movie_id, CAST(rank AS INT) AS rank, similar_id, similarity, n_common FROM ranked WHERE rank <= 10"""
+
+RETENTION_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month FROM movie_ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts >= TIMESTAMPTZ '1996-01-01 00:00:00+00'
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+c AS (SELECT user_id, min(month) AS cohort FROM e GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS n_users FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, n_users,
+       count(*) AS n_active, count(*) / n_users AS share
+FROM e JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, n_users"""
+
+GENRE_PRIOR_SCORES_SQL = "WITH " + CURRENT_RATINGS + "," + VALID_RATING_LINES + f""",
+catalog AS ({MERGED_CATALOG_SQL}),
+g AS (
+  SELECT DISTINCT movie_id, lower(trim(name)) AS genre
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS name FROM catalog)
+  WHERE lower(trim(name)) NOT IN ('', '(no genres listed)')),
+mu AS (SELECT avg(rating) AS mu FROM v),
+of_genre AS (
+  SELECT genre, sum(rating - (SELECT mu FROM mu)) / (count(*) + 4) AS effect
+  FROM v JOIN g USING (movie_id) GROUP BY genre),
+priors AS (SELECT movie_id, avg(coalesce(effect, 0)) AS prior FROM g LEFT JOIN of_genre USING (genre) GROUP BY movie_id),
+rated AS (SELECT movie_id, count(*) AS n_i, sum(rating - (SELECT mu FROM mu)) AS s FROM v GROUP BY movie_id),
+bi AS (
+  SELECT movie_id, coalesce(n_i, 0) AS n_i, (coalesce(s, 0) + 4 * coalesce(prior, 0)) / (coalesce(n_i, 0) + 4) AS b_i
+  FROM rated FULL JOIN priors USING (movie_id)),
+bu AS (
+  SELECT user_id, count(*) AS n_u, sum(rating - (SELECT mu FROM mu) - b_i) / (count(*) + 4) AS b_u
+  FROM v JOIN bi USING (movie_id) GROUP BY user_id),
+s AS (
+  SELECT line_id, user_id, movie_id, rating, coalesce(n_i, 0) AS n_i, coalesce(n_u, 0) AS n_u,
+         coalesce(b_i, 0) AS b_i, coalesce(b_u, 0) AS b_u
+  FROM lines LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id))
+SELECT line_id, user_id, movie_id, rating, n_i, n_u, {_MODEL_SCORE} AS prediction FROM s"""
+
+ERROR_RANGES_SQL = "WITH " + CURRENT_RATINGS + """,
+t AS (SELECT * FROM v WHERE ts < TIMESTAMPTZ '2007-01-01 00:00:00+00')""" + _effects("t", "4.0") + f""",
+p AS (
+  SELECT user_id, movie_id, rating, ts, floor(log2(n_i)) AS support, {_MODEL_SCORE} AS prediction
+  FROM v JOIN bi USING (movie_id) JOIN bu USING (user_id) WHERE ts >= TIMESTAMPTZ '2007-01-01 00:00:00+00'),
+q AS (
+  SELECT support, quantile_cont(rating - prediction, 0.1) AS q10, quantile_cont(rating - prediction, 0.9) AS q90
+  FROM p WHERE ts < TIMESTAMPTZ '2008-01-01 00:00:00+00' GROUP BY support)
+SELECT user_id, movie_id, rating, prediction, prediction + q10 AS lower, prediction + q90 AS upper
+FROM p LEFT JOIN q USING (support) WHERE ts >= TIMESTAMPTZ '2008-01-01 00:00:00+00'"""

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import log2_bucket
-from halfstar.operators import (approx, audience, cleaning, effects, factorization, recommend, reports, similarity,
-                                splits, tuning)
+from halfstar.functions.ratings import clamp
+from halfstar.operators import (approx, audience, cleaning, cores, effects, factorization, quantiles, recommend, reports,
+                                similarity, splits, tuning)
 from halfstar.plans import feeds, refits, study
 from halfstar.session import new_run_dir, stage
 from halfstar.sources import lines as lines_parser
@@ -616,6 +617,24 @@ def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(out, f"{new_run_dir(spark, 'score_rating_lines')}/predictions")
 
 
+def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid feed line scored, also for movies and users without history.
+
+    A movie's genres, as the updated catalog has them, stand in for ratings it lacks.
+    """
+    rows = current(spark, data_dir, staged=True)
+    base = new_run_dir(spark, "cold_start")
+    stats = stage(effects.item_stats(rows), f"{base}/stats")
+    mu = effects.mean_from_stats(stats)
+    genres = audience.genres_of(upsert_movie_catalog(spark, data_dir))
+    items = stage(effects.item_effects_by_genre(stats, genres, mu, LAMBDA), f"{base}/item_effects")
+    users = stage(effects.user_effects(rows, items, mu, LAMBDA), f"{base}/user_effects")
+    known = _valid_lines(spark, data_dir).join(items, "movie_id", "left").join(users, "user_id", "left").fillna(
+        0, ["n_i", "b_i", "n_u", "b_u"])
+    raw = F.lit(mu) + F.col("b_i") + F.col("b_u") + F.lit(INTERACTION) * F.col("b_u") * F.col("b_i")
+    return known.select("line_id", "user_id", "movie_id", "rating", "n_i", "n_u", clamp(raw, *BOUNDS).alias("prediction"))
+
+
 def incremental_effects_update(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Regularized movie effects kept up to date with the feed over the merged ratings."""
     table = feeds.RatingTable(spark, feed_dir or new_run_dir(spark, "rating_feed"), _ratings(spark, data_dir))
@@ -623,6 +642,35 @@ def incremental_effects_update(spark: SparkSession, data_dir: str, feed_dir: str
     return table.movie_effects(LAMBDA)
 
 
+def core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings among users and movies that all have at least twenty of them."""
+    return cores.dense_core(current(spark, data_dir, staged=True), 20)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month in which users began: how many still rate one, two or more months later."""
+    return audience.retention(_ratings(spark, data_dir))
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions from 2008 on, each with the range that held eight of ten ratings in 2007.
+
+    The model knows the ratings before 2007. Errors are taken together for movies with
+    about equally many ratings, by powers of two.
+    """
+    train, later = splits.before(current(spark, data_dir, staged=True), 2007)
+    model = effects.fit(train, LAMBDA)
+    support = model.item_effects.select("movie_id", (F.length(F.bin("n_i")) - 1).alias("support"))
+    scored = stage(effects.predict(later, model, known_only=True, c=INTERACTION, bounds=BOUNDS).join(
+        support, "movie_id"), f"{new_run_dir(spark, 'intervals')}/scored")
+    year_before, rest = splits.before(scored, 2008)
+    errors = quantiles.exact_quantiles(year_before.withColumn("error", F.col("rating") - F.col("prediction")),
+                                       "support", "error", {"q10": 0.1, "q90": 0.9})
+    return rest.join(errors, "support", "left").select(
+        "user_id", "movie_id", "rating", "prediction", (F.col("prediction") + F.col("q10")).alias("lower"),
+        (F.col("prediction") + F.col("q90")).alias("upper"))
+
+
 # ---------------------------------------------------------------- beyond one pass
 
 def alternating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:

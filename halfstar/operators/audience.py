@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.time import utc_date, utc_year
+from halfstar.functions.time import timestamp_at, utc_date, utc_year
 from halfstar.operators.cleaning import is_valid_rating_row, latest_per_pair
 
 SESSION_GAP_MICROS = 3_600_000_000
@@ -47,6 +47,25 @@ def rating_sessions(ratings: DataFrame) -> DataFrame:
         (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
+def retention(ratings: DataFrame, since: int = 1996) -> DataFrame:
+    """Per month in which users began, and months since then: how many of them rated.
+
+    A month counts for a user if it has a valid rating; those from before the year since
+    have a broken time. Ratings are reduced to one row per user and month first, so a
+    very active user is as small a group as any other.
+    """
+    day = utc_date(F.col("ts"))
+    active = ratings.where(is_valid_rating_row() & (F.col("ts") >= timestamp_at(since))).select(
+        "user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).distinct()
+    began = F.min("month").over(Window.partitionBy("user_id"))
+    counts = active.withColumn("began", began).groupBy("began", (F.col("month") - F.col("began")).alias("months_since")).agg(
+        F.count("*").alias("n_active"))
+    users = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("began"))
+    return counts.withColumn("n_users", users).select(
+        F.make_date(F.floor(F.col("began") / 12).cast("int"), F.col("began") % 12 + 1, F.lit(1)).alias("cohort"),
+        "months_since", "n_users", "n_active", (F.col("n_active") / F.col("n_users")).alias("share"))
+
+
 def popularity_by_year(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie and UTC year: ratings, their mean and the years since the release."""
     yearly = rows.groupBy("movie_id", utc_year(F.col("ts")).alias("year")).agg(
@@ -56,14 +75,18 @@ def popularity_by_year(rows: DataFrame, movies: DataFrame) -> DataFrame:
         "movie_id", "year", "n", "mean_rating", (F.col("year") - F.col("released")).alias("years_since_release"))
 
 
+def genres_of(movies: DataFrame) -> DataFrame:
+    """movie_id and genres, the distinct lower-case names of each movie's genres."""
+    names = F.transform(F.split("genres", r"\|"), lambda g: F.lower(F.trim(g)))
+    return movies.select("movie_id", F.array_except(names, F.array(*map(F.lit, NO_GENRES))).alias("genres"))
+
+
 def genre_taste(scored: DataFrame, movies: DataFrame, lam: float) -> DataFrame:
     """Per user and genre: ratings, their mean and the shrunk mean of what the model leaves over.
 
     scored has user_id, movie_id, rating and residual.
     """
-    names = F.transform(F.split("genres", r"\|"), lambda g: F.lower(F.trim(g)))
-    genres = movies.select("movie_id", F.array_except(names, F.array(*map(F.lit, NO_GENRES))).alias("genres"))
-    return (scored.join(genres, "movie_id").withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
+    return (scored.join(genres_of(movies), "movie_id").withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
             .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"),
                  (F.sum("residual") / (F.count("*") + F.lit(lam))).alias("taste")))
 

@@ -86,6 +86,26 @@ def user_effects(train: DataFrame, items: DataFrame, mu: float, lam: float = 0.0
                  / (n + F.lit(float(lam)))).alias("b_u")))
 
 
+def item_effects_by_genre(stats: DataFrame, genres: DataFrame, mu: float, lam: float) -> DataFrame:
+    """Movie effects shrunk toward what the movie's genres suggest: n_i and b_i.
+
+    stats has n_i and s_i per rated movie (see item_stats), genres an array per movie. A
+    genre's effect is that of all ratings of its movies; a movie's prior is the mean over
+    its genres, 0 without any, and takes the place of lam ratings. Movies of either table
+    are returned, those without ratings with the prior itself.
+    """
+    shrink = F.lit(float(lam))
+    named = genres.select(ITEM, F.explode("genres").alias("genre"))
+    n = F.sum("n_i")
+    effect = ((F.sum("s_i") - n * F.lit(mu)) / (n + shrink)).alias("effect")
+    of_genre = named.join(stats, ITEM).groupBy("genre").agg(effect)
+    priors = named.join(of_genre, "genre", "left").groupBy(ITEM).agg(
+        F.avg(F.coalesce("effect", F.lit(0.0))).alias("prior"))
+    n, prior = F.coalesce("n_i", F.lit(0)), F.coalesce("prior", F.lit(0.0))
+    return stats.join(priors, ITEM, "full").select(ITEM, n.alias("n_i"), (
+        (F.coalesce("s_i", F.lit(0.0)) - n * F.lit(mu) + shrink * prior) / (n + shrink)).alias("b_i"))
+
+
 @dataclass(frozen=True)
 class BiasModel:
     """A fitted bias model: scalars plus two effect tables.

@@ -67,6 +67,9 @@ CASES = [
     ("weekly_refit_benefit", d.REFIT_BENEFIT_SQL),
     ("movie_catalog_history", d.CATALOG_VERSIONS_SQL),
     ("similar_movies", d.SIMILAR_MOVIES_SQL),
+    ("user_retention", d.RETENTION_SQL),
+    ("cold_start_predictions", d.GENRE_PRIOR_SCORES_SQL),
+    ("prediction_intervals", d.ERROR_RANGES_SQL),
 ]
 
 # The columns that each job promises, with their types.
@@ -129,6 +132,9 @@ COLUMNS = {
     "weekly_refit_benefit": "batch_id int, n long, rmse_frozen double, rmse_refit double",
     "movie_catalog_history": "movie_id long, version int, title string, genres string, from_batch int, to_batch int",
     "similar_movies": "movie_id long, rank int, similar_id long, similarity double, n_common long",
+    "user_retention": "cohort date, months_since int, n_users long, n_active long, share double",
+    "cold_start_predictions": "line_id long, user_id long, movie_id long, rating double, n_i long, n_u long, prediction double",
+    "prediction_intervals": "user_id long, movie_id long, rating double, prediction double, lower double, upper double",
 }
 
 
