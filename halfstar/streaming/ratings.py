@@ -6,19 +6,24 @@ result tables are ChangeLogTables written from foreachBatch, so a query stopped
 and restarted on the same checkpoint neither loses nor repeats rows; the read_*
 functions return the current result.
 
-Rows arrive in ingested_at order; watermarks on ingested_at bound the state of
-the per-hour monitor and of the exact-copy filter.
+Rows arrive in ingested_at order; a watermark on ingested_at bounds the state of
+the per-hour monitor, and the exact-copy filter looks back as far as copies may be
+apart. What the jobs know of users and movies lies in their tables, not in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.ratings import is_half_star
 from halfstar.functions.time import utc_date
-from halfstar.operators.cleaning import is_valid_rating_row, latest_key, unpack_latest
+from halfstar.operators.cleaning import is_valid_rating_row, latest_key, latest_per_pair, unpack_latest
 from halfstar.plans.feeds import RatingFeed
 from halfstar.session import ship_package
 from halfstar.sources.lines import parse_rating_lines
@@ -44,17 +49,28 @@ def line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
             .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
-def _start(agg: DataFrame, table: ChangeLogTable, checkpoint: str, mode: str,
-           available_now: bool) -> StreamingQuery:
-    writer = (agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(table.write))
+def _start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = (rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _distinct_copies(stream: DataFrame) -> DataFrame:
-    """Drop exact copies (equal in all five columns) within the copy delay."""
-    return stream.withWatermark("ingested_at", COPY_DELAY).dropDuplicates(ALL_COLS)
+def _distinct_copies(batch: DataFrame, batch_id: int, recent: ChangeLogTable) -> DataFrame:
+    """The batch's rows without exact copies (equal in all five columns), also of earlier batches.
+
+    recent keeps the last rows of each batch, as far back as copies may still follow.
+    """
+    rows = batch.select(*ALL_COLS).distinct()
+    first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    recent.write(rows.where(F.col("ingested_at") >= F.lit(last) - F.expr(f"INTERVAL {COPY_DELAY}")), batch_id)
+    earlier = recent.before(batch_id)
+    if earlier is None or first is None:
+        return rows
+    seen = earlier.where(F.col("ingested_at") >= F.lit(first)).select(*[F.col(c).alias(f"_{c}") for c in ALL_COLS])
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ALL_COLS))
+    return rows.join(seen, same, "left_anti")
 
 
 # ---------------------------------------------------------------- daily counts
@@ -64,24 +80,29 @@ def start_daily_rating_counts(stream: DataFrame, result: str, checkpoint: str,
     """Per UTC day of ts: n and mean rating of rows that arrived in time, and the
     number that came more than three days after their day ended.
 
-    Counted rows have a ts and a half-star rating; exact copies count once.
+    Counted rows have a ts and a half-star rating; exact copies count once. Each
+    micro-batch appends its own counts to the result log.
     """
-    rows = _distinct_copies(stream).where(
-        F.col("ts").isNotNull() & F.coalesce(is_half_star(F.col("rating")), F.lit(False)))
-    day = utc_date(F.col("ts"))
+    table = ChangeLogTable(stream.sparkSession, result, ["day"])
+    recent = ChangeLogTable(stream.sparkSession, f"{result}/recent", ALL_COLS)
     deadline = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(_MICROS_PER_DAY)) \
         + F.lit(4 * _MICROS_PER_DAY)
     on_time = F.unix_micros("ingested_at") < deadline
-    agg = rows.groupBy(day.alias("day")).agg(
-        F.count_if(on_time).alias("n"),
-        F.sum(F.when(on_time, F.col("rating"))).alias("rating_sum"),
-        F.count_if(~on_time).alias("n_dropped_late"))
-    table = ChangeLogTable(stream.sparkSession, result, ["day"])
-    return _start(agg, table, checkpoint, "update", available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _distinct_copies(batch, batch_id, recent).where(
+            F.col("ts").isNotNull() & F.coalesce(is_half_star(F.col("rating")), F.lit(False)))
+        table.write(rows.groupBy(utc_date(F.col("ts")).alias("day")).agg(
+            F.count_if(on_time).alias("n"),
+            F.sum(F.when(on_time, F.col("rating"))).alias("rating_sum"),
+            F.count_if(~on_time).alias("n_dropped_late")), batch_id)
+
+    return _start(stream, write, checkpoint, available_now)
 
 
 def read_daily_rating_counts(spark: SparkSession, result: str) -> DataFrame:
-    t = ChangeLogTable(spark, result, ["day"]).read()
+    t = ChangeLogTable(spark, result, ["day"]).merged(
+        *[F.sum(c).alias(c) for c in ("n", "rating_sum", "n_dropped_late")])
     return t.where(F.col("n") > 0).select(
         "day", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"), "n_dropped_late")
 
@@ -105,7 +126,7 @@ def start_ingest_lateness(stream: DataFrame, result: str, checkpoint: str,
            .select(F.col("w.start").alias("hour"), "n_rows", "n_null_ts", "n_late",
                    "n_invalid_rating"))
     table = ChangeLogTable(stream.sparkSession, result, ["hour"])
-    return _start(agg, table, checkpoint, "update", available_now)
+    return _start(agg, table.write, checkpoint, available_now, "update")
 
 
 def read_ingest_lateness(spark: SparkSession, result: str) -> DataFrame:
@@ -125,7 +146,7 @@ def start_dedupe_ratings(stream: DataFrame, result: str, checkpoint: str,
     agg = stream.groupBy(*DEDUPE_KEYS).agg(F.min("ingested_at").alias("ingested_at"),
                                            F.count(F.lit(1)).alias("copies"))
     table = ChangeLogTable(stream.sparkSession, result, DEDUPE_KEYS)
-    return _start(agg, table, checkpoint, "update", available_now)
+    return _start(agg, table.write, checkpoint, available_now, "update")
 
 
 def read_dedupe_ratings(spark: SparkSession, result: str) -> DataFrame:
@@ -146,7 +167,7 @@ def start_latest_ratings(stream: DataFrame, result: str, checkpoint: str,
            .agg(F.max(latest_key(F.col("ts"), F.col("rating"))).alias("w"))
            .select(*PAIR, latest["rating"].alias("rating"), latest["ts"].alias("ts")))
     table = ChangeLogTable(stream.sparkSession, result, PAIR)
-    return _start(agg, table, checkpoint, "update", available_now)
+    return _start(agg, table.write, checkpoint, available_now, "update")
 
 
 def read_latest_ratings(spark: SparkSession, result: str) -> DataFrame:

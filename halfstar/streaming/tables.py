@@ -6,12 +6,14 @@ re-run after a failure overwrites its own folder with the same rows (Structured
 Streaming replays an uncommitted batch with the same data), so writes are
 idempotent. Reading the table takes, for each key, the row of the newest
 committed batch: an upsert without rewriting older batches, and an append-only
-log underneath. Keys compare null-safely, because grouping treats nulls as equal.
+log underneath. A table whose batches each hold only what they add (counts, sums,
+first and latest rows) is merged from the whole log instead; its state is then the
+log itself, on storage, and no executor has to hold it in memory. Keys compare null-safely, because grouping treats nulls as equal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import batch_numbers, path_exists, touch
@@ -51,6 +53,16 @@ class ChangeLogTable:
             return None
         return self.spark.read.parquet(*[self._data(b) for b in done])
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The log of the batches before batch_id, which a repeated batch sees as the first time."""
+        done = [b for b in self.committed() if b < batch_id]
+        return self.spark.read.parquet(*[self._data(b) for b in done]) if done else None
+
+    def merged(self, *columns: Column) -> DataFrame | None:
+        """The table put together from what the batches add: per key, these aggregates over the log."""
+        log = self.log()
+        return None if log is None else log.groupBy(*self.keys).agg(*columns)
+
     def read(self) -> DataFrame | None:
         """The current table: per key, the row from the newest committed batch."""
         log = self.log()
