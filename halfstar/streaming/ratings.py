@@ -141,16 +141,20 @@ DEDUPE_KEYS = ["user_id", "movie_id", "rating", "ts"]
 def start_dedupe_ratings(stream: DataFrame, result: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """One row per distinct (user_id, movie_id, rating, ts) with its first arrival
-    and number of copies. The result is an append-only log of per-batch updates;
-    read_dedupe_ratings keeps the newest update of each rating."""
-    agg = stream.groupBy(*DEDUPE_KEYS).agg(F.min("ingested_at").alias("ingested_at"),
-                                           F.count(F.lit(1)).alias("copies"))
+    and number of copies. The result is an append-only log, to which each micro-batch
+    adds the ratings it brought; read_dedupe_ratings puts those of a rating together."""
     table = ChangeLogTable(stream.sparkSession, result, DEDUPE_KEYS)
-    return _start(agg, table.write, checkpoint, available_now, "update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.groupBy(*DEDUPE_KEYS).agg(
+            F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies")), batch_id)
+
+    return _start(stream, write, checkpoint, available_now)
 
 
 def read_dedupe_ratings(spark: SparkSession, result: str) -> DataFrame:
-    return ChangeLogTable(spark, result, DEDUPE_KEYS).read()
+    return ChangeLogTable(spark, result, DEDUPE_KEYS).merged(
+        F.min("ingested_at").alias("ingested_at"), F.sum("copies").alias("copies"))
 
 
 # ---------------------------------------------------------------- latest rating
