@@ -165,17 +165,19 @@ PAIR = ["user_id", "movie_id"]
 def start_latest_ratings(stream: DataFrame, result: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Current rating per (user_id, movie_id): latest ts, ties to the higher
-    rating; a late row with an older ts never replaces a newer one."""
-    latest = unpack_latest(F.col("w"))
-    agg = (stream.where(is_valid_rating_row()).groupBy(*PAIR)
-           .agg(F.max(latest_key(F.col("ts"), F.col("rating"))).alias("w"))
-           .select(*PAIR, latest["rating"].alias("rating"), latest["ts"].alias("ts")))
+    rating; a late row with an older ts never replaces a newer one. Each micro-batch
+    upserts its own latest rating of a pair, which counts unless another batch has a newer one."""
     table = ChangeLogTable(stream.sparkSession, result, PAIR)
-    return _start(agg, table.write, checkpoint, available_now, "update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(latest_per_pair(batch.where(is_valid_rating_row())), batch_id)
+
+    return _start(stream, write, checkpoint, available_now)
 
 
 def read_latest_ratings(spark: SparkSession, result: str) -> DataFrame:
-    return ChangeLogTable(spark, result, PAIR).read()
+    log = ChangeLogTable(spark, result, PAIR).log()
+    return None if log is None else latest_per_pair(log)
 
 
 # ---------------------------------------------------------------- feed file ingestion
