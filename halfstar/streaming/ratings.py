@@ -25,7 +25,6 @@ from halfstar.functions.ratings import is_half_star
 from halfstar.functions.time import utc_date
 from halfstar.operators.cleaning import is_valid_rating_row, latest_key, latest_per_pair, unpack_latest
 from halfstar.plans.feeds import RatingFeed
-from halfstar.session import ship_package
 from halfstar.sources.lines import parse_rating_lines
 from halfstar.sources.tables import MOVIE_RATINGS_SCHEMA, RATING_LINES_SCHEMA
 from halfstar.streaming.tables import BATCH_COL, ChangeLogTable
@@ -206,60 +205,31 @@ def read_ingested_ratings(spark: SparkSession, root: str, history: DataFrame) ->
 
 # ---------------------------------------------------------------- movie effects
 
-EFFECT_STATE = "ts_us long, rating double"
-EFFECT_DELTAS = "movie_id long, ds double, dn long"
-
-
-def _pair_winner_deltas(key, batches, state):
-    """Per (user, movie): keep the current winner in state; when a new row wins,
-    emit the change it makes to its movie's rating sum and count."""
-    import pandas as pd
-
-    best = None
-    if state.exists:
-        ts_us, rating = state.get
-        best = (ts_us, rating)
-    old = best
-    for pdf in batches:
-        top = pdf.sort_values(["ts_us", "rating"]).iloc[-1]
-        cand = (int(top["ts_us"]), float(top["rating"]))
-        if best is None or cand > best:
-            best = cand
-    if best == old:
-        return
-    state.update(best)
-    ds = best[1] - (old[1] if old is not None else 0.0)
-    dn = 0 if old is not None else 1
-    yield pd.DataFrame({"movie_id": [int(key[1])], "ds": [ds], "dn": [dn]})
-
-
 def start_item_effects(stream: DataFrame, result: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Movie rating sums over the current ratings, maintained as rows arrive.
 
-    The current rating of each pair lives in the state store (partitioned by pair,
-    checkpointed); a replaced rating is taken out of its movie's sum when a newer
-    one wins. Each micro-batch appends its per-movie changes to the result log;
-    read_item_effects adds them up and turns them into regularized effects.
+    The ratings of each pair are kept as packed keys (see latest_key) in a log beside the
+    result; a replaced rating is taken out of its movie's sum when a newer one wins. Each
+    micro-batch appends its per-movie changes to the result log; read_item_effects adds
+    them up and turns them into regularized effects.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_package(stream.sparkSession)
-    rows = (stream.where(is_valid_rating_row())
-            .select("user_id", "movie_id", F.unix_micros("ts").alias("ts_us"), "rating"))
-    deltas = rows.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _pair_winner_deltas, EFFECT_DELTAS, EFFECT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
     table = ChangeLogTable(stream.sparkSession, result, ["movie_id"])
+    held = ChangeLogTable(stream.sparkSession, f"{result}/ratings", PAIR)
+
+    def stars(key: str) -> Column:
+        return F.coalesce(unpack_latest(F.col(key))["rating"], F.lit(0.0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("movie_id").agg(F.sum("ds").alias("ds"), F.sum("dn").alias("dn"))
-        table.write(summed, batch_id)
+        held.write(batch.where(is_valid_rating_row()).groupBy(*PAIR).agg(
+            F.max(latest_key(F.col("ts"), F.col("rating"))).alias("key")), batch_id)
+        new = F.col(BATCH_COL) == batch_id
+        pairs = held.log().where(F.col(BATCH_COL) <= batch_id).groupBy(*PAIR).agg(
+            F.max(F.when(new, F.col("key"))).alias("key"), F.max(F.when(~new, F.col("key"))).alias("old"))
+        table.write(pairs.where("key > old OR old IS NULL").groupBy("movie_id").agg(
+            F.sum(stars("key") - stars("old")).alias("ds"), F.count_if(F.col("old").isNull()).alias("dn")), batch_id)
 
-    writer = (deltas.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(stream, write, checkpoint, available_now)
 
 
 def read_item_effects(spark: SparkSession, result: str, lam: float = 4.0) -> DataFrame:
