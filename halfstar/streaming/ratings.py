@@ -25,6 +25,7 @@ from halfstar.functions.ratings import is_half_star
 from halfstar.functions.time import utc_date
 from halfstar.operators.cleaning import is_valid_rating_row, latest_key, latest_per_pair, unpack_latest
 from halfstar.plans.feeds import RatingFeed
+from halfstar.session import new_run_dir, stage
 from halfstar.sources.lines import parse_rating_lines
 from halfstar.sources.tables import MOVIE_RATINGS_SCHEMA, RATING_LINES_SCHEMA
 from halfstar.streaming.tables import BATCH_COL, ChangeLogTable
@@ -255,7 +256,6 @@ def start_prequential_rmse(stream: DataFrame, root: str, checkpoint: str, lam: f
     gives per-batch and running RMSE.
     """
     from halfstar.operators import effects
-    from halfstar.operators.cleaning import latest_per_pair
 
     spark = stream.sparkSession
     seen = ChangeLogTable(spark, f"{root}/seen", PAIR)
@@ -265,15 +265,17 @@ def start_prequential_rmse(stream: DataFrame, root: str, checkpoint: str, lam: f
         if batch_id in metrics.committed():
             return
         # Rows first: a batch repeated after a stop finds them, and its model leaves them out.
-        rows = latest_per_pair(batch.where(is_valid_rating_row()))
-        seen.write(rows, batch_id)
-        prior = seen.log().where(F.col(BATCH_COL) < batch_id)  # a late, older rating must not replace the current one
-        if prior.isEmpty():
+        seen.write(latest_per_pair(batch.where(is_valid_rating_row())), batch_id)
+        rows = seen.log().where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+        prior = seen.before(batch_id)
+        if prior is None or prior.isEmpty():
             stats = rows.agg(F.count(F.lit(1)).alias("n_rows"),
                              F.lit(0).cast("long").alias("n_scored"),
                              F.lit(0.0).alias("sse"))
         else:
-            model = effects.fit(latest_per_pair(prior), lam)
+            # A late, older rating doesn't replace the current one. The fit reads its rows twice.
+            current = stage(latest_per_pair(prior), f"{new_run_dir(spark, 'prequential')}/ratings")
+            model = effects.fit(current, lam)
             scored = effects.predict(rows, model, c=c, bounds=bounds)
             err = F.pow(F.col("rating") - F.col("prediction"), 2)
             stats = scored.agg(F.count(F.lit(1)).alias("n_rows"),
