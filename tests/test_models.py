@@ -8,6 +8,7 @@ import pytest
 
 from halfstar.functions.ratings import clamp
 from halfstar.operators import effects, tuning
+from halfstar.session import stage
 
 # Ratings as (user_id, movie_id, rating); mu = 3 on train.
 TRAIN = [(1, 10, 5.0), (1, 20, 4.0), (2, 10, 4.0), (2, 30, 1.0), (3, 20, 3.0), (3, 30, 1.0)]
@@ -127,3 +128,15 @@ def test_model_round_trip(spark, train, test_rows, tmp_path):
     a = effects.rmse_value(effects.predict(test_rows, model))
     b = effects.rmse_value(effects.predict(test_rows, again))
     assert a == b
+
+
+def test_ratings_move_to_their_user_before_the_sweep_sums_them(train, test_rows, monkeypatch):
+    plans = []
+
+    def watched(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df, path)
+
+    monkeypatch.setattr(tuning, "stage", watched)
+    tuning.lambda_sweep(train, test_rows, [3.0, 4.0])
+    assert "RepartitionByExpression [user_id" in plans[-1]
