@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar import jobs
 from halfstar.operators import effects, factorization, splits
+from halfstar.plans import study
 
 
 def _steps(df):
@@ -138,3 +139,10 @@ def test_matrix_factorization_scores_every_known_holdout_row(spark, tiny_dir):
     bias = effects.rmse_value(got.drop("prediction").withColumnRenamed("bias_prediction",
                                                                         "prediction"))
     assert factors <= bias * 1.05
+
+
+def test_the_study_draws_from_ratings_alone(spark, tiny_dir, monkeypatch):
+    make, drawn = study.make_splits, []
+    monkeypatch.setattr(study, "make_splits", lambda rows, path: drawn.append(rows.columns) or make(rows, path))
+    jobs.model_comparison(spark, tiny_dir)
+    assert drawn == [["user_id", "movie_id", "rating"]]
