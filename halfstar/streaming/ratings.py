@@ -6,9 +6,8 @@ result tables are ChangeLogTables written from foreachBatch, so a query stopped
 and restarted on the same checkpoint neither loses nor repeats rows; the read_*
 functions return the current result.
 
-Rows arrive in ingested_at order; a watermark on ingested_at bounds the state of
-the per-hour monitor, and the exact-copy filter looks back as far as copies may be
-apart. What the jobs know of users and movies lies in their tables, not in memory.
+Rows arrive in ingested_at order; the exact-copy filter looks back as far as copies may
+be apart. What the jobs know of hours, users and movies lies in their tables, not in memory.
 """
 
 from __future__ import annotations
@@ -50,9 +49,8 @@ def line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
 
 
 def _start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, mode: str = "append") -> StreamingQuery:
-    writer = (rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+           available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -109,28 +107,32 @@ def read_daily_rating_counts(spark: SparkSession, result: str) -> DataFrame:
 
 # ---------------------------------------------------------------- arrival monitor
 
+LATENESS_COUNTS = ("n_rows", "n_null_ts", "n_late", "n_invalid_rating")
+
+
 def start_ingest_lateness(stream: DataFrame, result: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Per UTC hour of ingested_at: rows, rows without ts, rows over a day late,
-    rows with an invalid rating. State per hour is dropped once the watermark on
-    ingested_at has passed it."""
+    rows with an invalid rating. Each micro-batch appends its own counts to the result
+    log; read_ingest_lateness adds up those of an hour that several have seen."""
+    table = ChangeLogTable(stream.sparkSession, result, ["hour"])
     late = F.col("ts").isNotNull() & (
         F.unix_micros("ingested_at") - F.unix_micros("ts") > F.lit(_MICROS_PER_DAY))
     invalid = ~F.coalesce(is_half_star(F.col("rating")), F.lit(False))
-    agg = (stream.withWatermark("ingested_at", "1 hour")
-           .groupBy(F.window("ingested_at", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("ts").isNull()).alias("n_null_ts"),
-                F.count_if(late).alias("n_late"),
-                F.count_if(invalid).alias("n_invalid_rating"))
-           .select(F.col("w.start").alias("hour"), "n_rows", "n_null_ts", "n_late",
-                   "n_invalid_rating"))
-    table = ChangeLogTable(stream.sparkSession, result, ["hour"])
-    return _start(agg, table.write, checkpoint, available_now, "update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.groupBy(F.window("ingested_at", "1 hour").alias("w"))
+                    .agg(F.count(F.lit(1)).alias("n_rows"),
+                         F.count_if(F.col("ts").isNull()).alias("n_null_ts"),
+                         F.count_if(late).alias("n_late"),
+                         F.count_if(invalid).alias("n_invalid_rating"))
+                    .select(F.col("w.start").alias("hour"), *LATENESS_COUNTS), batch_id)
+
+    return _start(stream, write, checkpoint, available_now)
 
 
 def read_ingest_lateness(spark: SparkSession, result: str) -> DataFrame:
-    return ChangeLogTable(spark, result, ["hour"]).read()
+    return ChangeLogTable(spark, result, ["hour"]).merged(*[F.sum(c).alias(c) for c in LATENESS_COUNTS])
 
 
 # ---------------------------------------------------------------- de-duplication
