@@ -11,6 +11,7 @@ from halfstar.functions.time import timestamp_at, utc_date, utc_year
 from halfstar.operators.cleaning import is_valid_rating_row, latest_per_pair
 
 SESSION_GAP_MICROS = 3_600_000_000
+TASK_RATINGS = 400_000   # ratings that a task sorts into sessions, about
 NO_GENRES = ("", "(no genres listed)")
 
 
@@ -19,11 +20,11 @@ def release_year(title: Column) -> Column:
     return F.regexp_extract(title, r"\(([0-9]{4})\) *\z", 1).try_cast("int")
 
 
-def _join_up(pieces: DataFrame, *keys: str) -> DataFrame:
+def _join_up(pieces: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Join pieces (first, last, n, total; times in microseconds) no further apart than the gap."""
     in_order = Window.partitionBy(*keys).orderBy("first")
     apart = F.col("first") - F.lag("last").over(in_order) > SESSION_GAP_MICROS
-    return (pieces.withColumn("starts", F.coalesce(apart.cast("int"), F.lit(0)))
+    return (pieces.repartition(tasks, *keys).withColumn("starts", F.coalesce(apart.cast("int"), F.lit(0)))
             .withColumn("session", F.sum("starts").over(in_order))
             .groupBy(*keys, "session")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"),
@@ -35,12 +36,14 @@ def rating_sessions(ratings: DataFrame) -> DataFrame:
 
     Events are first joined up within a day and then across days. A user has at most
     24 pieces a day, so even one with very many ratings is a small group in the end.
+    Sorting and adding up take some 400 bytes a rating, so tasks are as many as the ratings need.
     """
+    tasks = ratings.count() // TASK_RATINGS + 1
     at = F.unix_micros("ts")
     events = (ratings.where(is_valid_rating_row()).select("user_id", "movie_id", "ts", "rating").distinct()
               .select("user_id", utc_date(F.col("ts")).alias("day"), at.alias("first"), at.alias("last"),
                       F.lit(1).alias("n"), F.col("rating").alias("total")))
-    return _join_up(_join_up(events, "user_id", "day"), "user_id").select(
+    return _join_up(_join_up(events, tasks, "user_id", "day"), tasks, "user_id").select(
         "user_id", F.timestamp_micros("first").alias("session_start"),
         F.timestamp_micros("last").alias("session_end"), F.col("n").alias("n_ratings"),
         ((F.col("last") - F.col("first")) / 1e6).alias("duration_seconds"),
