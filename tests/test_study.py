@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar import jobs
+from halfstar import jobs, session
 from halfstar.operators import effects, factorization, splits
 from halfstar.plans import study
 
@@ -146,3 +146,35 @@ def test_the_study_draws_from_ratings_alone(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(study, "make_splits", lambda rows, path: drawn.append(rows.columns) or make(rows, path))
     jobs.model_comparison(spark, tiny_dir)
     assert drawn == [["user_id", "movie_id", "rating"]]
+
+
+def test_enriched_ratings_lie_in_order_of_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ENRICHED_TASK_ROWS", 500, raising=False)
+    ts = F.timestamp_seconds(F.col("id") * 7919 % 100_000)
+    rows = spark.range(2000).select(
+        (F.col("id") * 37 % 40).alias("user_id"), F.floor(F.col("id") / 40).alias("movie_id"),
+        F.lit(3.5).alias("rating"), ts.alias("ts"), ts.alias("ingested_at"))
+    rows.unionByName(rows).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    (spark.range(49).select(F.col("id").alias("movie_id"), F.lit("A").alias("title"), F.lit("B").alias("genres"))
+     .write.parquet(str(tmp_path / "movies.parquet")))
+    files = {}
+    for r in jobs._enriched(spark, str(tmp_path)).select("*", F.input_file_name().alias("file")).collect():
+        files.setdefault(r["file"], []).append(r)
+    assert sum(map(len, files.values())) == 2000 and len(files) > 1
+    assert sum(r["title"] is None for part in files.values() for r in part) == 40
+    users = [[r["user_id"] for r in part] for part in files.values()]
+    assert all(u == sorted(u) for u in users)
+    assert sum(len(set(u)) for u in users) < 40 + len(users)
+
+
+def test_draws_count_far_fewer_buckets_than_rows():
+    for n in (10**6, 10**8, 10**9):
+        assert 2 ** splits.bucket_bits(n) * 1000 < n
+
+
+def test_only_short_tables_are_marked_for_broadcast(spark, monkeypatch):
+    def marked(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 10)
+    assert marked(session.lookup(spark.range(10))) and not marked(session.lookup(spark.range(11)))
